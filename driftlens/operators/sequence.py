@@ -66,3 +66,29 @@ def with_preceding(
         )
     helper = ["_bkt", "_sk", "_pos", "_rpos", "_in"] + [f"_lag{j}" for j in range(1, k + 1)]
     return out.drop(*helper)
+
+
+def global_position(df: DataFrame, order: Sequence[Column], name: str = "seq") -> DataFrame:
+    """Add the 1-based position of every row in a total order over the whole table.
+
+    Rows are range-partitioned and sorted by ``order``; each row's position is its index inside
+    its partition plus the number of rows in all earlier partitions.  Only the per-partition
+    counts (one row per partition) meet in one place, never the rows.  The sorted table is
+    checkpointed so both passes see the same partitions.
+    """
+    ranked = (
+        df.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumn("_pid", F.spark_partition_id())
+        .withColumn("_mid", F.monotonically_increasing_id())
+        .checkpoint()
+    )
+    start = ranked.groupBy("_pid").agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    offsets = start.select(
+        "_pid",
+        "_first",
+        (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))).alias("_before"),
+    )
+    out = ranked.join(F.broadcast(offsets), "_pid")
+    pos = F.coalesce(F.col("_before"), F.lit(0)) + (F.col("_mid") - F.col("_first")) + 1
+    return out.withColumn(name, pos.cast("long")).drop("_pid", "_mid", "_first", "_before")
