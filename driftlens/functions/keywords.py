@@ -118,6 +118,8 @@ def bucket_counts(text: Column, lexicon: Lexicon) -> Column:
     if always:
         found = F.concat(found, F.array(*[F.lit(i) for i in always]))
 
+    # Each candidate term is scanned once; the per-bucket sums then fold over the small hit list,
+    # so no regular expression runs more than once per text.
     hits = F.transform(
         found,
         lambda i: F.struct(
@@ -125,12 +127,10 @@ def bucket_counts(text: Column, lexicon: Lexicon) -> Column:
             F.regexp_count(lowered, F.element_at(patterns, i + 1)).cast("long").alias("n"),
         ),
     )
-    return F.when(
-        text.isNotNull(),
-        F.transform(
-            F.sequence(F.lit(0), F.lit(nb - 1)),
-            lambda b: F.aggregate(
-                F.filter(hits, lambda h: h["b"] == b), F.lit(0).cast("long"), lambda acc, h: acc + h["n"]
-            ),
-        ),
+    zeros = F.array_repeat(F.lit(0).cast("long"), nb)
+    sums = F.aggregate(
+        hits,
+        zeros,
+        lambda acc, h: F.transform(acc, lambda x, j: x + F.when(j == h["b"], h["n"]).otherwise(F.lit(0).cast("long"))),
     )
+    return F.when(text.isNotNull(), sums)
