@@ -206,6 +206,24 @@ def with_delta_columns(report: DataFrame, lexicon: Lexicon) -> DataFrame:
     return report.select(*cols)
 
 
+def top_delta_text(deltas, lexicon: Lexicon, k: int = 5):
+    """The k buckets with the largest absolute delta as ``bucket:+n`` joined by ``, ``.
+
+    Zeros qualify; ties keep bucket order.
+    """
+    names = F.array(*[F.lit(n) for _, n in lexicon.buckets]) if lexicon.buckets else F.array().cast("array<string>")
+    ranked = F.array_sort(
+        F.transform(deltas, lambda d, i: F.struct((-F.abs(d)).alias("neg_abs"), i.alias("idx"), d.alias("d")))
+    )
+    return F.array_join(
+        F.transform(
+            F.slice(ranked, 1, k),
+            lambda s: F.concat(F.element_at(names, s["idx"] + 1), F.lit(":"), F.format_string("%+d", s["d"])),
+        ),
+        ", ",
+    )
+
+
 def significant(report: DataFrame, threshold: float = SIGNIFICANT_DISTANCE) -> DataFrame:
     """Pairs whose rounded distance reaches the threshold."""
     return report.where(F.col("cosine_distance") >= threshold)

@@ -113,22 +113,7 @@ def top_keyword_deltas(spark: SparkSession, folder: str, k: int = TOP_K) -> Data
     Zeros qualify; ties keep bucket order.
     """
     pairs, lex = _keyword_pairs(spark, folder)
-    names = F.array(*[F.lit(n) for _, n in lex.buckets])
-    ranked = F.array_sort(
-        F.transform(
-            F.col("deltas"),
-            lambda d, i: F.struct(
-                (-F.abs(d)).alias("neg_abs"), i.alias("idx"), d.alias("d")
-            ),
-        )
-    )
-    top = F.slice(ranked, 1, k)
-    text = F.array_join(
-        F.transform(
-            top, lambda s: F.concat(F.element_at(names, s["idx"] + 1), F.lit(":"), F.format_string("%+d", s["d"]))
-        ),
-        ", ",
-    )
+    text = H.top_delta_text(F.col("deltas"), lex, k)
     return pairs.select(
         "slug",
         F.col("a.timestamp").alias("from_ts"),
