@@ -91,10 +91,18 @@ def shingle_set(text: Column) -> Column:
 
 
 def jaccard_distance(a: Column, b: Column) -> Column:
-    """One minus intersection over union of two sets given as distinct arrays; 0 for two empty sets."""
-    inter = F.size(F.array_intersect(a, b))
-    union = F.size(a) + F.size(b) - inter
-    return F.when(union == 0, F.lit(0.0)).otherwise(1.0 - inter / union)
+    """One minus intersection over union of two sets given as distinct arrays; 0 for two empty sets.
+
+    Both sets are bound once through a one-element ``transform``, so each is built a single time
+    however often the formula refers to it.
+    """
+
+    def formula(s: Column) -> Column:
+        inter = F.size(F.array_intersect(s["a"], s["b"]))
+        union = F.size(s["a"]) + F.size(s["b"]) - inter
+        return F.when(union == 0, F.lit(0.0)).otherwise(1.0 - inter / union)
+
+    return F.element_at(F.transform(F.array(F.struct(a.alias("a"), b.alias("b"))), formula), 1)
 
 
 def round4(x: Column) -> Column:

@@ -30,8 +30,10 @@ from driftlens.functions.times import (
     is_ts14,
     period_key,
 )
+from driftlens.operators.partitioning import clustered
 from driftlens.operators.diff import changed_line_count, diff_snippet, line_diff, signed_line_count
 from driftlens.operators.sequence import with_preceding
+from driftlens.session import ship_package
 
 SIGNIFICANT_DISTANCE = 0.05
 
@@ -70,12 +72,24 @@ def snapshot_versions(snapshots: DataFrame) -> DataFrame:
     """
     rows = index_rows(snapshots)
     cols = [c for c in rows.columns if c not in ("slug", "timestamp")]
+    # A grouped maximum: repeated copies collapse map-side before the shuffle, however many.
     best = rows.groupBy("slug", "timestamp").agg(
         F.max_by(F.struct(*cols), F.struct("collected_at", "text")).alias("v")
     )
     return best.select("slug", "timestamp", *[F.col("v")[c].alias(c) for c in cols])
 
 
+def versions_for_pairs(snapshots: DataFrame, lexicon: Lexicon | None = None, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """Versions with their features, partitioned by slug and capture day for the pairing window.
+
+    The features (cleaned text, keyword counts) are computed after this shuffle, in as many tasks
+    as the session has shuffle partitions.  One (slug, day) holds at most one version per second,
+    so no window task grows with the data.
+    """
+    v = snapshot_versions(snapshots).withColumn("_bkt", F.substring("timestamp", 1, DAY_BUCKET))
+    return version_features(clustered(v, "slug", "_bkt"), lexicon, zone)
+
+
 def version_features(versions: DataFrame, lexicon: Lexicon | None, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Cleaned text, its length and line count, bucket counts and capture times per version."""
     clean = strip_source_lines(F.col("text"))
@@ -100,7 +114,7 @@ def consecutive_pairs(versions: DataFrame, carry: list[str]) -> DataFrame:
         versions,
         keys=["slug"],
         order=["timestamp"],
-        bucket=F.substring(F.col("timestamp"), 1, DAY_BUCKET),
+        bucket=None if "_bkt" in versions.columns else F.substring(F.col("timestamp"), 1, DAY_BUCKET),
         values=values,
         k=1,
         prefix="_a",
@@ -122,8 +136,7 @@ def pair_keys(pairs: DataFrame) -> DataFrame:
 
 def version_pairs(snapshots: DataFrame) -> DataFrame:
     """Pairs of consecutive versions carrying both cleaned texts (no keyword counts)."""
-    feats = version_features(snapshot_versions(snapshots), None)
-    return consecutive_pairs(feats, ["path", "archive_url", "clean"])
+    return consecutive_pairs(versions_for_pairs(snapshots), ["path", "archive_url", "clean"])
 
 
 def shingle_distances(pairs: DataFrame) -> DataFrame:
@@ -145,7 +158,8 @@ def pair_report(
     Keyword deltas are an array in bucket order (``deltas``); ``with_delta_columns`` spreads them
     into one ``delta_<bucket>`` column per bucket.
     """
-    feats = version_features(snapshot_versions(snapshots), lexicon, zone)
+    ship_package(snapshots.sparkSession)
+    feats = versions_for_pairs(snapshots, lexicon, zone)
     carry = ["path", "archive_url", "clean", "chars", "lines", "kw", "taglines", "dt_local"]
     pairs = shingle_distances(consecutive_pairs(feats, carry))
     a = F.col("a")

@@ -21,6 +21,7 @@ from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, S
 
 from driftlens.functions.text import normalize_whitespace, py_strip
 from driftlens.operators.html_parse import PRUNED_CLASSES, PRUNED_TAGS, page_elements
+from driftlens.session import ship_package
 
 S, B = StringType(), BooleanType()
 ELEMENT = StructType(
@@ -42,6 +43,7 @@ MAIN_SELECTORS = ["main", "[role='main']", ".main-content", ".content"]
 
 def parse_pages(pages: DataFrame, key: str = "archive_url", html: str = "html") -> DataFrame:
     """``(key, page)`` with the parsed page struct; the only Python step of extraction."""
+    ship_package(pages.sparkSession)
     out_schema = StructType([StructField(key, StringType()), StructField("page", PAGE)])
     arrow_schema = to_arrow_schema(out_schema)
 

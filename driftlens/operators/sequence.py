@@ -14,12 +14,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from driftlens.operators.partitioning import clustered
+
 
 def with_preceding(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    bucket: Column,
+    bucket: Column | None,
     values: Sequence[str],
     k: int = 1,
     prefix: str = "_prev",
@@ -28,19 +30,26 @@ def with_preceding(
     preceding row within ``keys`` in ascending ``order`` (null when there is none).
 
     ``order`` must be unique within ``keys`` and ``bucket`` must not decrease along ``order``.
+    With ``bucket=None`` the frame must already carry ``_bkt`` and be partitioned by it.
     """
     keys = list(keys)
     part = keys + ["_bkt"]
     rec = F.struct(*[F.col(c) for c in values])
     sort_key = F.struct(*[F.col(c) for c in order], rec.alias("_rec"))
-    b = df.withColumn("_bkt", bucket).repartition(*[F.col(c) for c in part])
+    if bucket is None:
+        # Already partitioned by (keys, _bkt), e.g. by ``snapshot_versions``: no new shuffle.
+        b = df
+    else:
+        b = clustered(df.withColumn("_bkt", bucket), *part)
 
     w = Window.partitionBy(*part).orderBy(*order)
     wd = Window.partitionBy(*part).orderBy(*[F.col(c).desc() for c in order])
     b = b.withColumn("_sk", sort_key).withColumn("_pos", F.row_number().over(w))
     for j in range(1, k + 1):
         b = b.withColumn(f"_lag{j}", F.lag(F.col("_sk")["_rec"], j).over(w))
-    b = b.withColumn("_rpos", F.row_number().over(wd))
+    # Stored once: both the bucket tails and the final join read it, and a lost executor only
+    # costs its own partitions of the stored copy.
+    b = b.withColumn("_rpos", F.row_number().over(wd)).checkpoint()
 
     # Last k rows of every bucket, oldest first; one small row per bucket.
     last = [
@@ -56,6 +65,8 @@ def with_preceding(
         *part, F.flatten(F.collect_list("_tail").over(wb.rowsBetween(-k, -1))).alias("_in")
     ).select(*part, F.slice(F.col("_in"), F.greatest(F.size("_in") - k + 1, F.lit(1)), k).alias("_in"))
 
+    # The tail table has one row per bucket; adaptive execution broadcasts it when its measured
+    # size allows and shuffles it otherwise.
     out = b.join(borrowed, part, "left")
     for j in range(1, k + 1):
         out = out.withColumn(

@@ -12,6 +12,7 @@ from driftlens.functions.keywords import Lexicon
 from driftlens.functions.taglines import tagline_changes as tagline_diff
 from driftlens.functions.text import round4
 from driftlens.operators import history as H
+from driftlens.session import ship_package
 from driftlens.sources import tables as T
 
 TOP_K = 5
@@ -27,18 +28,19 @@ def _lexicon(spark: SparkSession, folder: str) -> Lexicon:
 
 def consecutive_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Each stored version paired with its predecessor in the same slug."""
-    feats = H.version_features(H.snapshot_versions(_snapshots(spark, folder)), None)
+    feats = H.versions_for_pairs(_snapshots(spark, folder))
     return H.pair_keys(H.consecutive_pairs(feats, ["path", "archive_url"]))
 
 
 def _distances(spark: SparkSession, folder: str) -> DataFrame:
+    """Pair distances, stored once so filters and sorts never recompute the shingle sets."""
     pairs = H.shingle_distances(H.version_pairs(_snapshots(spark, folder)))
     return pairs.select(
         "slug",
         F.col("a.timestamp").alias("from_ts"),
         F.col("timestamp").alias("to_ts"),
         "distance",
-    )
+    ).checkpoint()
 
 
 def shingle_distance(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,7 +76,7 @@ def top_changes_by_distance(spark: SparkSession, folder: str, k: int = TOP_K) ->
 
 def tagline_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Added, removed and changed taglines between consecutive versions."""
-    feats = H.version_features(H.snapshot_versions(_snapshots(spark, folder)), None)
+    feats = H.versions_for_pairs(_snapshots(spark, folder))
     pairs = H.consecutive_pairs(feats, ["taglines"])
     tl = tagline_diff(F.col("a.taglines"), F.col("taglines"))
     return pairs.select(
@@ -88,7 +90,7 @@ def tagline_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def _keyword_pairs(spark: SparkSession, folder: str) -> tuple[DataFrame, Lexicon]:
     lex = _lexicon(spark, folder)
-    feats = H.version_features(H.snapshot_versions(_snapshots(spark, folder)), lex)
+    feats = H.versions_for_pairs(_snapshots(spark, folder), lex)
     pairs = H.consecutive_pairs(feats, ["kw"]).withColumn(
         "deltas", F.zip_with(F.col("kw"), F.col("a.kw"), lambda x, y: x - y)
     )
@@ -122,20 +124,27 @@ def top_keyword_deltas(spark: SparkSession, folder: str, k: int = TOP_K) -> Data
     )
 
 
-def pair_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The full pair report with one ``delta_<bucket>`` column per lexicon bucket."""
+def _report_with_lexicon(spark: SparkSession, folder: str) -> tuple[DataFrame, Lexicon]:
+    """The pair report, stored once: every report derived from it filters and sorts stored rows
+    instead of recomputing diffs and shingle sets."""
     lex = _lexicon(spark, folder)
-    return H.with_delta_columns(H.pair_report(_snapshots(spark, folder), lex), lex)
+    return H.pair_report(_snapshots(spark, folder), lex).checkpoint(), lex
 
 
 def _report(spark: SparkSession, folder: str) -> DataFrame:
-    return H.pair_report(_snapshots(spark, folder), _lexicon(spark, folder))
+    return _report_with_lexicon(spark, folder)[0]
+
+
+def pair_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The full pair report with one ``delta_<bucket>`` column per lexicon bucket."""
+    report, lex = _report_with_lexicon(spark, folder)
+    return H.with_delta_columns(report, lex)
 
 
 def significant_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Pair-report rows whose rounded distance is at least 0.05."""
-    lex = _lexicon(spark, folder)
-    return H.with_delta_columns(H.significant(H.pair_report(_snapshots(spark, folder), lex)), lex)
+    report, lex = _report_with_lexicon(spark, folder)
+    return H.with_delta_columns(H.significant(report), lex)
 
 
 _PAIR_ID = ["slug", "from_ts", "to_ts"]
@@ -162,6 +171,7 @@ def line_diff(spark: SparkSession, folder: str) -> DataFrame:
     """Unified diff lines of every pair, with added and removed line counts."""
     from driftlens.operators.diff import line_diff as diff_lines
 
+    ship_package(spark)
     pairs = H.version_pairs(_snapshots(spark, folder))
     d = diff_lines(
         F.col("a.clean"),

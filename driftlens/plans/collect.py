@@ -15,6 +15,7 @@ from driftlens.functions.times import DEFAULT_ZONE, capture_instant, capture_loc
 from driftlens.operators import fetch as FE
 from driftlens.operators import pages as P
 from driftlens.operators.history import sample_snapshots
+from driftlens.operators.partitioning import shuffle_partitions
 from driftlens.session import run_dir
 from driftlens.sinks.index import INDEX_COLUMNS, artifact_paths, read_index_csv, write_index_csv
 from driftlens.sources import captures as CS
@@ -30,7 +31,7 @@ def collected_snapshots(
     bodies = FE.capture_bodies(sampled.select("path", "timestamp", "archive_url"), T.fetches(spark, folder))
     good = bodies.where(F.col("ok"))
     rejects = bodies.where(~F.col("ok")).select("archive_url", "path", "timestamp", "reason")
-    parsed = P.parse_pages(good.select("archive_url", "html")).join(
+    parsed = P.parse_pages(good.select("archive_url", "html").repartition(shuffle_partitions(good))).join(
         good.select("archive_url", "path", "timestamp", "html"), "archive_url"
     )
     slug = path_slug(F.col("path"))

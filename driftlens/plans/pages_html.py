@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from driftlens.operators import pages as P
 from driftlens.operators.fetch import fetch_summary
+from driftlens.operators.partitioning import shuffle_partitions
 from driftlens.sources import tables as T
 
 
@@ -22,7 +23,12 @@ def fetched_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _parsed(spark: SparkSession, folder: str) -> DataFrame:
-    return P.parse_pages(fetched_pages(spark, folder))
+    return P.parse_pages(spread_pages(fetched_pages(spark, folder)))
+
+
+def spread_pages(pages: DataFrame) -> DataFrame:
+    """Pages in the session's shuffle-partition count, so parsing runs in that many tasks."""
+    return pages.repartition(shuffle_partitions(pages))
 
 
 def _blocks(spark: SparkSession, folder: str, blocks: Column) -> DataFrame:

@@ -12,6 +12,7 @@ from driftlens.functions.text import strip_source_lines as strip_sources
 from driftlens.functions.text import text_hash
 from driftlens.functions.times import DEFAULT_ZONE, capture_local
 from driftlens.operators.history import index_rows
+from driftlens.operators.partitioning import spread
 from driftlens.sources import tables as T
 
 
@@ -59,7 +60,7 @@ def snapshots_per_path(spark: SparkSession, folder: str) -> DataFrame:
 def keyword_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per stored text and bucket, keyword matches in the cleaned text."""
     lex = Lexicon.from_dataframe(T.lexicon(spark, folder))
-    s = T.snapshot_texts(spark, folder).where(F.col("text").isNotNull())
+    s = spread(T.snapshot_texts(spark, folder).where(F.col("text").isNotNull()))
     counts = bucket_counts(strip_sources(F.col("text")), lex)
     return _explode_buckets(s.select("archive_url", "collected_at", counts.alias("kw")), lex, ["archive_url", "collected_at"])
 
@@ -72,7 +73,7 @@ def _explode_buckets(df: DataFrame, lex: Lexicon, keep: list[str]) -> DataFrame:
 
 def keyword_trend_rows(spark: SparkSession, folder: str, zone: str = DEFAULT_ZONE) -> DataFrame:
     lex = Lexicon.from_dataframe(T.lexicon(spark, folder))
-    rows = index_rows(T.snapshot_texts(spark, folder))
+    rows = index_rows(spread(T.snapshot_texts(spark, folder)))
     rows = rows.select(
         "slug",
         "path",

@@ -32,3 +32,33 @@ def run_dir(spark: SparkSession, job: str) -> str:
     Every run gets its own folder, so a rerun never has to delete what an earlier one wrote.
     """
     return f"{shared_dir(spark)}/driftlens/{job}/{uuid.uuid4().hex}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per application).
+
+    Jobs with a Python step (page parsing, line diffs) pickle functions by module path; the
+    package is zipped into the shared folder and added with ``addPyFile``, as ``--py-files`` would.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    target = f"{shared_dir(spark)}/driftlens/pyfiles/{app}".removeprefix("file:")
+    os.makedirs(target, exist_ok=True)
+    archive = os.path.join(target, "driftlens.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as z:
+        for base, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(base, name)
+                    z.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
