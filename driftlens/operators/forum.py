@@ -46,9 +46,10 @@ def post_records(posts: DataFrame, site: str = DEFAULT_SITE) -> DataFrame:
 
 
 def best_titles(posts: DataFrame) -> DataFrame:
-    """One title per post id: the row with the greatest score, a missing score lowest."""
+    """One title per post id: the row with the greatest score, a missing score lowest; among rows
+    with equal scores the greatest title, so the choice never depends on row order."""
     return posts.groupBy("id").agg(
-        F.max_by(F.col("title"), F.struct(F.col("score").isNotNull(), F.col("score"))).alias("link_title")
+        F.max_by(F.col("title"), F.struct(F.col("score").isNotNull(), F.col("score"), F.col("title"))).alias("link_title")
     )
 
 
