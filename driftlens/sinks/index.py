@@ -28,6 +28,8 @@ WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    # Missing values are written as \N so that empty strings come back as empty strings.
+    "nullValue": "\\N",
 }
 READ_OPTIONS = {**WRITE_OPTIONS, "multiLine": "true", "mode": "PERMISSIVE"}
 

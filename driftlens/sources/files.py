@@ -11,14 +11,14 @@ _NAME = r"/([^/]+)/([0-9]+)\.txt$"
 def snapshot_file_scan(spark: SparkSession, root: str) -> DataFrame:
     """One row per ``<slug>/<digits>.txt`` file below ``root``: slug, timestamp and the whole text.
 
-    Files are read whole as UTF-8, so newlines, tabs and trailing white space stay; other file
-    names are ignored.  Keys come from each file's own path.
+    Files are read whole (as bytes, decoded as UTF-8), so newlines, tabs and trailing white space
+    stay; other file names are ignored and keys come from each file's own path.  The DataFrame
+    file sources skip zero-length files, so the per-file ``binaryFiles`` reader is used instead:
+    an empty file gives an empty text.
     """
-    files = (
-        spark.read.option("pathGlobFilter", "*.txt")
-        .option("recursiveFileLookup", "true")
-        .text(root, wholetext=True)
-        .select(F.col("value").alias("text"), F.col("_metadata.file_path").alias("file"))
+    pairs = spark.sparkContext.binaryFiles(f"{root.rstrip('/')}/*/*.txt")
+    files = spark.createDataFrame(pairs, "file string, content binary").select(
+        F.decode(F.col("content"), "UTF-8").alias("text"), "file"
     )
     named = files.where(F.col("file").rlike(_NAME))
     return named.select(
