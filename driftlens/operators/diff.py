@@ -10,11 +10,12 @@ from __future__ import annotations
 import difflib
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
 from driftlens.functions.text import py_strip
+from driftlens.session import ship_package
 
 CONTEXT_LINES = 3
 SNIPPET_ENTRIES = 300
@@ -41,6 +42,9 @@ def line_diff(a: Column, b: Column, from_label: Column, to_label: Column) -> Col
 
     Header lines keep their trailing newline, as ``difflib`` writes them.
     """
+    active = SparkSession.getActiveSession()
+    if active is not None:
+        ship_package(active)
     return _unified_diff(a, b, from_label, to_label)
 
 
