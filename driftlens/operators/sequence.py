@@ -35,7 +35,6 @@ def with_preceding(
     keys = list(keys)
     part = keys + ["_bkt"]
     rec = F.struct(*[F.col(c) for c in values])
-    sort_key = F.struct(*[F.col(c) for c in order], rec.alias("_rec"))
     if bucket is None:
         # Already partitioned by (keys, _bkt), e.g. by ``snapshot_versions``: no new shuffle.
         b = df
@@ -44,16 +43,16 @@ def with_preceding(
 
     w = Window.partitionBy(*part).orderBy(*order)
     wd = Window.partitionBy(*part).orderBy(*[F.col(c).desc() for c in order])
-    b = b.withColumn("_sk", sort_key).withColumn("_pos", F.row_number().over(w))
+    b = b.withColumn("_pos", F.row_number().over(w))
     for j in range(1, k + 1):
-        b = b.withColumn(f"_lag{j}", F.lag(F.col("_sk")["_rec"], j).over(w))
+        b = b.withColumn(f"_lag{j}", F.lag(rec, j).over(w))
     # Stored once: both the bucket tails and the final join read it, and a lost executor only
     # costs its own partitions of the stored copy.
     b = b.withColumn("_rpos", F.row_number().over(wd)).checkpoint()
 
     # Last k rows of every bucket, oldest first; one small row per bucket.
     last = [
-        F.first(F.when(F.col("_rpos") == r, F.col("_sk")["_rec"]), ignorenulls=True) for r in range(k, 0, -1)
+        F.first(F.when(F.col("_rpos") == r, rec), ignorenulls=True) for r in range(k, 0, -1)
     ]
     tails = (
         b.where(F.col("_rpos") <= k)
@@ -75,7 +74,7 @@ def with_preceding(
                 F.try_element_at(F.col("_in"), -(F.lit(j) - F.col("_pos") + 1))
             ),
         )
-    helper = ["_bkt", "_sk", "_pos", "_rpos", "_in"] + [f"_lag{j}" for j in range(1, k + 1)]
+    helper = ["_bkt", "_pos", "_rpos", "_in"] + [f"_lag{j}" for j in range(1, k + 1)]
     return out.drop(*helper)
 
 
