@@ -239,3 +239,22 @@ def top_changes_by_magnitude(spark: SparkSession, folder: str, k: int = TOP_K) -
         .select(*_PAIR_ID, "magnitude_score", "change_category", "cosine_distance")
     )
 
+
+
+def tagline_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """Per slug and tagline key, each distinct non-empty value with the first and last capture time
+    it was seen and the number of versions showing it: when a slogan appeared and was replaced.
+
+    One version per (slug, timestamp) as in the pair jobs; a grouped aggregation, so a page with
+    many versions is combined map-side.
+    """
+    v = H.snapshot_versions(_snapshots(spark, folder)).select("slug", "timestamp", F.explode("taglines").alias("key", "value"))
+    return (
+        v.where(F.length("value") > 0)
+        .groupBy("slug", "key", "value")
+        .agg(
+            F.min("timestamp").alias("first_seen"),
+            F.max("timestamp").alias("last_seen"),
+            F.count(F.lit(1)).alias("versions"),
+        )
+    )

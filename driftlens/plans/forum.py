@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftlens.functions.forum import engagement, post_id_of_comment
+from driftlens.functions.times import nan_to_null
 from driftlens.operators import forum as FO
 from driftlens.session import run_dir
 from driftlens.sinks.forum import publish_forum
@@ -159,3 +160,37 @@ def forum_community_export(
     posts = community_posts(spark, folder, community)
     comments = community_comments(spark, folder, community)
     return publish_forum(_pull(posts, comments), out or run_dir(spark, "forum_community_export"))
+
+
+def thread_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per submission with comments: comment rows, distinct named commenters, deepest reply level
+    and hours from the post to its last comment (null when either time is missing).
+
+    Comments are grouped by their derived submission id (map-side combined); reply depth comes
+    from the distributed reply-tree walk.
+    """
+    comments = _comments(spark, folder)
+    c = comments.select(
+        post_id_of_comment(F.col("parent_id"), F.col("link_id")).alias("post_id"),
+        F.when(F.col("author") != "[deleted]", F.col("author")).alias("author"),
+        nan_to_null(F.col("created_utc")).alias("t"),
+    ).where(F.col("post_id").isNotNull())
+    per_post = c.groupBy("post_id").agg(
+        F.count(F.lit(1)).alias("comments"),
+        F.count_distinct("author").alias("authors"),
+        F.max("t").alias("last_comment"),
+    )
+    depth = FO.reply_depth(comments.select("id", "parent_id")).groupBy(F.col("root_post_id").alias("post_id")).agg(
+        F.max("depth").alias("max_depth")
+    )
+    posts = _posts(spark, folder).groupBy(F.col("id").alias("post_id")).agg(
+        F.min(nan_to_null(F.col("created_utc"))).alias("posted")
+    )
+    return (
+        per_post.join(depth, "post_id", "left")
+        .join(posts, "post_id", "left")
+        .select(
+            "post_id", "comments", "authors", "max_depth",
+            ((F.col("last_comment") - F.col("posted")) / 3600.0).alias("hours_to_last_comment"),
+        )
+    )

@@ -99,3 +99,29 @@ def capture_bodies(spark: SparkSession, folder: str, out: str | None = None) ->
         f"{out}/rejects"
     )
     return result.select(*BODY_COLUMNS)
+
+
+def capture_gaps(spark: SparkSession, folder: str, start: str = CS.DEFAULT_START, end: str = CS.DEFAULT_END) -> DataFrame:
+    """Per tracked url, the longest stretch between consecutive usable captures in the range.
+
+    Shows how far monthly sampling can be trusted for each page.  Consecutive captures are found
+    with the bucketed look-back (per url and month), so the busiest page never sits in one task.
+    """
+    from driftlens.operators.sequence import with_preceding
+
+    scan = CS.capture_scan(T.captures(spark, folder), T.tracked_pages(spark, folder), start, end)
+    times = scan.groupBy("url", "timestamp").agg(F.min("path").alias("path"))
+    paired = with_preceding(times, ["url"], ["timestamp"], F.substring("timestamp", 1, 6), ["timestamp"], 1, "_p")
+    gap = (
+        capture_instant(F.col("timestamp")).cast("long") - capture_instant(F.col("_p1.timestamp")).cast("long")
+    ) / 86400.0
+    stretches = paired.where(F.col("_p1").isNotNull()).select("url", "path", F.col("_p1.timestamp").alias("gap_from"),
+                                                                F.col("timestamp").alias("gap_to"), gap.alias("days"))
+    counts = times.groupBy("url").agg(F.count(F.lit(1)).alias("captures"), F.min("path").alias("path"))
+    longest = stretches.groupBy("url").agg(
+        F.max_by(F.struct("days", "gap_from", "gap_to"), F.struct("days", F.col("gap_from"))).alias("g")
+    )
+    return counts.join(longest, "url", "left").select(
+        "url", "path", "captures", F.round(F.col("g.days"), 3).alias("longest_gap_days"),
+        F.col("g.gap_from").alias("gap_from"), F.col("g.gap_to").alias("gap_to"),
+    )
