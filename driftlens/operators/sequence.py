@@ -86,9 +86,13 @@ def global_position(df: DataFrame, order: Sequence[Column], name: str = "seq") -
     counts (one row per partition) meet in one place, never the rows.  The sorted table is
     checkpointed so both passes see the same partitions.
     """
+    # A random last key spreads rows that tie on the whole order (repeated copies) over range
+    # partitions; tied rows may take their consecutive positions in any order.
+    keyed = df.withColumn("_tie", F.rand(17))
+    full = list(order) + [F.col("_tie")]
     ranked = (
-        df.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
+        keyed.repartitionByRange(*full)
+        .sortWithinPartitions(*full)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
         .checkpoint()
@@ -101,4 +105,4 @@ def global_position(df: DataFrame, order: Sequence[Column], name: str = "seq") -
     )
     out = ranked.join(F.broadcast(offsets), "_pid")
     pos = F.coalesce(F.col("_before"), F.lit(0)) + (F.col("_mid") - F.col("_first")) + 1
-    return out.withColumn(name, pos.cast("long")).drop("_pid", "_mid", "_first", "_before")
+    return out.withColumn(name, pos.cast("long")).drop("_pid", "_mid", "_first", "_before", "_tie")

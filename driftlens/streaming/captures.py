@@ -2,7 +2,8 @@
 
 The listing arrives as Parquet files in a folder.  Each micro-batch is deduplicated on all seven
 columns (nulls equal), anti-joined against the rows already in the table and written to its own
-``batch=<id>`` folder.  A rerun of a batch after a failure overwrites exactly that folder, and the
+``batch=<id>`` folder, split into url hash buckets; the anti-join reads only the buckets the
+batch touches, so its cost follows the batch rather than the whole table.  A rerun of a batch after a failure overwrites exactly that folder, and the
 checkpoint records which files were read, so a stop and restart neither loses nor repeats rows.
 Late rows are kept: there is no watermark, as no row is ever too old to belong to the table.
 """
@@ -13,7 +14,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 CAPTURE_SCHEMA = StructType(
     [
@@ -27,26 +28,40 @@ CAPTURE_SCHEMA = StructType(
     ]
 )
 COLUMNS = [f.name for f in CAPTURE_SCHEMA.fields]
-STORED_SCHEMA = StructType(CAPTURE_SCHEMA.fields + [StructField("batch", LongType())])
+HASH_PARTS = 64
+STORED_SCHEMA = StructType(
+    CAPTURE_SCHEMA.fields + [StructField("batch", LongType()), StructField("part", IntegerType())]
+)
+
+
+def _part(url) -> F.Column:
+    """Hash bucket of a url: equal rows always share a bucket, so duplicates are looked for there only."""
+    return F.pmod(F.xxhash64(url), F.lit(HASH_PARTS)).cast("int")
 
 
-def _existing(spark: SparkSession, table: str, batch_id: int) -> DataFrame | None:
+def _existing(spark: SparkSession, table: str, batch_id: int, parts: list[int]) -> DataFrame | None:
     try:
         stored = spark.read.schema(STORED_SCHEMA).parquet(table)
     except AnalysisException:
         return None
-    return stored.where(F.col("batch") != batch_id).select(*COLUMNS)
+    return stored.where((F.col("batch") != batch_id) & F.col("part").isin(parts)).select(*COLUMNS, "part")
 
 
 def _write_batch(table: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.select(*COLUMNS).dropDuplicates()
-        seen = _existing(spark, table, batch_id)
-        if seen is not None:
-            cond = [rows[c].eqNullSafe(seen[c]) for c in COLUMNS]
-            rows = rows.join(seen, cond, "left_anti")
-        rows.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+        cached = batch.select(*COLUMNS).dropDuplicates().withColumn("part", _part(F.col("url"))).persist()
+        try:
+            # Only the hash buckets this batch touches are read back (at most HASH_PARTS numbers).
+            parts = [r[0] for r in cached.select("part").distinct().collect()]
+            rows = cached
+            seen = _existing(spark, table, batch_id, parts)
+            if seen is not None:
+                cond = [rows[c].eqNullSafe(seen[c]) for c in COLUMNS] + [rows["part"] == seen["part"]]
+                rows = rows.join(seen, cond, "left_anti")
+            rows.write.mode("overwrite").partitionBy("part").parquet(f"{table}/batch={batch_id}")
+        finally:
+            cached.unpersist()
 
     return write
 
