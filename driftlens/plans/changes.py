@@ -240,7 +240,6 @@ def top_changes_by_magnitude(spark: SparkSession, folder: str, k: int = TOP_K) -
     )
 
 
-
 def tagline_timeline(spark: SparkSession, folder: str) -> DataFrame:
     """Per slug and tagline key, each distinct non-empty value with the first and last capture time
     it was seen and the number of versions showing it: when a slogan appeared and was replaced.
@@ -258,3 +257,21 @@ def tagline_timeline(spark: SparkSession, folder: str) -> DataFrame:
             F.count(F.lit(1)).alias("versions"),
         )
     )
+
+
+def yearly_page_churn(spark: SparkSession, folder: str) -> DataFrame:
+    """Per slug and UTC year of the later version: pairs compared, significant changes among them,
+    mean (four decimals) and greatest magnitude, greatest rounded distance and the summed absolute
+    length change; how restless each page was year by year.
+
+    Aggregated from the stored pair report, so no text is diffed again.
+    """
+    r = _report(spark, folder).withColumn("year", F.substring("to_ts", 1, 4).cast("int"))
+    return r.groupBy("slug", "year").agg(
+        F.count(F.lit(1)).alias("pairs"),
+        F.count_if(F.col("cosine_distance") >= H.SIGNIFICANT_DISTANCE).alias("significant"),
+        round4(F.avg("magnitude_score")).alias("mean_magnitude"),
+        F.max("magnitude_score").alias("max_magnitude"),
+        F.max("cosine_distance").alias("max_distance"),
+        F.sum(F.abs(F.col("char_change"))).alias("abs_char_change"),
+    )

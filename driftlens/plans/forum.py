@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftlens.functions.forum import engagement, post_id_of_comment
+from driftlens.functions.forum import as_number, engagement, is_self_post, link_host, post_id_of_comment
 from driftlens.functions.times import nan_to_null
 from driftlens.operators import forum as FO
 from driftlens.session import run_dir
@@ -194,3 +194,60 @@ def thread_activity(spark: SparkSession, folder: str) -> DataFrame:
             ((F.col("last_comment") - F.col("posted")) / 3600.0).alias("hours_to_last_comment"),
         )
     )
+
+
+def _named(author):
+    return author.isNotNull() & (author != "[deleted]")
+
+
+def author_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per named author (not null, not ``[deleted]``): posts, comments, distinct communities,
+    summed post engagement, summed comment score (bad or missing values count as 0) and the
+    epoch seconds of the first and last post or comment (NaN counts as missing).
+
+    One grouped aggregation over the union of both dumps; partial sums combine map-side, so an
+    author with a third of all rows still costs no single large task.
+    """
+    t = nan_to_null(F.col("created_utc").cast("double")).alias("t")
+    posts = _posts(spark, folder).select(
+        "author", "subreddit", t,
+        F.lit(1).alias("is_post"),
+        engagement(F.col("score"), F.col("num_comments")).alias("post_engagement"),
+        F.lit(0.0).alias("comment_score"),
+    )
+    comments = _comments(spark, folder).select(
+        "author", "subreddit", t,
+        F.lit(0).alias("is_post"),
+        F.lit(0.0).alias("post_engagement"),
+        F.coalesce(as_number(F.col("score")), F.lit(0.0)).alias("comment_score"),
+    )
+    rows = posts.unionByName(comments).where(_named(F.col("author")))
+    return rows.groupBy("author").agg(
+        F.sum("is_post").alias("posts"),
+        F.sum(1 - F.col("is_post")).alias("comments"),
+        F.count_distinct("subreddit").alias("communities"),
+        F.sum("post_engagement").alias("post_engagement"),
+        F.sum("comment_score").alias("comment_score"),
+        F.min("t").alias("first_activity"),
+        F.max("t").alias("last_activity"),
+    )
+
+
+def linked_domains(spark: SparkSession, folder: str) -> DataFrame:
+    """Per community and linked site: link posts, distinct named authors and summed engagement.
+
+    A link post is a post whose URL has a host and does not point to its own discussion page;
+    the site is the lower-cased host without ``www.``.  Posts without a community are skipped.
+    """
+    p = _posts(spark, folder)
+    links = p.where(F.col("subreddit").isNotNull() & ~is_self_post(F.col("url"), F.col("permalink"))).select(
+        "subreddit",
+        link_host(F.col("url")).alias("host"),
+        F.when(_named(F.col("author")), F.col("author")).alias("author"),
+        engagement(F.col("score"), F.col("num_comments")).alias("e"),
+    ).where(F.col("host").isNotNull())
+    return links.groupBy("subreddit", "host").agg(
+        F.count(F.lit(1)).alias("posts"),
+        F.count_distinct("author").alias("authors"),
+        F.sum("e").alias("engagement"),
+    )

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some queries return.
+"""Expected-result SQL (DuckDB dialect) stating what some queries return.
 
 Each statement lives in ``sql/<query>.sql`` beside the jobs and reads the input tables registered
 as views under their own names.  Tests run it and compare its rows with the Spark job of the

@@ -1,13 +1,16 @@
-"""Tagline timelines, capture gaps and thread activity against plain pandas."""
+"""Added queries (tagline timelines, capture gaps, thread, author and uploader activity, linked
+sites, yearly churn) against plain pandas."""
 
 from __future__ import annotations
 
+import math
 import os
+import re
 
 import pandas as pd
 import pytest
 
-from driftlens.plans import changes, forum, pages
+from driftlens.plans import changes, forum, pages, video
 from tests import bruteforce as B
 
 
@@ -55,3 +58,122 @@ def test_thread_activity(spark, folder):
     counts = pid.dropna().value_counts()
     assert len(got) == len(counts)
     assert all(got.loc[k, "comments"] == n for k, n in counts.items())
+
+
+def _num(x):
+    """A dirty numeric value as float; missing or NaN gives None."""
+    try:
+        f = float(x)
+    except (TypeError, ValueError):
+        return None
+    return None if math.isnan(f) else f
+
+
+def _named(a) -> bool:
+    return isinstance(a, str) and a != "[deleted]"
+
+
+def test_author_activity(spark, folder):
+    got = forum.author_activity(spark, folder).toPandas().set_index("author")
+    exp = {}
+    for kind in ("posts", "comments"):
+        df = pd.read_parquet(os.path.join(folder, f"forum_{kind}.parquet"))
+        for r in df.to_dict("records"):
+            if not _named(r["author"]):
+                continue
+            e = exp.setdefault(r["author"], {"posts": 0, "comments": 0, "subs": set(), "pe": 0.0, "cs": 0.0, "t": []})
+            e[kind] += 1
+            if isinstance(r["subreddit"], str):
+                e["subs"].add(r["subreddit"])
+            if kind == "posts":
+                e["pe"] += (_num(r["score"]) or 0.0) + (_num(r["num_comments"]) or 0.0)
+            else:
+                e["cs"] += _num(r["score"]) or 0.0
+            if _num(r["created_utc"]) is not None:
+                e["t"].append(_num(r["created_utc"]))
+    assert sorted(got.index) == sorted(exp)
+    for a, e in exp.items():
+        g = got.loc[a]
+        assert (g.posts, g.comments, g.communities) == (e["posts"], e["comments"], len(e["subs"]))
+        assert g.post_engagement == pytest.approx(e["pe"]) and g.comment_score == pytest.approx(e["cs"])
+        if e["t"]:
+            assert (g.first_activity, g.last_activity) == (min(e["t"]), max(e["t"]))
+        else:
+            assert pd.isna(g.first_activity) and pd.isna(g.last_activity)
+
+
+HOST = re.compile(r"^[a-zA-Z][a-zA-Z0-9+.\-]*://(?:[^/?#@]*@)?([^/?#:]*)")
+
+
+def test_linked_domains(spark, folder):
+    got = forum.linked_domains(spark, folder).toPandas().set_index(["subreddit", "host"])
+    p = pd.read_parquet(os.path.join(folder, "forum_posts.parquet"))
+    exp = {}
+    for r in p.to_dict("records"):
+        url = r["url"]
+        if not isinstance(r["subreddit"], str) or not isinstance(url, str) or url.endswith(r["permalink"]):
+            continue
+        m = HOST.match(url)
+        host = re.sub(r"^www\.", "", m.group(1).lower()) if m else ""
+        if not host:
+            continue
+        e = exp.setdefault((r["subreddit"], host), {"n": 0, "authors": set(), "e": 0.0})
+        e["n"] += 1
+        if _named(r["author"]):
+            e["authors"].add(r["author"])
+        e["e"] += (_num(r["score"]) or 0.0) + (_num(r["num_comments"]) or 0.0)
+    assert sorted(got.index) == sorted(exp)
+    for k, e in exp.items():
+        g = got.loc[k]
+        assert (g.posts, g.authors) == (e["n"], len(e["authors"]))
+        assert g.engagement == pytest.approx(e["e"])
+
+
+def test_uploader_summary(spark, folder):
+    got = video.uploader_summary(spark, folder).toPandas().set_index("uploader_id")
+    v = pd.read_parquet(os.path.join(folder, "videos.parquet"))
+    best = {}
+    for r in v.to_dict("records"):
+        vc = _num(r["view_count"])
+        rank = (vc is not None, vc or 0.0)
+        if r["id"] not in best or rank > best[r["id"]][0]:
+            best[r["id"]] = (rank, r)
+    per = {}
+    for rank, r in best.values():
+        if isinstance(r["uploader_id"], str):
+            per.setdefault(r["uploader_id"], []).append((rank, r))
+    assert sorted(got.index) == sorted(per)
+    for uid, rows in per.items():
+        g = got.loc[uid]
+
+        def total(col):
+            vals = [_num(r[col]) for _, r in rows if _num(r[col]) is not None]
+            return sum(vals) if vals else None
+
+        named = [(rank, r["uploader"]) for rank, r in rows if isinstance(r["uploader"], str)]
+        assert g.videos == len(rows)
+        if named:
+            assert g.uploader == max(named)[1]
+        for col, name in (("view_count", "views"), ("like_count", "likes"), ("comment_count", "comments")):
+            exp = total(col)
+            assert (pd.isna(g[name]) and exp is None) or g[name] == exp
+        views, likes = total("view_count"), total("like_count")
+        if views and likes is not None:
+            assert g.like_rate == pytest.approx(likes / views)
+        else:
+            assert pd.isna(g.like_rate)
+        dates = [r["upload_date"] for _, r in rows if isinstance(r["upload_date"], str) and re.fullmatch(r"[0-9]{8}", r["upload_date"])]
+        assert (g.first_upload, g.last_upload) == ((min(dates), max(dates)) if dates else (None, None))
+
+
+def test_yearly_page_churn(spark, folder):
+    got = changes.yearly_page_churn(spark, folder).toPandas().set_index(["slug", "year"])
+    report = changes.pair_report(spark, folder).toPandas()
+    report["year"] = report.to_ts.str[:4].astype(int)
+    assert len(got) == report.groupby(["slug", "year"]).ngroups
+    for (slug, year), g in report.groupby(["slug", "year"]):
+        row = got.loc[(slug, year)]
+        assert row.pairs == len(g) and row.significant == int((g.cosine_distance >= 0.05).sum())
+        assert row.mean_magnitude == pytest.approx(g.magnitude_score.mean(), abs=1e-4 + 1e-9)
+        assert (row.max_magnitude, row.max_distance) == (g.magnitude_score.max(), g.cosine_distance.max())
+        assert row.abs_char_change == g.char_change.abs().sum()
