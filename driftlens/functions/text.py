@@ -108,3 +108,28 @@ def jaccard_distance(a: Column, b: Column) -> Column:
 def round4(x: Column) -> Column:
     """Round to four decimals, ties to even on the scaled value."""
     return F.rint(x * 10000.0) / 10000.0
+
+
+# A block label such as [TITLE], [P_3] or [UL_0_ITEM_2]: upper-case letters, digits, underscores.
+BLOCK_LABEL = r"\[([A-Z][A-Z0-9_]*)\]"
+BLOCK_START = r"\n(?=\[[A-Z][A-Z0-9_]*\])"
+# Numeric parts of a label, dropped to get its kind (P_3 -> P, UL_0_ITEM_2 -> UL_ITEM).
+LABEL_INDEX = r"_[0-9]+(?=_|$)"
+
+
+def labelled_blocks(text: Column) -> Column:
+    """Blocks of a labelled text in order, as ``array<struct<kind, text>>``.
+
+    A block starts on a line that opens with a label and runs to the next such line.  Its kind is
+    the label without numeric parts (``H2_1`` -> ``H2``, ``TABLE_0_ROW_4`` -> ``TABLE_ROW``); its
+    text is the rest, white space stripped.  Text before the first label belongs to no block.
+    """
+
+    def block(part: Column) -> Column:
+        s = py_strip(part)
+        return F.struct(
+            F.regexp_replace(F.regexp_extract(s, "^" + BLOCK_LABEL, 1), LABEL_INDEX, "").alias("kind"),
+            py_strip(F.regexp_replace(s, "^" + BLOCK_LABEL, "")).alias("text"),
+        )
+
+    return F.filter(F.transform(F.split(text, BLOCK_START, -1), block), lambda b: b["kind"] != "")

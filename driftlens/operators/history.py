@@ -8,7 +8,7 @@ after it, because they outweigh the text.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftlens.functions.keywords import Lexicon, bucket_counts
@@ -17,6 +17,7 @@ from driftlens.functions.taglines import tagline_changes
 from driftlens.functions.text import (
     char_length,
     jaccard_distance,
+    labelled_blocks,
     path_slug,
     round4,
     shingle_set,
@@ -146,6 +147,46 @@ def shingle_distances(pairs: DataFrame) -> DataFrame:
     )
 
 
+def block_changes(snapshots: DataFrame) -> DataFrame:
+    """Per version pair and block kind of the cleaned labelled texts: blocks before and after,
+    blocks added and removed (as multisets of block texts) and whether anything changed.
+
+    Blocks are parsed once per version.  Both sides of every pair become one row per block;
+    the rows are clustered by pair once, and both aggregations (per block text, then per kind)
+    reuse that partitioning, so one shuffle suffices and a page with many versions spreads over
+    its pairs.  Kinds absent from both versions give no row.
+    """
+    feats = versions_for_pairs(snapshots).withColumn("blocks", labelled_blocks(F.col("clean")))
+    pairs = consecutive_pairs(feats, ["blocks"])
+
+    def side(blocks: Column, before: int) -> Column:
+        return F.transform(
+            blocks,
+            lambda b: F.struct(
+                b["kind"].alias("kind"), b["text"].alias("text"),
+                F.lit(before).alias("nb"), F.lit(1 - before).alias("na"),
+            ),
+        )
+
+    pair = ["slug", "from_ts", "to_ts"]
+    rows = pairs.select(
+        "slug",
+        F.col("a.timestamp").alias("from_ts"),
+        F.col("timestamp").alias("to_ts"),
+        F.inline(F.concat(side(F.col("a.blocks"), 1), side(F.col("blocks"), 0))),
+    )
+    per_text = clustered(rows, *pair).groupBy(*pair, "kind", "text").agg(
+        F.sum("nb").alias("nb"), F.sum("na").alias("na")
+    )
+    per_kind = per_text.groupBy(*pair, "kind").agg(
+        F.sum("nb").alias("blocks_before"),
+        F.sum("na").alias("blocks_after"),
+        F.sum(F.greatest(F.col("na") - F.col("nb"), F.lit(0))).alias("added"),
+        F.sum(F.greatest(F.col("nb") - F.col("na"), F.lit(0))).alias("removed"),
+    )
+    return per_kind.withColumn("changed", (F.col("added") + F.col("removed")) > 0)
+
+
 def pair_report(
     snapshots: DataFrame,
     lexicon: Lexicon,

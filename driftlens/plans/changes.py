@@ -275,3 +275,10 @@ def yearly_page_churn(spark: SparkSession, folder: str) -> DataFrame:
         F.max("cosine_distance").alias("max_distance"),
         F.sum(F.abs(F.col("char_change"))).alias("abs_char_change"),
     )
+
+
+def block_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per version pair and labelled block kind (title, headings, paragraphs, lists, links, ...):
+    blocks before and after, blocks added and removed, and whether that part of the page changed.
+    """
+    return H.block_changes(_snapshots(spark, folder))

@@ -1,15 +1,17 @@
 """Added queries (tagline timelines, capture gaps, thread, author and uploader activity, linked
-sites, yearly churn) against plain pandas."""
+sites, yearly churn, block changes) against plain pandas."""
 
 from __future__ import annotations
 
 import math
 import os
 import re
+from collections import Counter
 
 import pandas as pd
 import pytest
 
+from driftlens.operators import history as H
 from driftlens.plans import changes, forum, pages, video
 from tests import bruteforce as B
 
@@ -177,3 +179,71 @@ def test_yearly_page_churn(spark, folder):
         assert row.mean_magnitude == pytest.approx(g.magnitude_score.mean(), abs=1e-4 + 1e-9)
         assert (row.max_magnitude, row.max_distance) == (g.magnitude_score.max(), g.cosine_distance.max())
         assert row.abs_char_change == g.char_change.abs().sum()
+
+
+def _blocks(text: str) -> list[tuple[str, str]]:
+    out = []
+    for part in re.split(r"\n(?=\[[A-Z][A-Z0-9_]*\])", text):
+        s = part.strip()
+        m = re.match(r"\[([A-Z][A-Z0-9_]*)\]", s)
+        if m:
+            out.append((re.sub(r"_[0-9]+(?=_|$)", "", m.group(1)), s[m.end():].strip()))
+    return out
+
+
+def _block_changes(pairs) -> dict:
+    exp = {}
+    for a, b in pairs:
+        before, after = _blocks(B.clean(a.text)), _blocks(B.clean(b.text))
+        for kind in {k for k, _ in before + after}:
+            nb = Counter(t for k, t in before if k == kind)
+            na = Counter(t for k, t in after if k == kind)
+            exp[(b.slug, a.timestamp, b.timestamp, kind)] = (
+                sum(nb.values()), sum(na.values()), sum((na - nb).values()), sum((nb - na).values())
+            )
+    return exp
+
+
+def test_block_changes(spark, folder):
+    got = changes.block_changes(spark, folder).toPandas()
+    exp = _block_changes(B.pairs(pd.read_parquet(os.path.join(folder, "snapshot_texts.parquet"))))
+    assert len(got) == len(exp)
+    for r in got.itertuples():
+        e = exp[(r.slug, r.from_ts, r.to_ts, r.kind)]
+        assert (r.blocks_before, r.blocks_after, r.added, r.removed) == e
+        assert r.changed == (e[2] + e[3] > 0)
+
+
+def test_block_changes_built_rows(spark):
+    # Made-up page versions: a repeated paragraph, a renamed title, a list that appears, an
+    # unlabelled preamble, a version without labels and a version with no text.
+    v1 = "[SOURCE] x\n\n[TITLE] Old\n\n[P_0] same\n\n[P_1] same\n\n[P_2] gone\n\n[NAV_0] menu"
+    v2 = "[SOURCE] x\n\npreamble\n[TITLE] New\n\n[P_0] same\n\n[P_3]  fresh  \n\n[UL_0_START]\n\n[UL_0_ITEM_0] a\n\n[UL_0_END]\n\n[NAV_0] menu"
+    v3 = "no labels at all"
+    rows = [
+        ("/p", "20210101000000", "u1", v1, {}, 1),
+        ("/p", "20210102000000", "u2", v2, {}, 1),
+        ("/p", "20210102000000", "u2", v2, {}, 1),
+        ("/p", "20210103000000", "u3", v3, {}, 1),
+        ("/p", "20210104000000", "u4", None, {}, 1),
+    ]
+    schema = "path string, timestamp string, archive_url string, text string, taglines map<string,string>, collected_at long"
+    got = {
+        (r.from_ts, r.kind): (r.blocks_before, r.blocks_after, r.added, r.removed, r.changed)
+        for r in H.block_changes(spark.createDataFrame(rows, schema)).collect()
+    }
+    first, second = "20210101000000", "20210102000000"
+    assert got == {
+        (first, "TITLE"): (1, 1, 1, 1, True),
+        (first, "P"): (3, 2, 1, 2, True),
+        (first, "NAV"): (1, 1, 0, 0, False),
+        (first, "UL_START"): (0, 1, 1, 0, True),
+        (first, "UL_ITEM"): (0, 1, 1, 0, True),
+        (first, "UL_END"): (0, 1, 1, 0, True),
+        (second, "TITLE"): (1, 0, 0, 1, True),
+        (second, "P"): (2, 0, 0, 2, True),
+        (second, "NAV"): (1, 0, 0, 1, True),
+        (second, "UL_START"): (1, 0, 0, 1, True),
+        (second, "UL_ITEM"): (1, 0, 0, 1, True),
+        (second, "UL_END"): (1, 0, 0, 1, True),
+    }
