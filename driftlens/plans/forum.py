@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftlens.functions.forum import as_number, engagement, is_self_post, link_host, post_id_of_comment
-from driftlens.functions.times import nan_to_null
+from driftlens.functions.keywords import Lexicon, bucket_counts
+from driftlens.functions.times import epoch_month, nan_to_null
 from driftlens.operators import forum as FO
+from driftlens.operators.partitioning import spread
 from driftlens.session import run_dir
 from driftlens.sinks.forum import publish_forum
 from driftlens.sources import tables as T
@@ -251,3 +253,41 @@ def linked_domains(spark: SparkSession, folder: str) -> DataFrame:
         F.count_distinct("author").alias("authors"),
         F.sum("e").alias("engagement"),
     )
+
+
+def community_topic_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Per community, UTC month and lexicon bucket: comments in that community and month, those
+    mentioning the bucket (a word-bounded, case-insensitive term match in the body), the mentions
+    summed and the share of comments mentioning it.  A comment without a body mentions nothing
+    but still counts; comments without a community or a time are skipped.
+
+    Terms are counted per comment inside the scan tasks (the lexicon, checked to be small, is
+    compiled into the plan); one grouped aggregation then combines map-side, so a busy community
+    costs no single large task.  Bucket names come from the compiled lexicon, not from a join.
+    """
+    lex = Lexicon.from_dataframe(T.lexicon(spark, folder))
+    zeros = F.array_repeat(F.lit(0).cast("long"), lex.size)
+    c = spread(_comments(spark, folder)).select(
+        "subreddit",
+        epoch_month(F.col("created_utc")).alias("month"),
+        F.coalesce(bucket_counts(F.col("body"), lex), zeros).alias("kw"),
+    ).where(F.col("subreddit").isNotNull() & F.col("month").isNotNull())
+    per_bucket = c.select("subreddit", "month", F.posexplode("kw").alias("idx", "n")).groupBy(
+        "subreddit", "month", "idx"
+    ).agg(
+        F.count(F.lit(1)).alias("comments"),
+        F.count_if(F.col("n") > 0).alias("mentioning"),
+        F.sum("n").alias("mentions"),
+    )
+    positions = F.array(*[F.lit(p) for p, _ in lex.buckets]) if lex.buckets else F.array().cast("array<int>")
+    names = F.array(*[F.lit(n) for _, n in lex.buckets]) if lex.buckets else F.array().cast("array<string>")
+    return per_bucket.select(
+        "subreddit",
+        "month",
+        F.element_at(positions, F.col("idx") + 1).alias("bucket_pos"),
+        F.element_at(names, F.col("idx") + 1).alias("bucket"),
+        "comments",
+        "mentioning",
+        "mentions",
+        (F.col("mentioning") / F.col("comments")).alias("share"),
+    )

@@ -1,5 +1,5 @@
 """Added queries (tagline timelines, capture gaps, thread, author and uploader activity, linked
-sites, yearly churn, block changes) against plain pandas."""
+sites, yearly churn, block changes, community topics) against plain pandas."""
 
 from __future__ import annotations
 
@@ -247,3 +247,27 @@ def test_block_changes_built_rows(spark):
         (second, "UL_ITEM"): (1, 0, 0, 1, True),
         (second, "UL_END"): (1, 0, 0, 1, True),
     }
+
+
+def test_community_topic_share(spark, folder):
+    got = forum.community_topic_share(spark, folder).toPandas().set_index(["subreddit", "month", "bucket_pos"])
+    lex = pd.read_parquet(os.path.join(folder, "lexicon.parquet"))
+    names = B.bucket_names(lex)
+    c = pd.read_parquet(os.path.join(folder, "forum_comments.parquet"))
+    exp = {}
+    for r in c.to_dict("records"):
+        t = _num(r["created_utc"])
+        if not isinstance(r["subreddit"], str) or t is None:
+            continue
+        month = pd.Timestamp(t, unit="s").strftime("%Y-%m")
+        counts = B.bucket_counts(r["body"], lex) if isinstance(r["body"], str) else [0] * len(names)
+        for (pos, _), n in zip(names, counts):
+            e = exp.setdefault((r["subreddit"], month, pos), [0, 0, 0])
+            e[0] += 1
+            e[1] += n > 0
+            e[2] += n
+    assert len(got) == len(exp)
+    for k, (n, m, total) in exp.items():
+        g = got.loc[k]
+        assert (g.comments, g.mentioning, g.mentions) == (n, m, total)
+        assert g.bucket == dict(names)[k[2]] and g.share == pytest.approx(m / n)
