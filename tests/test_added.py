@@ -1,5 +1,5 @@
 """Added queries (tagline timelines, capture gaps, thread, author and uploader activity, linked
-sites, yearly churn, block changes, community topics) against plain pandas."""
+sites, yearly churn, block changes, community topics, video comment days) against plain pandas."""
 
 from __future__ import annotations
 
@@ -271,3 +271,32 @@ def test_community_topic_share(spark, folder):
         g = got.loc[k]
         assert (g.comments, g.mentioning, g.mentions) == (n, m, total)
         assert g.bucket == dict(names)[k[2]] and g.share == pytest.approx(m / n)
+
+
+def test_video_comment_timeline(spark, folder):
+    got = video.video_comment_timeline(spark, folder).toPandas()
+    v = pd.read_parquet(os.path.join(folder, "videos.parquet"))
+    best = {}
+    for r in v.to_dict("records"):
+        vc = _num(r["view_count"])
+        rank = (vc is not None, vc or 0.0)
+        if r["id"] not in best or rank > best[r["id"]][0]:
+            best[r["id"]] = (rank, r)
+    exp = {}
+    for _, r in best.values():
+        for c in r["comments"] if r["comments"] is not None else []:
+            if c["timestamp"] is None:
+                continue
+            day = (pd.Timestamp("1970-01-01") + pd.Timedelta(days=int(c["timestamp"] // 86400))).date()
+            e = exp.setdefault((r["id"], day), [0, 0, set(), None])
+            e[0] += 1
+            e[1] += c["parent"] is not None and c["parent"] != "root"
+            if c["author"] is not None:
+                e[2].add(c["author"])
+            if c["like_count"] is not None:
+                e[3] = (e[3] or 0) + c["like_count"]
+    assert len(got) == len(exp)
+    for g in got.itertuples():
+        n, replies, authors, likes = exp[(g.video_id, g.day)]
+        assert (g.comments, g.replies, g.authors) == (n, replies, len(authors))
+        assert (pd.isna(g.likes) and likes is None) or g.likes == likes
