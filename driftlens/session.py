@@ -41,8 +41,11 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (once per application).
 
     Jobs with a Python step (page parsing, line diffs) pickle functions by module path; the
-    package is zipped into the shared folder and added with ``addPyFile``, as ``--py-files`` would.
+    package is zipped in memory, written below the shared folder through Hadoop's file system
+    API (any scheme the cluster reads: local, HDFS, object stores) and added with ``addPyFile``,
+    as ``--py-files`` would.
     """
+    import io
     import os
     import zipfile
 
@@ -51,14 +54,21 @@ def ship_package(spark: SparkSession) -> None:
     if app in _SHIPPED:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    target = f"{shared_dir(spark)}/driftlens/pyfiles/{app}".removeprefix("file:")
-    os.makedirs(target, exist_ok=True)
-    archive = os.path.join(target, "driftlens.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as z:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
         for base, _, files in os.walk(pkg_dir):
             for name in files:
-                if name.endswith(".py"):
+                if name.endswith(".py") or name.endswith(".sql"):
                     full = os.path.join(base, name)
                     z.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
-    sc.addPyFile(archive)
+    archive = f"{shared_dir(spark)}/driftlens/pyfiles/{app}/driftlens.zip"
+    jvm = sc._jvm
+    path = jvm.org.apache.hadoop.fs.Path(archive)
+    fs = path.getFileSystem(sc._jsc.hadoopConfiguration())
+    out = fs.create(path, True)
+    try:
+        out.write(bytearray(buf.getvalue()))
+    finally:
+        out.close()
+    sc.addPyFile(str(fs.makeQualified(path).toString()))
     _SHIPPED.add(app)
