@@ -1,20 +1,20 @@
 """Streaming ingest of archive listings into a capture table without repeated rows.
 
-The listing arrives as Parquet files in a folder.  Each micro-batch is deduplicated on all seven
-columns (nulls equal), anti-joined against the rows already in the table and written to its own
-``batch=<id>`` folder, split into url hash buckets; the anti-join reads only the buckets the
-batch touches, so its cost follows the batch rather than the whole table.  A rerun of a batch after a failure overwrites exactly that folder, and the
-checkpoint records which files were read, so a stop and restart neither loses nor repeats rows.
+The listing arrives as Parquet files in a folder.  The stream drops rows equal on all seven
+columns (nulls equal) with Structured Streaming's ``dropDuplicates``: the rows seen so far live in
+the state store, hash-partitioned by row across the shuffle partitions and versioned in the
+checkpoint, so a micro-batch costs what it brings rather than the size of the table, and the state
+partitions of a lost executor are rebuilt from the checkpoint.  The Parquet file sink commits each
+batch in its log (``_spark_metadata``), so a batch re-run after a failure is published once, and the
+checkpoint records which files were read: a stop and restart neither loses nor repeats rows.
 Late rows are kept: there is no watermark, as no row is ever too old to belong to the table.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 CAPTURE_SCHEMA = StructType(
     [
@@ -28,55 +28,31 @@ CAPTURE_SCHEMA = StructType(
     ]
 )
 COLUMNS = [f.name for f in CAPTURE_SCHEMA.fields]
-HASH_PARTS = 64
-STORED_SCHEMA = StructType(
-    CAPTURE_SCHEMA.fields + [StructField("batch", LongType()), StructField("part", IntegerType())]
-)
-
-
-def _part(url) -> F.Column:
-    """Hash bucket of a url: equal rows always share a bucket, so duplicates are looked for there only."""
-    return F.pmod(F.xxhash64(url), F.lit(HASH_PARTS)).cast("int")
-
 
-def _existing(spark: SparkSession, table: str, batch_id: int, parts: list[int]) -> DataFrame | None:
-    try:
-        stored = spark.read.schema(STORED_SCHEMA).parquet(table)
-    except AnalysisException:
-        return None
-    return stored.where((F.col("batch") != batch_id) & F.col("part").isin(parts)).select(*COLUMNS, "part")
-
-
-def _write_batch(table: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        cached = batch.select(*COLUMNS).dropDuplicates().withColumn("part", _part(F.col("url"))).persist()
-        try:
-            # Only the hash buckets this batch touches are read back (at most HASH_PARTS numbers).
-            parts = [r[0] for r in cached.select("part").distinct().collect()]
-            rows = cached
-            seen = _existing(spark, table, batch_id, parts)
-            if seen is not None:
-                cond = [rows[c].eqNullSafe(seen[c]) for c in COLUMNS] + [rows["part"] == seen["part"]]
-                rows = rows.join(seen, cond, "left_anti")
-            rows.write.mode("overwrite").partitionBy("part").parquet(f"{table}/batch={batch_id}")
-        finally:
-            cached.unpersist()
-
-    return write
+STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+# Keeps the seen rows on executor disk instead of executor memory; the state grows with the table.
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def start_ingest(
     spark: SparkSession, source: str, table: str, checkpoint: str, files_per_batch: int | None = None
 ) -> StreamingQuery:
-    """Start ingesting every Parquet file now in ``source`` into ``table``; stops when caught up."""
+    """Start ingesting every Parquet file now in ``source`` into ``table``; stops when caught up.
+
+    The state store is RocksDB unless the session names another provider.  The number of state
+    partitions is the session's shuffle-partition count when the checkpoint is first created.
+    """
+    if spark.conf.get(STATE_PROVIDER_KEY, None) is None:
+        spark.conf.set(STATE_PROVIDER_KEY, ROCKSDB_PROVIDER)
     reader = spark.readStream.schema(CAPTURE_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    stream = reader.parquet(source)
+    stream = reader.parquet(source).select(*COLUMNS).dropDuplicates(COLUMNS)
     return (
-        stream.writeStream.foreachBatch(_write_batch(table))
+        stream.writeStream.format("parquet")
+        .option("path", table)
         .option("checkpointLocation", checkpoint)
+        .outputMode("append")
         .trigger(availableNow=True)
         .start()
     )
@@ -89,5 +65,5 @@ def ingest(spark: SparkSession, source: str, table: str, checkpoint: str, files_
 
 
 def read_table(spark: SparkSession, table: str) -> DataFrame:
-    """The ingested capture table."""
-    return spark.read.schema(STORED_SCHEMA).parquet(table).select(*COLUMNS)
+    """The ingested capture table: only the files of committed batches."""
+    return spark.read.schema(CAPTURE_SCHEMA).parquet(table).select(*COLUMNS)
