@@ -61,6 +61,30 @@ def test_store_merge_is_order_independent_and_idempotent(spark, tmp_path):
     assert os.path.isdir(tmp_path / "x2" / "year=2021") and one.select(*key).distinct().count() == 2
 
 
+def test_store_merge_copies_untouched_years(spark, tmp_path):
+    schema = "slug string, timestamp string, path string, archive_url string, text string, taglines map<string,string>, collected_at long"
+    first = spark.createDataFrame(
+        [("a", "20210101000000", "/a", "u1", "a21", {}, 1), ("a", "20220101000000", "/a", "u2", "a22", {}, 1),
+         ("b", "", "/b", "u3", "no year", None, 1), ("c", "0012", "/c", "u4", "short", {}, 1)],
+        schema,
+    )
+    second = spark.createDataFrame(
+        [("a", "20220101000000", "/a", "u2", "a22 new", {}, 2), ("b", "", "/b", "u3", "no year again", None, 2),
+         ("c", "0012", "/c", "u4", "short", {}, 1)],
+        schema,
+    )
+    v1 = merge_store(None, first, str(tmp_path / "v1"))
+    v2 = merge_store(v1, second, str(tmp_path / "v2"))
+    got = {(r.slug, r.timestamp): (r.text, r.year) for r in v2.collect()}
+    assert got == {
+        ("a", "20210101000000"): ("a21", "2021"),
+        ("a", "20220101000000"): ("a22 new", "2022"),
+        ("b", ""): ("no year again", None),
+        ("c", "0012"): ("short", "0012"),
+    }
+    assert sorted(v1.drop("year").collect()) != sorted(v2.drop("year").collect())
+
+
 def test_text_file_scan(spark, tmp_path):
     (tmp_path / "home").mkdir()
     (tmp_path / "home" / "20210101000000.txt").write_text("a\r\nb\t \n", encoding="utf-8")
