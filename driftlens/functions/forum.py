@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from driftlens.functions.text import url_host as link_host
 from driftlens.functions.times import nan_to_null
 
 POST_PREFIX = "t3_"
@@ -31,17 +32,6 @@ def post_id_of_comment(parent_id: Column, link_id: Column) -> Column:
     return F.coalesce(after_prefix(parent_id, POST_PREFIX), after_prefix(link_id, POST_PREFIX))
 
 
-# Scheme, optional user part, then the host up to the port, path, query or fragment.
-HOST_PATTERN = r"^[a-zA-Z][a-zA-Z0-9+.\-]*://(?:[^/?#@]*@)?([^/?#:]*)"
-
-
-def link_host(url: Column) -> Column:
-    """Lower-cased host of an absolute URL without a leading ``www.``; null when there is none."""
-    host = F.lower(F.regexp_extract(url, HOST_PATTERN, 1))
-    host = F.regexp_replace(host, r"^www\.", "")
-    return F.when(host != "", host)
-
-
 def is_self_post(url: Column, permalink: Column) -> Column:
     """True when a post links to its own discussion page (its URL ends with its permalink)."""
     return F.coalesce(url.endswith(permalink), F.lit(False))

@@ -291,3 +291,35 @@ def community_topic_share(spark: SparkSession, folder: str) -> DataFrame:
         "mentions",
         (F.col("mentioning") / F.col("comments")).alias("share"),
     )
+
+
+def first_response_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Per community: posts, posts that drew at least one comment, and the mean and greatest hours
+    from a post to its first comment (over posts where both times are known).
+
+    A post id listed more than once counts once, with its earliest time and smallest community
+    name.  A comment belongs to the submission derived from its parent and link references.  The
+    first comment per submission is a grouped minimum, combined map-side, so a post with a third
+    of all comments costs no single large task.
+    """
+    posts = _posts(spark, folder).groupBy("id").agg(
+        F.min("subreddit").alias("subreddit"),
+        F.min(nan_to_null(F.col("created_utc").cast("double"))).alias("posted"),
+    ).where(F.col("subreddit").isNotNull())
+    first = (
+        _comments(spark, folder)
+        .select(
+            post_id_of_comment(F.col("parent_id"), F.col("link_id")).alias("id"),
+            nan_to_null(F.col("created_utc").cast("double")).alias("t"),
+        )
+        .where(F.col("id").isNotNull())
+        .groupBy("id")
+        .agg(F.count(F.lit(1)).alias("n"), F.min("t").alias("first_comment"))
+    )
+    hours = (F.col("first_comment") - F.col("posted")) / 3600.0
+    return posts.join(first, "id", "left").groupBy("subreddit").agg(
+        F.count(F.lit(1)).alias("posts"),
+        F.count_if(F.col("n").isNotNull()).alias("answered"),
+        F.avg(hours).alias("mean_hours_to_first_comment"),
+        F.max(hours).alias("max_hours_to_first_comment"),
+    )

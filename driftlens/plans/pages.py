@@ -125,3 +125,34 @@ def capture_gaps(spark: SparkSession, folder: str, start: str = CS.DEFAULT_START
         "url", "path", "captures", F.round(F.col("g.days"), 3).alias("longest_gap_days"),
         F.col("g.gap_from").alias("gap_from"), F.col("g.gap_to").alias("gap_to"),
     )
+
+
+def status_class(statuscode) -> F.Column:
+    """``2`` to ``5`` for a three-digit HTTP status by its first digit, ``2`` for no status (the
+    archive did not say the capture failed), ``other`` for anything else (``1xx``, ``-``, ...)."""
+    return (
+        F.when(statuscode.isNull(), F.lit("2"))
+        .when(statuscode.rlike("^[2-5][0-9][0-9]$"), F.substring(statuscode, 1, 1))
+        .otherwise(F.lit("other"))
+    )
+
+
+def capture_status_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Per tracked url and UTC capture year: captures listed, how many answered 2xx (or gave no
+    status), 3xx, 4xx, 5xx or something else, and distinct content digests; how usable the archive
+    is for a page in a year.  Every listed row counts; captures without a valid time are skipped.
+
+    One grouped aggregation, combined map-side, so a heavily captured page costs no single task.
+    """
+    c = T.captures(spark, folder).select("url", "timestamp", "statuscode", "digest")
+    c = c.where(capture_instant(F.col("timestamp")).isNotNull())
+    rows = CS.tracked_captures(c, T.tracked_pages(spark, folder)).withColumn("cls", status_class(F.col("statuscode")))
+    return rows.groupBy("url", F.substring("timestamp", 1, 4).cast("int").alias("year")).agg(
+        F.count(F.lit(1)).alias("captures"),
+        F.count_if(F.col("cls") == "2").alias("ok"),
+        F.count_if(F.col("cls") == "3").alias("redirects"),
+        F.count_if(F.col("cls") == "4").alias("client_errors"),
+        F.count_if(F.col("cls") == "5").alias("server_errors"),
+        F.count_if(F.col("cls") == "other").alias("other"),
+        F.count_distinct("digest").alias("digests"),
+    )

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from driftlens.functions.text import url_host
 from driftlens.operators import pages as P
 from driftlens.operators.fetch import fetch_summary
 from driftlens.operators.partitioning import shuffle_partitions
@@ -102,3 +103,34 @@ def page_taglines(spark: SparkSession, folder: str) -> DataFrame:
     """Taglines of every page from its unpruned markup."""
     parsed = _parsed(spark, folder)
     return parsed.select("archive_url", P.taglines().alias("taglines"))
+
+
+def outbound_link_hosts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per tracked page url and linked host: captures whose downloaded page links there, and the
+    first and last capture time it was seen; ``internal`` marks links to the page's own host.
+
+    Links are the anchors left after boilerplate pruning whose target is an absolute URL (host
+    lower-cased, without ``www.``); a page linking to a host several times counts once.  Bodies
+    are parsed once; the link table is reduced to distinct (capture, host) before it meets the
+    capture listing, and the final grouping combines map-side.
+    """
+    parsed = _parsed(spark, folder)
+    anchors = F.filter(F.col("page.elements"), lambda e: (e["tag"] == "a") & ~e["pruned"])
+    links = (
+        parsed.select("archive_url", F.explode(anchors).alias("e"))
+        .select("archive_url", url_host(F.col("e.href")).alias("host"))
+        .where(F.col("host").isNotNull())
+        .distinct()
+    )
+    captures = (
+        T.captures(spark, folder)
+        .groupBy("archive_url")
+        .agg(F.min("url").alias("url"), F.min("timestamp").alias("timestamp"))
+    )
+    tracked = T.tracked_pages(spark, folder).select("url")
+    seen = links.join(captures, "archive_url").join(tracked, "url")
+    return seen.groupBy("url", "host").agg(
+        F.count(F.lit(1)).alias("captures"),
+        F.min("timestamp").alias("first_seen"),
+        F.max("timestamp").alias("last_seen"),
+    ).withColumn("internal", F.col("host") == url_host(F.col("url")))

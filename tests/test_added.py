@@ -1,5 +1,6 @@
 """Added queries (tagline timelines, capture gaps, thread, author and uploader activity, linked
-sites, yearly churn, block changes, community topics, video comment days) against plain pandas."""
+sites, yearly churn, block changes, community topics, video comment days, capture status, outbound links, first responses) against
+plain pandas."""
 
 from __future__ import annotations
 
@@ -10,9 +11,10 @@ from collections import Counter
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from driftlens.operators import history as H
-from driftlens.plans import changes, forum, pages, video
+from driftlens.plans import changes, forum, pages, pages_html, video
 from tests import bruteforce as B
 
 
@@ -300,3 +302,127 @@ def test_video_comment_timeline(spark, folder):
         n, replies, authors, likes = exp[(g.video_id, g.day)]
         assert (g.comments, g.replies, g.authors) == (n, replies, len(authors))
         assert (pd.isna(g.likes) and likes is None) or g.likes == likes
+
+
+def test_capture_status_mix(spark, folder):
+    got = pages.capture_status_mix(spark, folder).toPandas().set_index(["url", "year"])
+    c = pd.read_parquet(os.path.join(folder, "captures.parquet"))
+    t = pd.read_parquet(os.path.join(folder, "tracked_pages.parquet"))
+    c = c.merge(t[["url"]], on="url")
+    c = c[pd.to_datetime(c.timestamp.where(c.timestamp.str.fullmatch(r"[0-9]{14}")), format="%Y%m%d%H%M%S", errors="coerce").notna()]
+
+    def cls(s):
+        if s is None:
+            return "2"
+        return s[0] if re.fullmatch(r"[2-5][0-9][0-9]", s) else "other"
+
+    c = c.assign(year=c.timestamp.str[:4].astype(int), cls=c.statuscode.map(cls))
+    assert len(got) == c.groupby(["url", "year"]).ngroups
+    for (url, year), g in c.groupby(["url", "year"]):
+        row = got.loc[(url, year)]
+        n = g.cls.value_counts()
+        assert (row.captures, row.digests) == (len(g), g.digest.nunique())
+        assert (row.ok, row.redirects, row.client_errors, row.server_errors, row.other) == tuple(
+            int(n.get(k, 0)) for k in ("2", "3", "4", "5", "other")
+        )
+
+
+def test_first_response_time(spark, folder):
+    got = forum.first_response_time(spark, folder).toPandas().set_index("subreddit")
+    p = pd.read_parquet(os.path.join(folder, "forum_posts.parquet"))
+    cm = pd.read_parquet(os.path.join(folder, "forum_comments.parquet"))
+    posts = {}
+    for r in p.to_dict("records"):
+        sub, t = posts.get(r["id"], (None, None))
+        subs = [x for x in (sub, r["subreddit"]) if isinstance(x, str)]
+        times = [x for x in (t, _num(r["created_utc"])) if x is not None]
+        posts[r["id"]] = (min(subs) if subs else None, min(times) if times else None)
+    first = {}
+    for r in cm.to_dict("records"):
+        ref = next((x[3:] for x in (r["parent_id"], r["link_id"]) if isinstance(x, str) and x.startswith("t3_")), None)
+        if ref is None:
+            continue
+        t = _num(r["created_utc"])
+        prev = first.get(ref, [0, None])
+        prev[0] += 1
+        if t is not None:
+            prev[1] = t if prev[1] is None else min(prev[1], t)
+        first[ref] = prev
+    per = {}
+    for pid, (sub, posted) in posts.items():
+        if sub is None:
+            continue
+        e = per.setdefault(sub, [0, 0, []])
+        e[0] += 1
+        if pid in first:
+            e[1] += 1
+            if posted is not None and first[pid][1] is not None:
+                e[2].append((first[pid][1] - posted) / 3600.0)
+    assert sorted(got.index) == sorted(per)
+    for sub, (n, answered, hours) in per.items():
+        g = got.loc[sub]
+        assert (g.posts, g.answered) == (n, answered)
+        if hours:
+            assert g.mean_hours_to_first_comment == pytest.approx(sum(hours) / len(hours))
+            assert g.max_hours_to_first_comment == pytest.approx(max(hours))
+        else:
+            assert pd.isna(g.mean_hours_to_first_comment)
+
+
+def test_outbound_link_hosts_built_tables(spark, tmp_path):
+    # Made-up pages, captures and tracked pages for the test.
+    site, other = "https://www.site.example/", "https://elsewhere.example/"
+    first = (
+        '<html><body><a href="https://Other.example/x">x</a><a href="https://other.example/y">y</a>'
+        '<a href="#top">top</a><a href="/relative">rel</a><a href="">none</a>'
+        '<aside><a href="https://pruned.example/">p</a></aside>'
+        '<a href="https://www.site.example/about">about</a></body></html>'
+    )
+    second = '<html><body><p>text <a href="http://user@other.example:8080/z">z</a></p></body></html>'
+    untracked = '<html><body><a href="https://other.example/">o</a></body></html>'
+    a1, a2, a3 = (f"https://archive.example/web/{ts}/{u}" for ts, u in
+                  (("20210101000000", site), ("20220101000000", site), ("20210101000000", other)))
+    pd.DataFrame({"archive_url": [a1, a2, a3], "status": [200, 200, 200], "html": [first, second, untracked],
+                  "fetched_at": [1, 1, 1]}).to_parquet(tmp_path / "fetches.parquet")
+    pd.DataFrame({"url": [site, site, site, other], "timestamp": ["20210101000000", "20210101000000", "20220101000000", "20210101000000"],
+                  "statuscode": ["200"] * 4, "archive_url": [a1, a1, a2, a3], "mimetype": ["text/html"] * 4,
+                  "digest": ["d"] * 4, "length": [1, 1, 1, 1]}).to_parquet(tmp_path / "captures.parquet")
+    pd.DataFrame({"url": [site], "site": ["https://www.site.example"], "path": ["/"], "added_at": [1]}).to_parquet(
+        tmp_path / "tracked_pages.parquet"
+    )
+    got = {(r.url, r.host): (r.captures, r.first_seen, r.last_seen, r.internal)
+           for r in pages_html.outbound_link_hosts(spark, str(tmp_path)).collect()}
+    assert got == {
+        (site, "other.example"): (2, "20210101000000", "20220101000000", False),
+        (site, "site.example"): (1, "20210101000000", "20210101000000", True),
+    }
+
+
+def test_outbound_link_hosts(spark, folder):
+    from driftlens.operators import pages as P
+
+    got = pages_html.outbound_link_hosts(spark, folder).toPandas().set_index(["url", "host"])
+    parsed = P.parse_pages(pages_html.fetched_pages(spark, folder)).select(
+        "archive_url", F.col("page.elements").alias("e")
+    ).toPandas()
+    hosts = {}
+    for r in parsed.itertuples():
+        for e in r.e:
+            if e["tag"] == "a" and not e["pruned"] and isinstance(e["href"], str):
+                m = HOST.match(e["href"])
+                h = re.sub(r"^www\.", "", m.group(1).lower()) if m else ""
+                if h:
+                    hosts.setdefault(r.archive_url, set()).add(h)
+    c = pd.read_parquet(os.path.join(folder, "captures.parquet"))
+    c = c.groupby("archive_url").agg(url=("url", "min"), timestamp=("timestamp", "min")).reset_index()
+    tracked = set(pd.read_parquet(os.path.join(folder, "tracked_pages.parquet")).url)
+    exp = {}
+    for r in c.itertuples():
+        if r.url not in tracked:
+            continue
+        for h in hosts.get(r.archive_url, ()):
+            exp.setdefault((r.url, h), []).append(r.timestamp)
+    assert len(got) == len(exp)
+    for (url, h), ts in exp.items():
+        g = got.loc[(url, h)]
+        assert (g.captures, g.first_seen, g.last_seen) == (len(ts), min(ts), max(ts))
