@@ -122,13 +122,16 @@ def outbound_link_hosts(spark: SparkSession, folder: str) -> DataFrame:
         .where(F.col("host").isNotNull())
         .distinct()
     )
+    # Only captures of tracked pages are grouped; the tracked table is a dimension.
+    tracked = T.tracked_pages(spark, folder).select("url")
     captures = (
         T.captures(spark, folder)
+        .select("url", "timestamp", "archive_url")
+        .join(tracked, "url")
         .groupBy("archive_url")
         .agg(F.min("url").alias("url"), F.min("timestamp").alias("timestamp"))
     )
-    tracked = T.tracked_pages(spark, folder).select("url")
-    seen = links.join(captures, "archive_url").join(tracked, "url")
+    seen = links.join(captures, "archive_url")
     return seen.groupBy("url", "host").agg(
         F.count(F.lit(1)).alias("captures"),
         F.min("timestamp").alias("first_seen"),
