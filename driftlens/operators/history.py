@@ -108,11 +108,14 @@ def version_features(versions: DataFrame, lexicon: Lexicon | None, zone: str = D
 def consecutive_pairs(versions: DataFrame, carry: list[str]) -> DataFrame:
     """Each version with its predecessor in the same slug (ordered by timestamp) as struct ``a``.
 
-    The first version of a slug has no pair, so n versions give n - 1 rows.
+    The first version of a slug has no pair, so n versions give n - 1 rows.  Only the slug, the
+    timestamp and ``carry`` are kept: the look-back stores its input once, and a stored copy cannot
+    be pruned later.
     """
-    values = ["timestamp"] + [c for c in carry if c != "timestamp"]
+    values = ["timestamp"] + [c for c in carry if c not in ("timestamp", "slug")]
+    keep = ["slug"] + values + (["_bkt"] if "_bkt" in versions.columns else [])
     paired = with_preceding(
-        versions,
+        versions.select(*keep),
         keys=["slug"],
         order=["timestamp"],
         bucket=None if "_bkt" in versions.columns else F.substring(F.col("timestamp"), 1, DAY_BUCKET),
