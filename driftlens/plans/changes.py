@@ -282,3 +282,28 @@ def block_changes(spark: SparkSession, folder: str) -> DataFrame:
     blocks before and after, blocks added and removed, and whether that part of the page changed.
     """
     return H.block_changes(_snapshots(spark, folder))
+
+
+def bucket_momentum(spark: SparkSession, folder: str) -> DataFrame:
+    """Per lexicon bucket and UTC year of the later version: version pairs where the bucket's
+    count moved, keyword mentions added and removed (summed positive and negative deltas) and the
+    net change; which topics pages took up or dropped, year by year.
+
+    Aggregated from the stored pair report: the deltas explode into one small row per pair and
+    bucket and combine map-side.
+    """
+    report, lex = _report_with_lexicon(spark, folder)
+    positions = F.array(*[F.lit(p) for p, _ in lex.buckets]) if lex.buckets else F.array().cast("array<int>")
+    names = F.array(*[F.lit(n) for _, n in lex.buckets]) if lex.buckets else F.array().cast("array<string>")
+    d = report.select(F.substring("to_ts", 1, 4).cast("int").alias("year"), F.posexplode("deltas").alias("idx", "delta"))
+    per = d.groupBy("idx", "year").agg(
+        F.count_if(F.col("delta") != 0).alias("pairs_moved"),
+        F.sum(F.greatest(F.col("delta"), F.lit(0))).cast("long").alias("added"),
+        F.sum(F.greatest(-F.col("delta"), F.lit(0))).cast("long").alias("removed"),
+        F.sum("delta").cast("long").alias("net"),
+    )
+    return per.select(
+        F.element_at(positions, F.col("idx") + 1).alias("bucket_pos"),
+        F.element_at(names, F.col("idx") + 1).alias("bucket"),
+        "year", "pairs_moved", "added", "removed", "net",
+    )

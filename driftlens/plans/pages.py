@@ -156,3 +156,32 @@ def capture_status_mix(spark: SparkSession, folder: str) -> DataFrame:
         F.count_if(F.col("cls") == "other").alias("other"),
         F.count_distinct("digest").alias("digests"),
     )
+
+
+def digest_change_rate(
+    spark: SparkSession, folder: str, start: str = CS.DEFAULT_START, end: str = CS.DEFAULT_END
+) -> DataFrame:
+    """Per tracked url: usable captures in the study range that carry a content digest, distinct
+    digests, how often the digest differs from the previous capture's, the first and last capture
+    time and the mean days between changes (null without a change).  It tells how often the
+    archive saw a page change, without downloading a single body.
+
+    A capture listed more than once keeps its smallest digest.  Consecutive captures are found
+    with the bucketed look-back (per url and month), so the busiest page never sits in one task.
+    """
+    from driftlens.operators.sequence import with_preceding
+
+    scan = CS.capture_scan(T.captures(spark, folder), T.tracked_pages(spark, folder), start, end)
+    rows = scan.where(F.col("digest").isNotNull()).groupBy("url", "timestamp").agg(F.min("digest").alias("digest"))
+    paired = with_preceding(rows, ["url"], ["timestamp"], F.substring("timestamp", 1, 6), ["digest"], 1, "_p")
+    changed = F.col("_p1").isNotNull() & (F.col("_p1.digest") != F.col("digest"))
+    span = (capture_instant(F.max("timestamp")).cast("long") - capture_instant(F.min("timestamp")).cast("long")) / 86400.0
+    changes = F.count_if(changed)
+    return paired.groupBy("url").agg(
+        F.count(F.lit(1)).alias("captures"),
+        F.count_distinct("digest").alias("digests"),
+        changes.alias("changes"),
+        F.min("timestamp").alias("first_capture"),
+        F.max("timestamp").alias("last_capture"),
+        F.when(changes > 0, span / changes).alias("mean_days_between_changes"),
+    )

@@ -1,6 +1,6 @@
 """Added queries (tagline timelines, capture gaps, thread, author and uploader activity, linked
-sites, yearly churn, block changes, community topics, video comment days, capture status, outbound links, first responses) against
-plain pandas."""
+sites, yearly churn, block changes, community topics, video comment days, capture status, outbound links, first responses, digest changes,
+bucket momentum) against plain pandas."""
 
 from __future__ import annotations
 
@@ -426,3 +426,43 @@ def test_outbound_link_hosts(spark, folder):
     for (url, h), ts in exp.items():
         g = got.loc[(url, h)]
         assert (g.captures, g.first_seen, g.last_seen) == (len(ts), min(ts), max(ts))
+
+
+def test_digest_change_rate(spark, folder):
+    got = pages.digest_change_rate(spark, folder).toPandas().set_index("url")
+    c = pd.read_parquet(os.path.join(folder, "captures.parquet"))
+    t = pd.read_parquet(os.path.join(folder, "tracked_pages.parquet"))
+    c = c.merge(t[["url"]], on="url")
+    ok = c.timestamp.str.fullmatch(r"[0-9]{14}") & c.timestamp.between("20210101000000", "20251231235959")
+    ok &= c.statuscode.fillna("200").eq("200") & c.digest.notna()
+    c = c[ok].groupby(["url", "timestamp"], as_index=False).digest.min()
+    c["t"] = pd.to_datetime(c.timestamp, format="%Y%m%d%H%M%S", errors="coerce")
+    c = c[c.t.notna()]
+    assert len(got) == c.url.nunique()
+    for url, g in c.groupby("url"):
+        g = g.sort_values("timestamp")
+        changes = int((g.digest != g.digest.shift()).iloc[1:].sum())
+        row = got.loc[url]
+        assert (row.captures, row.digests, row.changes) == (len(g), g.digest.nunique(), changes)
+        assert (row.first_capture, row.last_capture) == (g.timestamp.min(), g.timestamp.max())
+        if changes:
+            span = (g.t.max() - g.t.min()).total_seconds() / 86400
+            assert row.mean_days_between_changes == pytest.approx(span / changes)
+        else:
+            assert pd.isna(row.mean_days_between_changes)
+
+
+def test_bucket_momentum(spark, folder):
+    got = changes.bucket_momentum(spark, folder).toPandas().set_index(["bucket_pos", "year"])
+    report = changes.pair_report(spark, folder).toPandas()
+    names = B.bucket_names(pd.read_parquet(os.path.join(folder, "lexicon.parquet")))
+    report["year"] = report.to_ts.str[:4].astype(int)
+    assert len(got) == len(names) * report.year.nunique()
+    for pos, name in names:
+        for year, g in report.groupby("year"):
+            d = g[f"delta_{name}"]
+            row = got.loc[(pos, year)]
+            assert row.bucket == name
+            assert (row.pairs_moved, row.added, row.removed, row.net) == (
+                int((d != 0).sum()), int(d.clip(lower=0).sum()), int((-d).clip(lower=0).sum()), int(d.sum())
+            )
