@@ -268,11 +268,12 @@ def community_topic_share(spark: SparkSession, folder: str) -> DataFrame:
     lex = Lexicon.from_dataframe(T.lexicon(spark, folder))
     zeros = F.array_repeat(F.lit(0).cast("long"), lex.size)
     c = spread(_comments(spark, folder)).select(
-        "subreddit",
-        epoch_month(F.col("created_utc")).alias("month"),
-        F.coalesce(bucket_counts(F.col("body"), lex), zeros).alias("kw"),
+        "subreddit", epoch_month(F.col("created_utc")).alias("month"), "body"
     ).where(F.col("subreddit").isNotNull() & F.col("month").isNotNull())
-    per_bucket = c.select("subreddit", "month", F.posexplode("kw").alias("idx", "n")).groupBy(
+    # The counts are exploded where they are computed: exploding a column that holds them would
+    # let the optimizer copy the whole counting expression into an inferred non-empty filter.
+    counts = F.coalesce(bucket_counts(F.col("body"), lex), zeros)
+    per_bucket = c.select("subreddit", "month", F.posexplode(counts).alias("idx", "n")).groupBy(
         "subreddit", "month", "idx"
     ).agg(
         F.count(F.lit(1)).alias("comments"),
