@@ -1,6 +1,6 @@
 """Added queries (tagline timelines, capture gaps, thread, author and uploader activity, linked
 sites, yearly churn, block changes, community topics, video comment days, capture status, outbound links, first responses, digest changes,
-bucket momentum) against plain pandas."""
+bucket momentum, video labels) against plain pandas."""
 
 from __future__ import annotations
 
@@ -170,6 +170,42 @@ def test_uploader_summary(spark, folder):
         assert (g.first_upload, g.last_upload) == ((min(dates), max(dates)) if dates else (None, None))
 
 
+def test_video_label_summary(spark, folder):
+    got = video.video_label_summary(spark, folder).toPandas().set_index(["kind", "label"])
+    v = pd.read_parquet(os.path.join(folder, "videos.parquet"))
+    best = {}
+    for r in v.to_dict("records"):
+        vc = _num(r["view_count"])
+        rank = (vc is not None, vc or 0.0)
+        if r["id"] not in best or rank > best[r["id"]][0]:
+            best[r["id"]] = (rank, r)
+    per = {}
+    for _, r in best.values():
+        for kind, col in (("tag", "tags"), ("category", "categories")):
+            values = r[col] if r[col] is not None else []
+            for label in {x for x in values if isinstance(x, str) and x != ""}:
+                per.setdefault((kind, label), []).append(r)
+    assert sorted(got.index) == sorted(per)
+    for key, rows in per.items():
+        g = got.loc[key]
+
+        def total(col):
+            vals = [_num(r[col]) for r in rows if _num(r[col]) is not None]
+            return sum(vals) if vals else None
+
+        assert g.videos == len(rows)
+        for col, name in (("view_count", "views"), ("like_count", "likes"), ("comment_count", "comments")):
+            exp = total(col)
+            assert (pd.isna(g[name]) and exp is None) or g[name] == exp
+        views, likes = total("view_count"), total("like_count")
+        if views and likes is not None:
+            assert g.like_rate == pytest.approx(likes / views)
+        else:
+            assert pd.isna(g.like_rate)
+        dates = [r["upload_date"] for r in rows if isinstance(r["upload_date"], str) and re.fullmatch(r"[0-9]{8}", r["upload_date"])]
+        assert (g.first_upload, g.last_upload) == ((min(dates), max(dates)) if dates else (None, None))
+
+
 def test_yearly_page_churn(spark, folder):
     got = changes.yearly_page_churn(spark, folder).toPandas().set_index(["slug", "year"])
     report = changes.pair_report(spark, folder).toPandas()
