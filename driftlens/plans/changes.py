@@ -307,3 +307,48 @@ def bucket_momentum(spark: SparkSession, folder: str) -> DataFrame:
         F.element_at(names, F.col("idx") + 1).alias("bucket"),
         "year", "pairs_moved", "added", "removed", "net",
     )
+
+
+def topic_first_mentions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per page slug and lexicon bucket the page ever mentions: the first and last version (14-digit
+    capture time) whose cleaned text mentions the bucket, how many versions do, the mentions summed
+    over them and the most in one version; when a site took up a topic and whether it kept it.
+
+    Counts use the same cleaned text and word-bounded matching as the keyword deltas.  Each version
+    is counted once (the same dedupe as the version pairs).  The counts are exploded where they are
+    computed, and times are aggregated as integers, so the grouped step is a hash aggregate that
+    combines map-side; a slug holding most versions does not gather its rows in one task.
+    """
+    from driftlens.functions.keywords import bucket_counts
+    from driftlens.functions.text import strip_source_lines
+
+    lex = _lexicon(spark, folder)
+    if lex.size == 0:
+        return spark.createDataFrame(
+            [],
+            "slug string, bucket_pos int, bucket string, versions long, first_seen string, "
+            "last_seen string, mentions long, peak long",
+        )
+    # Only the columns the dedupe and the counting need reach the scan.
+    v = H.snapshot_versions(_snapshots(spark, folder).select("path", "timestamp", "text", "collected_at"))
+    counts = bucket_counts(strip_source_lines(F.col("text")), lex)
+    per = v.select("slug", F.col("timestamp").cast("long").alias("ts"), F.posexplode(counts).alias("idx", "n"))
+    agg = per.where(F.col("n") > 0).groupBy("slug", "idx").agg(
+        F.count(F.lit(1)).alias("versions"),
+        F.min("ts").alias("first"),
+        F.max("ts").alias("last"),
+        F.sum("n").cast("long").alias("mentions"),
+        F.max("n").cast("long").alias("peak"),
+    )
+    positions = F.array(*[F.lit(p) for p, _ in lex.buckets])
+    names = F.array(*[F.lit(n) for _, n in lex.buckets])
+    return agg.select(
+        "slug",
+        F.element_at(positions, F.col("idx") + 1).alias("bucket_pos"),
+        F.element_at(names, F.col("idx") + 1).alias("bucket"),
+        "versions",
+        F.lpad(F.col("first").cast("string"), 14, "0").alias("first_seen"),
+        F.lpad(F.col("last").cast("string"), 14, "0").alias("last_seen"),
+        "mentions",
+        "peak",
+    )

@@ -1,6 +1,6 @@
 """Added queries (tagline timelines, capture gaps, thread, author and uploader activity, linked
 sites, yearly churn, block changes, community topics, video comment days, capture status, outbound links, first responses, digest changes,
-bucket momentum, video labels) against plain pandas."""
+bucket momentum, video labels, topic first mentions) against plain pandas."""
 
 from __future__ import annotations
 
@@ -206,6 +206,26 @@ def test_video_label_summary(spark, folder):
         assert (g.first_upload, g.last_upload) == ((min(dates), max(dates)) if dates else (None, None))
 
 
+def test_topic_first_mentions(spark, folder):
+    got = changes.topic_first_mentions(spark, folder).toPandas().set_index(["slug", "bucket_pos"])
+    lexicon = pd.read_parquet(os.path.join(folder, "lexicon.parquet"))
+    names = dict(B.bucket_names(lexicon))
+    v = B.versions(pd.read_parquet(os.path.join(folder, "snapshot_texts.parquet")))
+    seen = {}
+    for r in v.itertuples():
+        for (pos, _), n in zip(B.bucket_names(lexicon), B.bucket_counts(B.clean(r.text), lexicon)):
+            if n > 0:
+                seen.setdefault((r.slug, pos), []).append((r.timestamp, n))
+    assert sorted(got.index) == sorted(seen)
+    for (slug, pos), hits in seen.items():
+        g = got.loc[(slug, pos)]
+        times = [t for t, _ in hits]
+        counts = [n for _, n in hits]
+        assert g.bucket == names[pos]
+        assert (g.versions, g.first_seen, g.last_seen) == (len(hits), min(times), max(times))
+        assert (g.mentions, g.peak) == (sum(counts), max(counts))
+
+
 def test_yearly_page_churn(spark, folder):
     got = changes.yearly_page_churn(spark, folder).toPandas().set_index(["slug", "year"])
     report = changes.pair_report(spark, folder).toPandas()
