@@ -320,7 +320,6 @@ def topic_first_mentions(spark: SparkSession, folder: str) -> DataFrame:
     combines map-side; a slug holding most versions does not gather its rows in one task.
     """
     from driftlens.functions.keywords import bucket_counts
-    from driftlens.functions.text import strip_source_lines
 
     lex = _lexicon(spark, folder)
     if lex.size == 0:
@@ -329,9 +328,11 @@ def topic_first_mentions(spark: SparkSession, folder: str) -> DataFrame:
             "slug string, bucket_pos int, bucket string, versions long, first_seen string, "
             "last_seen string, mentions long, peak long",
         )
-    # Only the columns the dedupe and the counting need reach the scan.
-    v = H.snapshot_versions(_snapshots(spark, folder).select("path", "timestamp", "text", "collected_at"))
-    counts = bucket_counts(strip_source_lines(F.col("text")), lex)
+    # Only the columns the dedupe and the counting need reach the scan.  The versions come
+    # partitioned by slug and capture day into the session's shuffle-partition count, so the
+    # counting is spread over that many tasks (adaptive coalescing cannot squeeze it into few).
+    v = H.versions_for_pairs(_snapshots(spark, folder).select("path", "timestamp", "text", "collected_at"))
+    counts = bucket_counts(F.col("clean"), lex)
     per = v.select("slug", F.col("timestamp").cast("long").alias("ts"), F.posexplode(counts).alias("idx", "n"))
     agg = per.where(F.col("n") > 0).groupBy("slug", "idx").agg(
         F.count(F.lit(1)).alias("versions"),
