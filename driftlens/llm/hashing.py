@@ -61,8 +61,9 @@ def grams(codes: np.ndarray, n: int) -> np.ndarray:
     """Hash of every run of ``n`` consecutive codes."""
     if len(codes) < n:
         return np.zeros(0, np.uint64)
-    at = np.arange(len(codes) - n + 1)
-    return range_hashes(codes, at, at + n)
+    sums = np.zeros(len(codes) + 1, np.uint64)
+    np.cumsum(codes * powers(MULTIPLIER, len(codes)), out=sums[1:])
+    return mix((sums[n:] - sums[:-n]) * powers(INVERSE, len(codes) - n + 1) + np.uint64(n))
 
 
 def sliding_min(values: np.ndarray, width: int) -> np.ndarray:

@@ -12,6 +12,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from driftlens.llm.storage import stored
+
 SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]+"
 MIN_WORDS = 10
@@ -19,6 +21,8 @@ MAX_REPEAT_PERCENT = 20
 WINDOW = 5
 # A line is furniture above both limits: this share of the host's texts, and this many of them.
 MAX_SHARE, MAX_TEXTS = 0.5, 20
+# Tasks that may share the documents of one host.
+SALTS = 64
 
 
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -90,10 +94,13 @@ def apply_rules(documents: DataFrame, max_share: float = MAX_SHARE, max_texts: i
     added = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "n_left", "clean_text", "kept")
     passed = [F.col(f"`{c}`") for c in documents.columns if c.lower() not in added]
     text = F.coalesce("text", F.lit(""))
-    listed = furniture(documents.select("source", text.alias("text")), max_share, max_texts)
-    with_list = documents.select(*passed, F.coalesce("source", F.lit("")).alias("_host")).join(
-        listed.select(F.col("host").alias("_host"), F.col("furniture").alias("_furniture")), "_host", "left"
-    )
+    # Stored, so that Spark plans the join by the true size of the lists and moves no text for short ones.
+    listed = stored(furniture(documents.select("source", text.alias("text")), max_share, max_texts), "quality-rules")
+    with_list = documents.select(
+        *passed, F.coalesce("source", F.lit("")).alias("_host"), F.pmod(F.xxhash64("text"), F.lit(SALTS)).alias("_salt")
+    ).join(listed.select(
+        F.col("host").alias("_host"), F.col("furniture").alias("_furniture"), F.explode(F.array(*[F.lit(i).cast("long") for i in range(SALTS)])).alias("_salt")
+    ), ["_host", "_salt"], "left")
     kept_lines = F.when(F.col("_furniture").isNull(), text).otherwise(bind(line_keys(text), lambda keys: F.array_join(
         F.filter(F.split(text, "\n"), lambda x, i: ~F.array_contains(F.col("_furniture"), F.get(keys, i))), "\n"
     )))

@@ -5,10 +5,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftlens.llm import near_duplicates, quality_rules, secret_scan
+from driftlens.llm import near_duplicates, quality_rules, repeated_bytes, repeated_words, secret_scan
 from driftlens.sources.tables import load
 
 
+def without_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the 400-byte strings that the corpus repeats."""
+    found = repeated_bytes.remove_repeated_bytes(load(spark, folder, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
+def without_repeated_words(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the runs of 35 words that the corpus repeats."""
+    found = repeated_words.remove_repeated_words(load(spark, folder, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents share 80 % of their four-word shingles, over any number of links."""
     found = near_duplicates.near_duplicates(load(spark, folder, "documents"), words=4)
