@@ -140,8 +140,9 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
 
     Two documents are linked when their sets of ``words``-word shingles (A-Z lower-cased) have a
     Jaccard similarity of at least ``percent`` per cent, confirmed on the full sets.  Returns
-    doc_id, text_hash (``xxhash64`` of the text, null counts as empty), n_shingles, component_id
-    (the least doc_id reachable over links) and kept (doc_id = component_id).  Texts without words
+    doc_id, text_hash (``xxhash64`` of the text, null counts as empty), n_shingles, root (a number
+    that each group has for itself, null without words), component_id (the least doc_id reachable
+    over links) and kept (doc_id = component_id).  Texts without words
     are linked with nothing; repeated rows are reported once each; other columns are ignored.
 
     A pair at exactly 80 % shares no band with a probability of about 3 in a million.  Identical
@@ -186,5 +187,18 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     )
     least = placed.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("least"))
     return placed.join(least, "root", "left").select(
-        "doc_id", "text_hash", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"),
+        "doc_id", "text_hash", "n_shingles", "root", F.coalesce("least", "doc_id").alias("component_id"),
     ).withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
+
+
+def one_of_each_group(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """``documents`` with one row of every group of near duplicates, the one with the least doc_id.
+
+    Texts without words are no duplicates of each other and stay, but for repeated rows.
+    """
+    found = near_duplicates(documents, words, percent)
+    first = found.where("kept and root is not null").groupBy("root").agg(F.min(F.struct("doc_id", "text_hash")).alias("row")).select("row.*")
+    chosen = stored(first.unionByName(found.where("root is null").select("doc_id", "text_hash").distinct()), "near-duplicates")
+    keyed = documents.withColumn("_hash", F.xxhash64(F.coalesce("text", F.lit(""))))
+    same = F.col("_hash").eqNullSafe(chosen["text_hash"]) & documents["doc_id"].cast("long").eqNullSafe(chosen["doc_id"])
+    return keyed.join(chosen, same, "left_semi").dropDuplicates(["doc_id", "_hash"]).drop("_hash")

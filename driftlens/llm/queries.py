@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftlens.llm import near_duplicates, quality_rules, repeated_bytes, repeated_words, secret_scan
+from driftlens.llm import (
+    decontamination,
+    graded_quality,
+    language_id,
+    main_text,
+    near_duplicates,
+    packing,
+    quality_rules,
+    repeated_bytes,
+    repeated_words,
+    secret_scan,
+)
 from driftlens.sources.tables import load
 
 
@@ -21,6 +32,37 @@ def without_repeated_words(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
+def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from four fifths of the labelled ones."""
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 5 == 0
+    documents = load(spark, folder, "documents")
+    found = language_id.identify(documents, documents.where(~held_out & F.col("lang").isNotNull()))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def page_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every page without menus, adverts, forms, notices and comments."""
+    return main_text.extract_main_text(load(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the item, its place and the edits."""
+    return decontamination.contaminated(load(spark, folder, "documents"), load(spark, folder, "benchmark"))
+
+
+def packed_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's pieces with their length bucket and training batch."""
+    return packing.pack(load(spark, folder, "documents"))
+
+
+def quality_grades(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected grade of every document (0 toxic, 1 poor, 2 good) and whether it is probably good."""
+    documents = load(spark, folder, "documents")
+    grades = load(spark, folder, "labels").select("doc_id", F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 1, 2).otherwise(1).alias("grade"))
+    rated = documents.select("doc_id", "text").join(grades.where("doc_id is not null"), "doc_id")
+    return graded_quality.grade(documents, rated, select=2).withColumn("kept", F.col("tail_probability") >= 0.5)
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents share 80 % of their four-word shingles, over any number of links."""
     found = near_duplicates.near_duplicates(load(spark, folder, "documents"), words=4)

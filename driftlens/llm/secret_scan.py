@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from driftlens.llm.storage import stored
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -95,13 +97,16 @@ def spans_by_document(documents: DataFrame, findings: DataFrame) -> DataFrame:
     )
 
 
-def masked(text: Column, rules: tuple[Rule, ...] = RULES, mask: str = "[secret]") -> Column:
-    """``text`` with every match of every rule replaced; of an assignment only the value goes."""
-    for r in rules:
-        if r.group:
-            value = f"[A-Za-z0-9+/_.=-]{{{r.least},}}"
-            head = r.pattern[: r.pattern.rindex("(")]
-            text = F.regexp_replace(text, f"({head}){value}", f"$1{mask}".replace("[", r"\[").replace("]", r"\]"))
-        else:
-            text = F.regexp_replace(text, r.pattern, mask)
-    return text
+def redact(documents: DataFrame, findings: DataFrame, mask: str = "[secret]") -> DataFrame:
+    """``documents`` with every found span of ``text`` replaced by ``mask``; all columns are kept."""
+    spans = stored(findings, "secret-scan").groupBy("blob").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("_spans"))
+    text, start = F.col("text"), F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("out"))
+
+    def upto(done: Column, span: Column) -> Column:
+        """The text so far, with what lies between the last span and this one; overlapping spans share a mask."""
+        gap = F.concat(done["out"], F.substring(text, done["at"].cast("int") + 1, (span["start"] - done["at"]).cast("int")), F.lit(mask))
+        return F.struct(F.greatest(done["at"], span["end"]).alias("at"), F.when(span["start"] >= done["at"], gap).otherwise(done["out"]).alias("out"))
+
+    clean = F.aggregate("_spans", start, upto, lambda done: F.concat(done["out"], F.substring(text, done["at"].cast("int") + 1, F.length(text))))
+    joined = documents.withColumn("_blob", blob_id(text)).join(spans.withColumnRenamed("blob", "_blob"), "_blob", "left")
+    return joined.withColumn("text", F.when(F.col("_spans").isNull(), text).otherwise(clean)).select(*[F.col(f"`{c}`") for c in documents.columns])
