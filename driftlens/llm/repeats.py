@@ -25,8 +25,8 @@ from driftlens.session import ship_package
 PIECE = 1 << 22
 POSITION = np.uint64((1 << 24) - 1)
 # Segments around one anchor that one shard holds at most, and bytes searched at a time.
-SHARD = 4_000
-CHUNK = 2_000_000
+SHARD = 2_000
+CHUNK = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -89,13 +89,16 @@ def _pieces(units: Units):
     return run
 
 
+_NAMES = ["row_id", "text_hash", "start", "span", "anchor", "slice", "run"]
 PIECES = "anchor long, shard int, shards int, row_id long, text_hash long, start int, span int, single boolean"
-WINDOWS = "row_id long, text_hash long, start int, span int, anchor long, print long"
+WINDOWS = "row_id long, text_hash long, start int, span int, anchor long, slice int, run binary"
+# One window that a shard passes on; a run is a sorted array of them.
+WINDOW = np.dtype([("print", np.uint64), ("row_id", np.int64), ("text_hash", np.int64), ("start", np.int32)])
 
 
 def _search(units: Units):
     """Exact search among the pieces of each shard; several small shards are searched together."""
-    def solve(rows: list[pa.RecordBatch]) -> pa.RecordBatch:
+    def solve(rows: list[pa.RecordBatch]):
         table = pa.Table.from_batches(rows).combine_chunks()
         row_id, text_hash, anchor = (table[c].to_numpy() for c in ("row_id", "text_hash", "anchor"))
         start, span, shards = (table[c].to_numpy().astype(np.int64) for c in ("start", "span", "shards"))
@@ -107,16 +110,24 @@ def _search(units: Units):
         first = np.flatnonzero((np.diff(hit, prepend=-2) != 1) | (np.diff(owner[hit], prepend=-1) != 0))
         size = np.diff(first, append=len(hit))
         hit = hit[first]
-        # Of shards of a divided anchor, one window of each content goes on to the other shards.
-        shared = np.flatnonzero(shards[owner] > 1)
-        shared = shared[np.unique(prints[shared], return_index=True)[1]]
-        both = np.concatenate([hit, shared])
-        own = owner[both]
-        return pa.RecordBatch.from_arrays([
-            pa.array(row_id[own]), pa.array(text_hash[own]), pa.array(at[both].astype(np.int32)),
-            pa.array(np.concatenate([size, np.ones(len(shared), np.int64)]).astype(np.int32)), pa.array(anchor[own]),
-            pa.array(prints[both].view(np.int64), mask=np.arange(len(both)) < len(hit)),
-        ], ["row_id", "text_hash", "start", "span", "anchor", "print"])
+        own = owner[hit]
+        yield pa.RecordBatch.from_arrays([
+            pa.array(row_id[own]), pa.array(text_hash[own]), pa.array(at[hit].astype(np.int32)), pa.array(size.astype(np.int32)),
+            *(pa.nulls(len(own), t) for t in (pa.int64(), pa.int32(), pa.binary())),
+        ], _NAMES)
+        # A shard of a divided anchor passes one window of each content on to the other shards, as
+        # sorted runs over slices of the fingerprints.
+        for one in np.unique(anchor[shards > 1]):
+            shared = np.flatnonzero((anchor == one)[owner])
+            shared = shared[np.unique(prints[shared], return_index=True)[1]]
+            own, slices = owner[shared], int(shards[anchor == one][0])
+            runs = np.rec.fromarrays([prints[shared], row_id[own], text_hash[own], at[shared].astype(np.int32)], dtype=WINDOW)
+            part = (prints[shared] % np.uint64(slices)).astype(np.int32)
+            used = np.unique(part)
+            yield pa.RecordBatch.from_arrays([
+                *(pa.nulls(len(used), t) for t in (pa.int64(), pa.int64(), pa.int32(), pa.int32())),
+                pa.array(np.full(len(used), one)), pa.array(used), pa.array([runs[part == i].tobytes() for i in used], pa.binary()),
+            ], _NAMES)
 
     def run(batches):
         held, size = [], 0
@@ -129,25 +140,37 @@ def _search(units: Units):
             ends = np.cumsum([len(x.as_buffer()) for x in batch.column("piece")])
             for cut in cuts:
                 if size + (ends[cut - 1] if cut else 0) - (ends[done - 1] if done else 0) >= CHUNK:
-                    yield solve([*held, batch.slice(done, cut - done)])
+                    yield from solve([*held, batch.slice(done, cut - done)])
                     held, size, done = [], 0, cut
             held.append(batch.slice(done))
             size += ends[-1] - (ends[done - 1] if done else 0)
         if held:
-            yield solve(held)
+            yield from solve(held)
 
     return run
 
 
 def merge_shards(batches):
-    """Windows that occur in more than one shard: each one is looked up by binary search."""
-    rows = [b for b in batches if len(b)]
-    if rows:
-        table = pa.Table.from_batches(rows).combine_chunks()
-        keys = mix(table["anchor"].to_numpy().view(np.uint64)) ^ table["print"].to_numpy().view(np.uint64)
-        ordered = np.sort(keys)
-        again = np.searchsorted(ordered, keys, "right") - np.searchsorted(ordered, keys, "left") > 1
-        yield from table.filter(pa.array(again)).select(["row_id", "text_hash", "start", "span"]).to_batches()
+    """Windows that occur in more than one shard: those of each run are looked up in all runs of their slice."""
+    def solve(runs: list[bytes]) -> pa.RecordBatch:
+        windows = np.concatenate([np.frombuffer(r, WINDOW) for r in runs])
+        ordered = np.sort(windows["print"])
+        again = np.searchsorted(ordered, windows["print"], "right") - np.searchsorted(ordered, windows["print"], "left") > 1
+        found = windows[again]
+        return pa.RecordBatch.from_arrays([
+            *(pa.array(np.ascontiguousarray(found[c])) for c in ("row_id", "text_hash", "start")), pa.array(np.ones(len(found), np.int32))
+        ], _NAMES[:4])
+
+    key, runs = None, []
+    for batch in batches:
+        for anchor, part, run in zip(*(batch.column(i).to_pylist() for i in range(3))):
+            if (anchor, part) != key:
+                if len(runs) > 1:
+                    yield solve(runs)
+                key, runs = (anchor, part), []
+            runs.append(run)
+    if len(runs) > 1:
+        yield solve(runs)
 
 
 def texts(documents: DataFrame) -> DataFrame:
@@ -161,7 +184,8 @@ def repeated_windows(documents: DataFrame, units: Units, job: str) -> DataFrame:
     ship_package(documents.sparkSession)
     rows = texts(documents)
     source = rows.select("row_id", "text_hash", "data")
-    shared = source.mapInArrow(_segments(units, True), "anchor long").groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
+    # Stored first, so that the join below can split an anchor that very many documents share.
+    shared = stored(source.mapInArrow(_segments(units, True), "anchor long").groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1"), job)
     known = stored(source.mapInArrow(
         _segments(units, False), "row_id long, text_hash long, anchor long, content long, start int, span int"
     ).join(shared.select("anchor"), "anchor"), job)
@@ -179,11 +203,10 @@ def repeated_windows(documents: DataFrame, units: Units, job: str) -> DataFrame:
     found = stored(
         pieces.repartition(partitions(documents), "anchor", "shard").sortWithinPartitions("anchor", "shard").mapInArrow(_search(units), WINDOWS), job
     )
-    merged = found.where("print is not null").repartition(partitions(documents), "anchor", "print").mapInArrow(
-        merge_shards, "row_id long, text_hash long, start int, span int"
-    )
-    runs = whole.unionByName(found.where("print is null").select("row_id", "text_hash", "start", "span")).unionByName(merged)
-    spans = runs.groupBy("row_id", "text_hash").agg(F.collect_set(F.struct("start", "span")).alias("spans"))
+    runs = found.where("run is not null").select("anchor", "slice", "run").repartition(partitions(documents), "anchor", "slice")
+    merged = runs.sortWithinPartitions("anchor", "slice").mapInArrow(merge_shards, "row_id long, text_hash long, start int, span int")
+    every = whole.unionByName(found.where("run is null").select("row_id", "text_hash", "start", "span")).unionByName(merged)
+    spans = every.groupBy("row_id", "text_hash").agg(F.collect_set(F.struct("start", "span")).alias("spans"))
     return rows.join(spans.hint("shuffle_hash"), ["row_id", "text_hash"], "left")
 
 
