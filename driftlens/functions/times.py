@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DEFAULT_ZONE = "Europe/Zurich"
-TS14_PATTERN = r"^[0-9]{14}$"
+TS14_PATTERN = r"^[0-9]{14}\z"
 _TS_FORMAT = "yyyyMMddHHmmss"
 
 
@@ -79,10 +79,13 @@ def epoch_wall_utc(seconds: Column) -> Column:
     """Naive UTC time of epoch seconds, truncated to whole microseconds; null for null or NaN."""
     clean = nan_to_null(seconds.try_cast("double"))
     micros = (clean * 1000000.0).try_cast("long")
-    secs = (micros.cast("decimal(20,0)") / F.lit(1000000)).cast("decimal(18,6)")
+    # Days apart from the rest of the day, so that times far ahead (milliseconds, say) fit the interval.
+    day = F.lit(86_400_000_000).cast("long")
+    days = F.floor(micros / day).cast("int")
+    secs = (F.pmod(micros, day).cast("decimal(20,0)") / F.lit(1000000)).cast("decimal(18,6)")
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     return F.when(
-        clean.isNotNull(), epoch + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), secs)
+        clean.isNotNull(), epoch + F.make_dt_interval(days, F.lit(0), F.lit(0), secs)
     )
 
 

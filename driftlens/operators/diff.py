@@ -22,14 +22,27 @@ SNIPPET_ENTRIES = 300
 SNIPPET_MIN_CHANGE = 5
 
 
+def _range(first: int, last: int) -> str:
+    """Lines ``first`` to ``last`` (from 0, end exclusive) as a unified diff names them."""
+    count = last - first
+    start = first + 1 if count else first
+    return str(start) if count == 1 else f"{start},{count}"
+
+
 def _diff_one(a, b, from_label, to_label) -> list[str]:
+    """Unified diff of two texts, by one method for every length: frequent lines match like others."""
     if a is None or b is None or a == b:
         return []
-    return list(
-        difflib.unified_diff(
-            a.splitlines(), b.splitlines(), fromfile=from_label, tofile=to_label, n=CONTEXT_LINES
-        )
-    )
+    old, new = a.splitlines(), b.splitlines()
+    out = []
+    for hunk in difflib.SequenceMatcher(None, old, new, autojunk=False).get_grouped_opcodes(CONTEXT_LINES):
+        out.append(f"@@ -{_range(hunk[0][1], hunk[-1][2])} +{_range(hunk[0][3], hunk[-1][4])} @@\n")
+        for kind, i1, i2, j1, j2 in hunk:
+            if kind == "equal":
+                out += [" " + line for line in old[i1:i2]]
+            else:
+                out += ["-" + line for line in old[i1:i2]] + ["+" + line for line in new[j1:j2]]
+    return [f"--- {from_label}\n", f"+++ {to_label}\n", *out] if out else []
 
 
 @F.pandas_udf(ArrayType(StringType()))

@@ -12,6 +12,7 @@ Comments are not text, nor is the content of ``script``, ``style`` or ``template
 
 from __future__ import annotations
 
+from collections import Counter
 from html.parser import HTMLParser
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr", "keygen"}
@@ -31,8 +32,11 @@ TEXT_TAGS = {"nav", "header", "h1", "h2", "h3", "h4", "h5", "h6", "main", "p", "
 SELECTED_CLASSES = {"main-content", "content", "tagline", "slogan", "hero", "banner"}
 
 
+UNSET = object()
+
+
 class Node:
-    __slots__ = ("tag", "attrs", "children", "parent", "classes")
+    __slots__ = ("tag", "attrs", "children", "parent", "classes", "sole")
 
     def __init__(self, tag: str, attrs: dict, parent: "Node | None"):
         self.tag = tag
@@ -40,6 +44,7 @@ class Node:
         self.children: list = []
         self.parent = parent
         self.classes = (attrs.get("class") or "").split()
+        self.sole = UNSET
 
 
 class _TreeBuilder(HTMLParser):
@@ -47,11 +52,20 @@ class _TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Node("#root", {}, None)
         self.stack = [self.root]
+        self.open = Counter()
 
     def _close_to(self, i: int) -> None:
+        self.open.subtract(n.tag for n in self.stack[i:])
         del self.stack[i:]
 
+    def parse_marked_section(self, i, report=1):
+        """Skip a ``<![...]>`` declaration whatever it holds; the text after it is kept."""
+        end = self.rawdata.find(">", i)
+        return end + 1 if end >= 0 else len(self.rawdata)
+
     def _open_index(self, tags, stop=()) -> int | None:
+        if not any(self.open[t] for t in tags):
+            return None
         for i in range(len(self.stack) - 1, 0, -1):
             t = self.stack[i].tag
             if t in tags:
@@ -85,11 +99,12 @@ class _TreeBuilder(HTMLParser):
         self.stack[-1].children.append(node)
         if tag not in VOID:
             self.stack.append(node)
+            self.open[tag] += 1
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
         if tag not in VOID and self.stack[-1].tag == tag:
-            self.stack.pop()
+            self._close_to(len(self.stack) - 1)
 
     def handle_endtag(self, tag):
         i = self._open_index({tag})
@@ -103,11 +118,8 @@ class _TreeBuilder(HTMLParser):
 
 def parse(html: str) -> Node:
     b = _TreeBuilder()
-    try:
-        b.feed(html)
-        b.close()
-    except Exception:
-        pass
+    b.feed(html)
+    b.close()
     return b.root
 
 
@@ -116,13 +128,14 @@ def _is_pruned_root(node: Node) -> bool:
 
 
 def _strings(node: Node, pruned_view: bool, out: list) -> None:
-    for ch in node.children:
+    """Append the strings below ``node`` in page order; a stack of its own allows any nesting depth."""
+    todo = list(reversed(node.children))
+    while todo:
+        ch = todo.pop()
         if isinstance(ch, str):
             out.append(ch)
-        elif ch.tag in NO_TEXT or (pruned_view and _is_pruned_root(ch)):
-            continue
-        else:
-            _strings(ch, pruned_view, out)
+        elif not (ch.tag in NO_TEXT or (pruned_view and _is_pruned_root(ch))):
+            todo.extend(reversed(ch.children))
 
 
 def spaced_text(node: Node) -> str:
@@ -141,24 +154,28 @@ def tight_text(node: Node) -> str:
 
 def sole_string(node: Node) -> str | None:
     """The only string of an element reached through only-children, in the pruned page."""
-    kids = [c for c in node.children if isinstance(c, str) or not _is_pruned_root(c)]
-    if len(kids) != 1:
-        return None
-    k = kids[0]
-    if isinstance(k, str):
-        return k
-    return sole_string(k)
+    passed = []
+    while node.sole is UNSET:
+        passed.append(node)
+        kids = [c for c in node.children if isinstance(c, str) or not _is_pruned_root(c)]
+        if len(kids) != 1 or isinstance(kids[0], str):
+            node.sole = kids[0] if len(kids) == 1 else None
+        else:
+            node = kids[0]
+    for n in passed:
+        n.sole = node.sole
+    return node.sole
 
 
 def _descendants(node: Node, tags: set, pruned_view: bool):
-    for ch in node.children:
-        if isinstance(ch, str):
-            continue
-        if pruned_view and _is_pruned_root(ch):
+    todo = list(reversed(node.children))
+    while todo:
+        ch = todo.pop()
+        if isinstance(ch, str) or (pruned_view and _is_pruned_root(ch)):
             continue
         if ch.tag in tags:
             yield ch
-        yield from _descendants(ch, tags, pruned_view)
+        todo.extend(reversed(ch.children))
 
 
 def page_elements(html: str | None) -> dict:
@@ -171,53 +188,53 @@ def page_elements(html: str | None) -> dict:
     metas = []
     elems = []
 
-    def visit(node: Node, pruned: bool, hero: bool, banner: bool) -> None:
-        nonlocal title
-        for ch in node.children:
-            if isinstance(ch, str):
-                continue
-            p = pruned or _is_pruned_root(ch)
-            tag = ch.tag
-            if tag == "title" and title is None and not p:
-                title = sole_string(ch) or ""
-            if tag == "meta":
-                a = ch.attrs
-                metas.append({
-                    "name": a.get("name"), "property": a.get("property"), "content": a.get("content"), "pruned": p,
-                })
-            cls = set(ch.classes)
-            role = ch.attrs.get("role")
-            wanted = tag in TEXT_TAGS or tag in ("ul", "ol", "table", "img", "div") or role == "main" or (cls & SELECTED_CLASSES)
-            if wanted:
-                rec = {
-                    "tag": tag, "pruned": p, "classes": sorted(cls), "hero": hero, "banner": banner,
-                    "role": role, "href": None, "alt": None, "text": None, "tight": None, "sole": None,
-                    "items": None, "rows": None,
-                }
-                if not p:
-                    if tag in TEXT_TAGS or role == "main" or (cls & {"main-content", "content"}):
-                        rec["text"] = spaced_text(ch)
-                    if tag == "a":
-                        rec["href"] = ch.attrs.get("href", "")
-                    if tag == "img":
-                        rec["alt"] = ch.attrs.get("alt", "")
-                    if tag == "div":
-                        rec["sole"] = sole_string(ch)
-                    if tag in ("ul", "ol"):
-                        rec["items"] = [spaced_text(li) for li in _descendants(ch, {"li"}, True)]
-                    if tag == "table":
-                        rows = []
-                        for tr in _descendants(ch, {"tr"}, True):
-                            cells = list(_descendants(tr, {"td", "th"}, True))
-                            rows.append({
-                                "has_th": any(c.tag == "th" for c in cells),
-                                "cells": [spaced_text(c) for c in cells],
-                            })
-                        rec["rows"] = rows
-                if tag in ("h1", "h2") or (cls & {"tagline", "slogan"}):
-                    rec["tight"] = tight_text(ch)
-                elems.append(rec)
-            visit(ch, p, hero or "hero" in cls, banner or "banner" in cls)
-
-    visit(root, False, False, False)
+    todo = [(ch, False, False, False) for ch in reversed(root.children)]
+    while todo:
+        ch, pruned, hero, banner = todo.pop()
+        if isinstance(ch, str):
+            continue
+        p = pruned or _is_pruned_root(ch)
+        tag = ch.tag
+        if tag == "title" and title is None and not p:
+            title = sole_string(ch) or ""
+        if tag == "meta":
+            a = ch.attrs
+            metas.append({
+                "name": a.get("name"), "property": a.get("property"), "content": a.get("content"), "pruned": p,
+            })
+        cls = set(ch.classes)
+        role = ch.attrs.get("role")
+        wanted = tag in TEXT_TAGS or tag in ("ul", "ol", "table", "img", "div") or role == "main" or (cls & SELECTED_CLASSES)
+        if wanted:
+            rec = {
+                "tag": tag, "pruned": p, "classes": sorted(cls), "hero": hero, "banner": banner,
+                "role": role, "href": None, "alt": None, "text": None, "tight": None, "sole": None,
+                "items": None, "rows": None,
+            }
+            if not p:
+                if tag in TEXT_TAGS or role == "main" or (cls & {"main-content", "content"}):
+                    rec["text"] = spaced_text(ch)
+                if tag == "a":
+                    rec["href"] = ch.attrs.get("href", "")
+                if tag == "img":
+                    rec["alt"] = ch.attrs.get("alt", "")
+                if tag == "div":
+                    rec["sole"] = sole_string(ch)
+                if tag in ("ul", "ol"):
+                    rec["items"] = [spaced_text(li) for li in _descendants(ch, {"li"}, True)]
+                if tag == "table":
+                    rows = []
+                    for tr in _descendants(ch, {"tr"}, True):
+                        cells = list(_descendants(tr, {"td", "th"}, True))
+                        rows.append({
+                            "has_th": any(c.tag == "th" for c in cells),
+                            "cells": [spaced_text(c) for c in cells],
+                        })
+                    rec["rows"] = rows
+            if tag in ("h1", "h2") or (cls & {"tagline", "slogan"}):
+                rec["tight"] = tight_text(ch)
+            elems.append(rec)
+        below = p, hero or "hero" in cls, banner or "banner" in cls
+        todo.extend((c, *below) for c in reversed(ch.children))
+
     return {"title": title, "metas": metas, "elements": elems}

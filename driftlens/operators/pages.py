@@ -285,8 +285,8 @@ def taglines() -> Column:
 
 
 def element_rows(parsed: DataFrame, key: str = "archive_url") -> DataFrame:
-    """One row per parsed element, with its position on the page and whether it was pruned."""
-    return parsed.select(key, F.posexplode("page.elements").alias("pos", "e")).select(
+    """One row per element that is left after pruning, with its position on the page."""
+    return parsed.select(key, F.posexplode("page.elements").alias("pos", "e")).where(~F.col("e.pruned")).select(
         key,
         F.col("pos").cast("int"),
         F.col("e.tag").alias("tag"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from driftlens.functions.times import capture_wall_utc
 from driftlens.functions.text import round4
 from driftlens.operators.sequence import with_preceding
 
@@ -25,7 +26,7 @@ def magnitude_timeseries(changes: DataFrame) -> DataFrame:
     task sees the whole series.
     """
     base = changes.select(
-        F.to_timestamp_ntz(F.col("from_ts"), F.lit("yyyyMMddHHmmss")).alias("date"),
+        capture_wall_utc(F.col("from_ts")).alias("date"),
         "slug",
         "path",
         "magnitude_score",

@@ -40,7 +40,7 @@ def _blocks(spark: SparkSession, folder: str, blocks: Column) -> DataFrame:
 
 
 def page_elements(spark: SparkSession, folder: str) -> DataFrame:
-    """Every selectable element of every page, with its tag, classes, pruned flag and text."""
+    """Every selectable element of every page outside pruned boilerplate, with its tag, classes and text."""
     return P.element_rows(_parsed(spark, folder))
 
 

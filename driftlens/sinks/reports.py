@@ -49,29 +49,28 @@ def change_log_lines(changes: DataFrame, top_deltas: Column, generated: datetime
     spark = changes.sparkSession
     stamp = (generated or datetime.now()).isoformat(timespec="seconds")
     head = spark.createDataFrame(
-        [(0, "", "", f"# Web History — Change Log\n\n_Generated: {stamp}_\n\n\n**Threshold for significant change:** cosine distance ≥ {threshold}\n")],
+        [(0, "", "", f"# What changed on the tracked pages\n\nBuilt {stamp}. Lists versions whose text differs from the one before by a distance of {threshold} or more.\n")],
         "section int, slug string, from_ts string, text string",
     )
     overall = magnitude_overall(changes).where(F.col("changes") > 0).select(
         F.lit(0).alias("section"), F.lit("").alias("slug"), F.lit("1").alias("from_ts"),
         F.concat(
-            F.lit("\n## Change Magnitude Analysis\n\n- **Average magnitude score:** "), _f3(F.col("magnitude_mean")),
-            F.lit("\n- **Maximum magnitude score:** "), _f3(F.col("magnitude_max")),
-            F.lit("\n- **Change categories:**"),
+            F.lit("\nMagnitude over all listed changes: mean "), _f3(F.col("magnitude_mean")), F.lit(", highest "), _f3(F.col("magnitude_max")),
+            F.lit(".\n\n| Category | Changes | Share |\n| --- | ---: | ---: |"),
         ).alias("text"),
     )
     cats = category_share(changes).select(
         F.lit(0).alias("section"), F.lit("").alias("slug"),
         F.concat(F.format_string("2%012d", F.lit(10**11) - F.col("count")), F.col("change_category")).alias("from_ts"),
         F.concat(
-            F.lit("  - "), F.col("change_category"), F.lit(": "), F.col("count").cast("string"),
-            F.lit(" changes ("), F.format_string("%.1f", F.col("percentage")), F.lit("%)"),
+            F.lit("| "), F.col("change_category"), F.lit(" | "), F.col("count").cast("string"),
+            F.lit(" | "), F.format_string("%.1f", F.col("percentage")), F.lit(" % |"),
         ).alias("text"),
     )
     top = changes.orderBy(F.desc("magnitude_score"), "slug", "from_ts").limit(5)
     top_head = changes.limit(1).select(
         F.lit(0).alias("section"), F.lit("").alias("slug"), F.lit("3").alias("from_ts"),
-        F.lit("\n### Top 5 Highest Magnitude Changes").alias("text"),
+        F.lit("\nLargest changes:\n\n| Magnitude | Page | From | To |\n| ---: | --- | --- | --- |").alias("text"),
     )
     top_rows = top.select(
         F.lit(0).alias("section"), F.lit("").alias("slug"),
@@ -80,31 +79,25 @@ def change_log_lines(changes: DataFrame, top_deltas: Column, generated: datetime
             F.col("slug"), F.col("from_ts"),
         ).alias("from_ts"),
         F.concat(
-            F.lit("- **"), F.col("slug"), F.lit("** ("), F.col("from_ts"), F.lit(" → "), F.col("to_ts"),
-            F.lit("): Magnitude "), _f3(F.col("magnitude_score")), F.lit(" ("), F.col("change_category"), F.lit(")"),
+            F.lit("| "), _f3(F.col("magnitude_score")), F.lit(" | "), F.col("slug"), F.lit(" | "), F.col("from_ts"),
+            F.lit(" | "), F.col("to_ts"), F.lit(" |"),
         ).alias("text"),
     )
-    detail_head = spark.createDataFrame([(0, "", "5", "\n## Detailed Change Log\n")], head.schema)
+    detail_head = spark.createDataFrame([(0, "", "5", "\n## All changes by page\n")], head.schema)
     entries = changes.select(
         F.lit(1).alias("section"),
         "slug",
         "from_ts",
         F.concat(
-            F.lit("\n## "), F.col("slug"), F.lit(" — "), F.col("from_ts"), F.lit(" → "), F.col("to_ts"),
-            F.lit(" (distance "), F.col("cosine_distance").cast("string"), F.lit(") — **"), F.col("change_category"),
-            F.lit("** (magnitude: "), _f3(F.col("magnitude_score")), F.lit(")"),
-            F.lit("\n- From: "), F.col("from_url"),
-            F.lit("\n- To:   "), F.col("to_url"),
-            F.lit("\n- **Change Metrics:**"),
-            F.lit("\n  - Similarity: "), _f3(F.col("similarity_score")),
-            F.lit("\n  - Character change ratio: "), _f3(F.col("char_change_ratio")),
-            F.lit("\n  - Diff density: "), _f3(F.col("diff_density")),
-            F.lit("\n  - Keyword intensity: "), _f3(F.col("keyword_intensity")),
-            F.lit("\n  - Structural changes: "), _f3(F.col("structural_score")),
-            F.when(F.length(top_deltas) > 0, F.concat(F.lit("\n- **Top keyword deltas:** "), top_deltas)).otherwise(F.lit("")),
-            F.lit("\n\n<details><summary>Diff snippet</summary>\n\n```\n"),
-            F.coalesce(F.col("diff_snippet"), F.lit("")),
-            F.lit("\n```\n</details>\n"),
+            F.lit("\n### "), F.col("slug"), F.lit(", version of "), F.col("to_ts"),
+            F.lit("\n\n"), F.col("change_category"), F.lit(" change since "), F.col("from_ts"), F.lit(": magnitude "), _f3(F.col("magnitude_score")),
+            F.lit(", distance "), F.col("cosine_distance").cast("string"),
+            F.lit(" (similarity "), _f3(F.col("similarity_score")), F.lit(", length "), _f3(F.col("char_change_ratio")),
+            F.lit(", lines "), _f3(F.col("diff_density")), F.lit(", keywords "), _f3(F.col("keyword_intensity")),
+            F.lit(", structure "), _f3(F.col("structural_score")), F.lit(")."),
+            F.when(F.length(top_deltas) > 0, F.concat(F.lit(" Keywords: "), top_deltas, F.lit("."))).otherwise(F.lit("")),
+            F.lit("\n\nBefore: <"), F.col("from_url"), F.lit(">  \nAfter: <"), F.col("to_url"), F.lit(">\n\n```diff\n"),
+            F.coalesce(F.col("diff_snippet"), F.lit("")), F.lit("\n```\n"),
         ).alias("text"),
     )
     head = head.withColumn("from_ts", F.lit("0"))

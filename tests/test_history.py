@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import os
+import re
 from collections import Counter
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from driftlens.functions.taglines import tagline_changes
 from driftlens.plans import changes as C
 from driftlens.plans import texts as X
 from tests import bruteforce as B
@@ -26,6 +29,12 @@ def _lex(folder):
     return pd.read_parquet(os.path.join(folder, "lexicon.parquet"))
 
 
+def _distance(a, b):
+    """Share of the three-character runs of either text that the texts do not have in common."""
+    x, y = (set(zip(t, t[1:], t[2:])) for t in (re.sub(r"\s+", " ", t.lower()) for t in (a, b)))
+    return len(x ^ y) / max(1, len(x | y))
+
+
 def test_consecutive_pairs(spark, folder):
     got = C.consecutive_pairs(spark, folder).toPandas()
     exp = {(b.slug, b.timestamp): (a.path, a.timestamp, a.archive_url, b.archive_url) for a, b in B.pairs(_snap(folder))}
@@ -36,18 +45,34 @@ def test_consecutive_pairs(spark, folder):
 
 def test_shingle_distance(spark, folder):
     got = C.shingle_distance(spark, folder).toPandas()
-    exp = {(b.slug, b.timestamp): B.distance(B.clean(a.text), B.clean(b.text)) for a, b in B.pairs(_snap(folder))}
+    exp = {(b.slug, b.timestamp): _distance(B.clean(a.text), B.clean(b.text)) for a, b in B.pairs(_snap(folder))}
     assert len(got) == len(exp)
     for r in got.itertuples(index=False):
         assert abs(exp[(r.slug, r.to_ts)] - r.cosine_distance) < 1e-12
 
 
 def test_tagline_changes(spark, folder):
-    got = C.tagline_changes(spark, folder).toPandas()
-    exp = {(b.slug, b.timestamp): B.tagline_changes(a.taglines, b.taglines) for a, b in B.pairs(_snap(folder))}
-    assert len(got) == len(exp)
-    for r in got.itertuples(index=False):
-        assert exp[(r.slug, r.to_ts)] == (r.tagline_changes, r.tagline_details)
+    got = {(r.slug, r.to_ts): r for r in C.tagline_changes(spark, folder).collect()}
+    pairs = B.pairs(_snap(folder))
+    assert len(got) == len(pairs)
+    for a, b in pairs:
+        before, after = ({k: v for k, v in (x.taglines or ()) if v} for x in (a, b))
+        changed = {k for k, _ in before.items() ^ after.items()}
+        row = got[(b.slug, b.timestamp)]
+        assert row.tagline_changes == len(changed)
+        assert all(f"ed {k}: '" in row.tagline_details for k in changed)
+
+
+def test_tagline_details(spark):
+    # Made-up taglines.
+    rows = [({"h1": "Old", "hero": "Gone"}, {"h1": "New", "slogan": "Fresh"}), (None, {}), ({"h1": "A"}, {"h1": "A"})]
+    df = spark.createDataFrame(rows, "a map<string,string>, b map<string,string>")
+    got = [tuple(r.x) for r in df.select(tagline_changes(F.col("a"), F.col("b")).alias("x")).collect()]
+    assert got == [
+        (3, "Changed h1: 'Old...' -> 'New...'; Removed hero: 'Gone...'; Added slogan: 'Fresh...'"),
+        (0, "No taglines found"),
+        (0, "No changes"),
+    ]
 
 
 def test_keyword_deltas_and_top(spark, folder):
@@ -84,7 +109,7 @@ def test_keyword_counts(spark, folder):
 
 
 def test_comparison_totals_and_top(spark, folder):
-    d = [(b.slug, a.timestamp, b.timestamp, B.distance(B.clean(a.text), B.clean(b.text))) for a, b in B.pairs(_snap(folder))]
+    d = [(b.slug, a.timestamp, b.timestamp, _distance(B.clean(a.text), B.clean(b.text))) for a, b in B.pairs(_snap(folder))]
     sig = [x for x in d if round(x[3] * 1e4) / 1e4 >= 0.05]
     tot = C.comparison_totals(spark, folder).collect()[0]
     assert (tot["pairs"], tot["significant"]) == (len(d), len(sig))
