@@ -10,6 +10,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from driftlens.llm.hashing import as_bytes, ascii_lower, grams, word_hashes
 from driftlens.llm.training import fit, sample
@@ -88,11 +89,11 @@ def grade(documents: DataFrame, ratings: DataFrame, select: int, per_grade: int
 
     The model learns from about ``per_grade`` texts of each grade of ``ratings`` (text, grade int).
     Every text counts whole; a null one is empty.  Repeated rows each get their row; other columns
-    are ignored.  Without at least two grades to learn from there is no model, which is an error.
+    are ignored.  Without at least two grades to learn from, both results are null.
     """
     ship_package(documents.sparkSession)
     model = fit(sample(ratings.select("text", "grade"), "grade", per_grade, "text"), _train)
     if not model or len(model["levels"]) < 2:
-        raise ValueError("ratings must hold texts of two grades or more")
+        return documents.select("doc_id", F.lit(None).cast("double").alias("expected_grade"), F.lit(None).cast("double").alias("tail_probability"))
     id_type = documents.schema["doc_id"].dataType.simpleString()
     return documents.select("doc_id", "text").mapInArrow(_predict(model, select), f"doc_id {id_type}, expected_grade double, tail_probability double")
