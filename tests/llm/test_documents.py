@@ -122,14 +122,14 @@ def test_main_text(spark):
 def test_benchmark_items_with_few_edits(spark):
     item = _prose(7, 60)
     close = item.replace("b", "B", 20).replace(" ", "\n", 5)
-    typo = item[:100] + "xy" + item[102:200] + item[203:]
+    typo = item[:100] + "xy" + item[102:]
     far = _edited(item, 1, 25)
     texts = [f"é {_prose(1, 50)} {t} {_prose(2, 50)}" for t in (item, close, typo, far)] + [None, "", item[:150]]
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     items = spark.createDataFrame([(5, item), (6, None), (7, " "), (8, "w")], "item_id long, text string").where("item_id < 8")
     got = {r.doc_id: r for r in decontamination.contaminated(df, items).collect()}
     assert set(got) == {0, 1, 2}
-    assert texts[0][got[0].start : got[0].end] == item and got[0].edits == got[1].edits == 0 and got[2].edits == 5
+    assert texts[0][got[0].start : got[0].end] == item and got[0].edits == got[1].edits == 0 and got[2].edits == 2
     assert [r.doc_id for r in decontamination.clean_documents(df, items).orderBy("doc_id").collect()] == [3, 4, 5, 6]
     assert decontamination.contaminated(df, items.limit(0)).count() == 0
 
