@@ -22,14 +22,20 @@ def outcome_of(status: Column, html: Column) -> Column:
 
 
 def fetch_summary(fetches: DataFrame) -> DataFrame:
-    """Per archive URL: attempts, the latest attempt, the latest good body and first/last fetch times.
+    """Per archive URL: attempts, status and outcome of the latest attempt, the latest good body and
+    first/last fetch times.
 
     A grouped aggregation with map-side combining; a URL tried many times costs no single task.
     """
-    ok = good_body(F.col("status"), F.col("html"))
-    return fetches.groupBy("archive_url").agg(
+    # Told per attempt, so that bodies are only moved for those who read ``ok_html``.
+    told = fetches.select(
+        "archive_url", "status", "fetched_at", outcome_of(F.col("status"), F.col("html")).alias("outcome"),
+        F.when(good_body(F.col("status"), F.col("html")), F.col("html")).alias("html"),
+    )
+    ok = F.col("outcome") == "ok"
+    return told.groupBy("archive_url").agg(
         F.count(F.lit(1)).alias("attempts"),
-        F.max_by(F.struct("status", "html"), F.col("fetched_at")).alias("last"),
+        F.max_by(F.struct("status", "outcome"), F.col("fetched_at")).alias("last"),
         F.count_if(ok).alias("ok_attempts"),
         F.max_by(F.col("html"), F.when(ok, F.col("fetched_at"))).alias("ok_html"),
         F.min("fetched_at").alias("first_fetched"),
@@ -44,7 +50,7 @@ def fetch_outcomes(fetches: DataFrame) -> DataFrame:
         "archive_url",
         "attempts",
         F.col("last.status").alias("last_status"),
-        outcome_of(F.col("last.status"), F.col("last.html")).alias("outcome"),
+        F.col("last.outcome").alias("outcome"),
         "ok_attempts",
         "first_fetched",
         "last_fetched",
@@ -64,7 +70,7 @@ def capture_bodies(captures: DataFrame, fetches: DataFrame) -> DataFrame:
     reason = (
         F.when(ok, F.lit(None).cast("string"))
         .when(F.col("attempts").isNull(), F.lit("not fetched"))
-        .otherwise(outcome_of(F.col("last.status"), F.col("last.html")))
+        .otherwise(F.col("last.outcome"))
     )
     return joined.select(
         "archive_url",

@@ -89,18 +89,26 @@ def community_posts(posts: DataFrame, community: str, n: int = DEFAULT_POST_LIMI
     return post_records(newest(posts.where(F.col("subreddit") == community), n), site)
 
 
+def _newest_comment_records(comments: DataFrame, posts: DataFrame, n: int, site: str) -> DataFrame:
+    """The n newest of ``comments`` as records; titles are sought only among their submissions.
+
+    The choice is stored, as comments of one second could change places if it ran twice.
+    """
+    chosen = newest(comments, n).checkpoint()
+    wanted = chosen.select(after_prefix(F.col("link_id"), POST_PREFIX).alias("id")).distinct()
+    return comment_records(chosen, posts.join(wanted, "id", "left_semi"), site).select(*COMMENT_RECORD)
+
+
 def user_comments(
     comments: DataFrame, posts: DataFrame, author: str, n: int = DEFAULT_COMMENT_LIMIT, site: str = DEFAULT_SITE
 ) -> DataFrame:
-    chosen = newest(comments.where(F.col("author") == author), n)
-    return comment_records(chosen, posts, site).select(*COMMENT_RECORD)
+    return _newest_comment_records(comments.where(F.col("author") == author), posts, n, site)
 
 
 def community_comments(
     comments: DataFrame, posts: DataFrame, community: str, n: int = DEFAULT_COMMENT_LIMIT, site: str = DEFAULT_SITE
 ) -> DataFrame:
-    chosen = newest(comments.where(F.col("subreddit") == community), n)
-    return comment_records(chosen, posts, site).select(*COMMENT_RECORD)
+    return _newest_comment_records(comments.where(F.col("subreddit") == community), posts, n, site)
 
 
 COMMENT_RECORD = ["type", "id", "created_utc", "subreddit", "link_id", "body", "score", "parent_id", "permalink", "link_title"]

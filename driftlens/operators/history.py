@@ -108,22 +108,29 @@ def version_features(versions: DataFrame, lexicon: Lexicon | None, zone: str = D
 def consecutive_pairs(versions: DataFrame, carry: list[str]) -> DataFrame:
     """Each version with its predecessor in the same slug (ordered by timestamp) as struct ``a``.
 
-    The first version of a slug has no pair, so n versions give n - 1 rows.  Only the slug, the
-    timestamp and ``carry`` are kept: the look-back stores its input once, and a stored copy cannot
-    be pruned later.
+    The first version of a slug has no pair, so n versions give n - 1 rows.  The look-back runs over
+    slugs and timestamps alone.  Each version then learns which pairs it belongs to (one as the
+    later side, one as the earlier) and meets its partner there, so texts move once per side and
+    their features are computed once.  ``versions`` comes from ``versions_for_pairs``.
     """
     values = ["timestamp"] + [c for c in carry if c not in ("timestamp", "slug")]
-    keep = ["slug"] + values + (["_bkt"] if "_bkt" in versions.columns else [])
-    paired = with_preceding(
-        versions.select(*keep),
-        keys=["slug"],
-        order=["timestamp"],
-        bucket=None if "_bkt" in versions.columns else F.substring(F.col("timestamp"), 1, DAY_BUCKET),
-        values=values,
-        k=1,
-        prefix="_a",
+    keys = versions.select("slug", "timestamp", "_bkt")
+    links = with_preceding(keys, ["slug"], ["timestamp"], None, ["timestamp"], 1, "_a").where("_a1 is not null").select(
+        "slug", F.col("timestamp").alias("to"), F.explode(F.array("timestamp", "_a1.timestamp")).alias("member")
     )
-    return paired.where(F.col("_a1").isNotNull()).withColumnRenamed("_a1", "a")
+    # One row per slug and day, the partitioning that the versions have already.
+    days = links.groupBy("slug", F.substring("member", 1, DAY_BUCKET).alias("_bkt")).agg(
+        F.collect_list(F.struct("member", "to")).alias("_links")
+    )
+    own = F.filter("_links", lambda x: x["member"] == F.col("timestamp"))
+    sides = versions.select("slug", "_bkt", "timestamp", F.struct(*values).alias("_side")).join(days, ["slug", "_bkt"]).select(
+        "slug", "timestamp", "_side", F.explode(F.transform(own, lambda x: x["to"])).alias("_to")
+    )
+    later = F.col("timestamp") == F.col("_to")
+    return clustered(sides, "slug", "_to").groupBy("slug", "_to").agg(
+        F.first(F.when(later, F.col("_side")), ignorenulls=True).alias("_later"),
+        F.first(F.when(~later, F.col("_side")), ignorenulls=True).alias("a"),
+    ).select("slug", "_later.*", "a")
 
 
 def pair_keys(pairs: DataFrame) -> DataFrame:
