@@ -1,136 +1,91 @@
-"""Keyword bucket counts as column expressions.
+"""Keyword bucket counts of texts.
 
-A lexicon is a small configuration table ``(bucket_pos, bucket, term)``: keyword buckets of one
-study.  It is compiled once into literal arrays and a first-word map, so counting needs no join and
-no shuffle; each text is scanned only for the terms whose first word occurs in it.
+A lexicon is a table ``(bucket_pos, bucket, term)``: keyword buckets of one study.  Each text's
+distinct words are joined to the first words of the terms, so a text is scanned only for terms that
+it may hold, however long the lexicon is.  Only the bucket names, which become columns, are read
+into the program.
 
 Counting rule: the lower-cased term is matched literally in the lower-cased text, left to right
 without overlaps.  On a side where the term starts or ends with a word character (Unicode letter,
 number or underscore), the neighbouring text character may not be a word character.  Terms count
 independently: a phrase and its words each count, a term listed twice counts twice, a term in two
-buckets counts in both.
+buckets counts in both.  Null and empty terms count nothing.
 """
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftlens.functions.text import WORD_CHAR
-
-# A lexicon is configuration, compiled into the query plan; beyond this many terms it is not one.
-MAX_LEXICON_TERMS = 20000
-
-_WORD_RUN = re.compile(r"[^\W]+", re.UNICODE)
-
-
-def _is_word_char(ch: str) -> bool:
-    return ch == "_" or ch.isalnum()
-
-
-def term_pattern(term: str) -> str:
-    """Java regular expression matching ``term`` (already lower-cased) as a bounded literal."""
-    body = "".join(c if c.isalnum() or c == " " else "\\" + c for c in term)
-    if term and _is_word_char(term[0]):
-        body = f"(?<!{WORD_CHAR})" + body
-    if term and _is_word_char(term[-1]):
-        body = body + f"(?!{WORD_CHAR})"
-    return body
-
-
-def first_word(term: str) -> str | None:
-    """First run of word characters of a lower-cased term; a match always contains it as a whole word."""
-    m = _WORD_RUN.search(term)
-    return m.group(0) if m else None
+from driftlens.session import run_dir
+from driftlens.sinks.tables import materialize
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Buckets in ``bucket_pos`` order and their terms, duplicates kept."""
+    """Buckets in ``bucket_pos`` order, and the terms as a table.
 
-    buckets: tuple[tuple[int, str], ...]
-    terms: tuple[tuple[int, str], ...]  # (bucket index, lower-cased term)
+    ``terms`` has word (the term's first word, which every match contains whole; empty if it has
+    none), idx (place of the bucket), pattern and times (how often the bucket lists the term).
+    """
 
-    @staticmethod
-    def from_rows(rows) -> "Lexicon":
-        names: dict[int, str] = {}
-        for pos, bucket, _ in rows:
-            names.setdefault(int(pos), bucket)
-        order = sorted(names)
-        index = {pos: i for i, pos in enumerate(order)}
-        terms = tuple(
-            (index[int(pos)], term.lower())
-            for pos, _, term in sorted(rows, key=lambda r: (int(r[0]), r[2]))
-            if term is not None
-        )
-        return Lexicon(tuple((p, names[p]) for p in order), terms)
+    buckets: tuple[tuple[int, str], ...]
+    terms: DataFrame
 
     @staticmethod
     def from_dataframe(df: DataFrame) -> "Lexicon":
-        """Read a lexicon table; it must be configuration-sized (checked before collecting)."""
-        small = df.select("bucket_pos", "bucket", "term").limit(MAX_LEXICON_TERMS + 1).collect()
-        if len(small) > MAX_LEXICON_TERMS:
-            raise ValueError(f"lexicon has more than {MAX_LEXICON_TERMS} terms")
-        return Lexicon.from_rows([(r[0], r[1], r[2]) for r in small])
+        named = df.where("bucket_pos is not null").groupBy("bucket_pos").agg(F.min("bucket").alias("bucket"))
+        buckets = tuple((int(r["bucket_pos"]), r["bucket"]) for r in named.orderBy("bucket_pos").collect())
+        places = F.array(*[F.lit(p) for p, _ in buckets]).cast("array<long>")
+        term = F.lower("term")
+        before = F.when(term.rlike(f"^{WORD_CHAR}"), F.lit(f"(?<!{WORD_CHAR})")).otherwise(F.lit(""))
+        after = F.when(term.rlike(WORD_CHAR + r"\z"), F.lit(f"(?!{WORD_CHAR})")).otherwise(F.lit(""))
+        terms = df.where("bucket_pos is not null and term <> ''").select(
+            F.regexp_extract(term, WORD_CHAR + "+", 0).alias("word"),
+            (F.array_position(places, F.col("bucket_pos").cast("long")) - 1).cast("int").alias("idx"),
+            # A lower-cased term cannot hold the \E that would end the quotation.
+            F.concat(before, F.lit(r"\Q"), term, F.lit(r"\E"), after).alias("pattern"),
+        )
+        return Lexicon(buckets, terms.groupBy("word", "idx", "pattern").agg(F.count("*").alias("times")))
 
     @property
     def size(self) -> int:
         return len(self.buckets)
 
-    def bucket_table(self, spark) -> DataFrame:
-        return spark.createDataFrame(
-            [(i, p, n) for i, (p, n) in enumerate(self.buckets)],
-            "bucket_idx int, bucket_pos int, bucket string",
-        )
 
+def with_terms(rows: DataFrame, text: str, lexicon: Lexicon, keys: list[str] | None = None) -> DataFrame:
+    """``rows`` with ``_terms``: the lexicon terms whose first word occurs in column ``text``.
 
-def bucket_counts(text: Column, lexicon: Lexicon) -> Column:
-    """Array of per-bucket counts (``bigint``), in bucket order, for one text column."""
-    nb = lexicon.size
-    if nb == 0:
-        return F.array().cast("array<bigint>")
-    lowered = F.lower(text)
-    patterns = F.array(*[F.lit(term_pattern(t)) for _, t in lexicon.terms]) if lexicon.terms else F.array().cast("array<string>")
-    term_bucket = F.array(*[F.lit(b) for b, _ in lexicon.terms]) if lexicon.terms else F.array().cast("array<int>")
-
-    by_word: dict[str, list[int]] = {}
-    always: list[int] = []
-    for i, (_, t) in enumerate(lexicon.terms):
-        w = first_word(t)
-        if w is None:
-            always.append(i)
-        else:
-            by_word.setdefault(w, []).append(i)
-
-    words = F.array_distinct(F.regexp_extract_all(lowered, F.lit(WORD_CHAR + "+"), F.lit(0)))
-    if by_word:
-        word_map = F.create_map(
-            *[x for w, ids in by_word.items() for x in (F.lit(w), F.array(*[F.lit(i) for i in ids]))]
-        )
-        found = F.flatten(
-            F.transform(words, lambda w: F.coalesce(F.try_element_at(word_map, w), F.array().cast("array<int>")))
-        )
-    else:
-        found = F.array().cast("array<int>")
-    if always:
-        found = F.concat(found, F.array(*[F.lit(i) for i in always]))
-
-    # Each candidate term is scanned once; the per-bucket sums then fold over the small hit list,
-    # so no regular expression runs more than once per text.
-    hits = F.transform(
-        found,
-        lambda i: F.struct(
-            F.element_at(term_bucket, i + 1).alias("b"),
-            F.regexp_count(lowered, F.element_at(patterns, i + 1)).cast("long").alias("n"),
-        ),
+    ``keys`` name non-null columns that tell the rows apart; without them, rows with equal texts
+    share their terms.  The terms found are stored, so that Spark plans the join back by their true
+    size: while they are few, no text moves.
+    """
+    own = keys or ["_text_key"]
+    keyed = rows if keys else rows.withColumn("_text_key", F.xxhash64(text))
+    words = F.array_distinct(F.array_append(F.regexp_extract_all(F.lower(text), F.lit(WORD_CHAR + "+"), F.lit(0)), F.lit("")))
+    found = keyed.select(*own, F.explode(words).alias("word")).join(lexicon.terms, "word").groupBy(*own).agg(
+        F.collect_set(F.struct("idx", "pattern", "times")).alias("_terms")
     )
-    zeros = F.array_repeat(F.lit(0).cast("long"), nb)
+    out = keyed.join(materialize(found, run_dir(rows.sparkSession, "keyword_terms") + "/terms"), own, "left")
+    return out if keys else out.drop("_text_key")
+
+
+def bucket_counts(text: Column, lexicon: Lexicon, terms: Column | None = None) -> Column:
+    """Array of per-bucket counts (``bigint``), in bucket order; null for a null text.
+
+    ``terms`` are those that ``with_terms`` found for the row.
+    """
+    terms = F.col("_terms") if terms is None else terms
+    lowered = F.lower(text)
+    # Each term is scanned once; the sums then fold over the short list of hits.
+    hits = F.transform(terms, lambda t: F.struct(
+        t["idx"].alias("idx"), (F.regexp_count(lowered, t["pattern"]) * t["times"]).cast("long").alias("n")
+    ))
+    zeros = F.array_repeat(F.lit(0).cast("long"), lexicon.size)
     sums = F.aggregate(
-        hits,
-        zeros,
-        lambda acc, h: F.transform(acc, lambda x, j: x + F.when(j == h["b"], h["n"]).otherwise(F.lit(0).cast("long"))),
+        hits, zeros, lambda acc, h: F.transform(acc, lambda x, j: x + F.when(j == h["idx"], h["n"]).otherwise(F.lit(0).cast("long")))
     )
-    return F.when(text.isNotNull(), sums)
+    return F.when(text.isNotNull(), F.coalesce(sums, zeros))

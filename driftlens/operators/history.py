@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftlens.functions.keywords import Lexicon, bucket_counts
+from driftlens.functions.keywords import Lexicon, bucket_counts, with_terms
 from driftlens.functions.scoring import MagnitudeWeights, score_columns
 from driftlens.functions.taglines import tagline_changes
 from driftlens.functions.text import (
@@ -87,8 +87,10 @@ def versions_for_pairs(snapshots: DataFrame, lexicon: Lexicon | None = None, zon
     as the session has shuffle partitions.  One (slug, day) holds at most one version per second,
     so no window task grows with the data.
     """
-    v = snapshot_versions(snapshots).withColumn("_bkt", F.substring("timestamp", 1, DAY_BUCKET))
-    return version_features(clustered(v, "slug", "_bkt"), lexicon, zone)
+    v = snapshot_versions(snapshots)
+    if lexicon is not None:
+        v = with_terms(v, "text", lexicon, ["slug", "timestamp"])
+    return version_features(clustered(v.withColumn("_bkt", F.substring("timestamp", 1, DAY_BUCKET)), "slug", "_bkt"), lexicon, zone)
 
 
 def version_features(versions: DataFrame, lexicon: Lexicon | None, zone: str = DEFAULT_ZONE) -> DataFrame:

@@ -331,7 +331,7 @@ def topic_first_mentions(spark: SparkSession, folder: str) -> DataFrame:
     # Only the columns the dedupe and the counting need reach the scan.  The versions come
     # partitioned by slug and capture day into the session's shuffle-partition count, so the
     # counting is spread over that many tasks (adaptive coalescing cannot squeeze it into few).
-    v = H.versions_for_pairs(_snapshots(spark, folder).select("path", "timestamp", "text", "collected_at"))
+    v = H.versions_for_pairs(_snapshots(spark, folder).select("path", "timestamp", "text", "collected_at"), lex)
     counts = bucket_counts(F.col("clean"), lex)
     per = v.select("slug", F.col("timestamp").cast("long").alias("ts"), F.posexplode(counts).alias("idx", "n"))
     agg = per.where(F.col("n") > 0).groupBy("slug", "idx").agg(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftlens.functions.forum import as_number, engagement, is_self_post, link_host, post_id_of_comment
-from driftlens.functions.keywords import Lexicon, bucket_counts
+from driftlens.functions.keywords import Lexicon, bucket_counts, with_terms
 from driftlens.functions.times import epoch_month, nan_to_null
 from driftlens.operators import forum as FO
 from driftlens.operators.partitioning import spread
@@ -261,9 +261,8 @@ def community_topic_share(spark: SparkSession, folder: str) -> DataFrame:
     summed and the share of comments mentioning it.  A comment without a body mentions nothing
     but still counts; comments without a community or a time are skipped.
 
-    Terms are counted per comment inside the scan tasks (the lexicon, checked to be small, is
-    compiled into the plan); one grouped aggregation then combines map-side, so a busy community
-    costs no single large task.  Bucket names come from the compiled lexicon, not from a join.
+    Terms are counted per comment; one grouped aggregation then combines map-side, so a busy
+    community costs no single large task.
     """
     lex = Lexicon.from_dataframe(T.lexicon(spark, folder))
     zeros = F.array_repeat(F.lit(0).cast("long"), lex.size)
@@ -273,7 +272,7 @@ def community_topic_share(spark: SparkSession, folder: str) -> DataFrame:
     # The counts are exploded where they are computed: exploding a column that holds them would
     # let the optimizer copy the whole counting expression into an inferred non-empty filter.
     counts = F.coalesce(bucket_counts(F.col("body"), lex), zeros)
-    per_bucket = c.select("subreddit", "month", F.posexplode(counts).alias("idx", "n")).groupBy(
+    per_bucket = with_terms(c, "body", lex).select("subreddit", "month", F.posexplode(counts).alias("idx", "n")).groupBy(
         "subreddit", "month", "idx"
     ).agg(
         F.count(F.lit(1)).alias("comments"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftlens.functions.keywords import Lexicon, bucket_counts
+from driftlens.functions.keywords import Lexicon, bucket_counts, with_terms
 from driftlens.functions.text import char_length
 from driftlens.functions.text import normalize_whitespace as tidy
 from driftlens.functions.text import strip_source_lines as strip_sources
@@ -60,7 +60,7 @@ def snapshots_per_path(spark: SparkSession, folder: str) -> DataFrame:
 def keyword_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per stored text and bucket, keyword matches in the cleaned text."""
     lex = Lexicon.from_dataframe(T.lexicon(spark, folder))
-    s = spread(T.snapshot_texts(spark, folder).where(F.col("text").isNotNull()))
+    s = with_terms(spread(T.snapshot_texts(spark, folder).where(F.col("text").isNotNull())), "text", lex)
     counts = bucket_counts(strip_sources(F.col("text")), lex)
     return _explode_buckets(s.select("archive_url", "collected_at", counts.alias("kw")), lex, ["archive_url", "collected_at"])
 
@@ -73,7 +73,7 @@ def _explode_buckets(df: DataFrame, lex: Lexicon, keep: list[str]) -> DataFrame:
 
 def keyword_trend_rows(spark: SparkSession, folder: str, zone: str = DEFAULT_ZONE) -> DataFrame:
     lex = Lexicon.from_dataframe(T.lexicon(spark, folder))
-    rows = index_rows(spread(T.snapshot_texts(spark, folder)))
+    rows = with_terms(index_rows(spread(T.snapshot_texts(spark, folder))), "text", lex)
     rows = rows.select(
         "slug",
         "path",

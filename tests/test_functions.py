@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from driftlens.functions import forum as FF
 from driftlens.functions import text as TX
 from driftlens.functions import times as TM
-from driftlens.functions.keywords import Lexicon, bucket_counts
+from driftlens.functions.keywords import Lexicon, bucket_counts, with_terms
 from driftlens.functions.scoring import score_columns
 from driftlens.functions.taglines import tagline_changes
 from driftlens.operators.diff import changed_line_count, line_diff, signed_line_count
@@ -114,15 +114,25 @@ def test_engagement_and_post_ids(spark):
     assert [r[1] for r in rows] == ["a", "b", None, ""]
 
 
+def _lexicon(spark, rows):
+    return Lexicon.from_dataframe(spark.createDataFrame(rows, "bucket_pos int, bucket string, term string"))
+
+
 def test_keyword_counts_phrases_accents_duplicates(spark):
-    lex = Lexicon.from_rows(
-        [(0, "climate", "climate"), (0, "climate", "climate change"), (1, "fr", "de"), (1, "fr", "de"), (2, "none", "zz-never")]
+    lex = _lexicon(
+        spark,
+        [(0, "climate", "climate"), (0, "climate", "climate change"), (1, "fr", "de"), (1, "fr", "de"), (2, "signs", "zz-never"),
+         (2, "signs", "++"), (2, "signs", "c+\\e"), (2, "signs", ""), (2, "signs", None)],
     )
-    df = spark.createDataFrame([("Climate change, climates",), ("éde de deé",), (None,)], "t string")
-    got = [r[0] for r in df.select(bucket_counts(F.col("t"), lex)).collect()]
-    assert got[0] == [2, 0, 0]
-    assert got[1] == [0, 2, 0]
-    assert got[2] is None
+    df = spark.createDataFrame([("Climate change, climates",), ("éde de deé",), (None,), ("++ C+\\E i+++",), ("",)], "t string")
+    got = {r[0]: r[1] for r in with_terms(df, "t", lex).select("t", bucket_counts(F.col("t"), lex)).collect()}
+    assert list(got[t] for t, in df.collect()) == [[2, 0, 0], [0, 2, 0], None, [0, 0, 3], [0, 0, 0]]
+
+
+def test_keyword_counts_with_a_long_lexicon(spark):
+    lex = _lexicon(spark, [(i % 2, f"b{i % 2}", f"term{i} x") for i in range(30_000)])
+    df = spark.createDataFrame([("term29998 x term29999 x, Term1 x term2",)], "t string")
+    assert with_terms(df, "t", lex).select(bucket_counts(F.col("t"), lex)).first()[0] == [1, 2]
 
 
 def test_tagline_changes(spark):
@@ -142,10 +152,11 @@ def _lines(c: str):
 
 
 def _scores(spark, a, b, lex_terms):
-    lex = Lexicon.from_rows([(i, f"b{i}", t) for i, t in enumerate(lex_terms)])
+    lex = _lexicon(spark, [(i, f"b{i}", t) for i, t in enumerate(lex_terms)])
     df = spark.createDataFrame([(a, b)], "a string, b string")
+    df = with_terms(with_terms(df, "a", lex).withColumnRenamed("_terms", "ta"), "b", lex)
     df = df.withColumn("d", line_diff(F.col("a"), F.col("b"), F.lit("s@1"), F.lit("s@2")))
-    ka, kb = bucket_counts(F.col("a"), lex), bucket_counts(F.col("b"), lex)
+    ka, kb = bucket_counts(F.col("a"), lex, F.col("ta")), bucket_counts(F.col("b"), lex)
     k = F.aggregate(F.zip_with(kb, ka, lambda x, y: F.abs(x - y)), F.lit(0).cast("long"), lambda acc, v: acc + v)
     dist = TX.jaccard_distance(TX.shingle_set(F.col("a")), TX.shingle_set(F.col("b")))
     cols = score_columns(dist, F.length("a"), F.length("b"), _lines("a"), _lines("b"),
