@@ -17,6 +17,7 @@ from driftlens.llm import (
     repeated_words,
     secret_scan,
 )
+from driftlens.llm.training import sample
 from driftlens.sources.tables import load
 
 
@@ -59,7 +60,9 @@ def quality_grades(spark: SparkSession, folder: str) -> DataFrame:
     """Expected grade of every document (0 toxic, 1 poor, 2 good) and whether it is probably good."""
     documents = load(spark, folder, "documents")
     grades = load(spark, folder, "labels").select("doc_id", F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 1, 2).otherwise(1).alias("grade"))
-    rated = documents.select("doc_id", "text").join(grades.where("doc_id is not null"), "doc_id")
+    # The ratings to learn from are chosen by id, so that only their texts are fetched: a bounded number.
+    chosen = sample(grades.where("doc_id is not null"), "grade", graded_quality.PER_GRADE, "doc_id")
+    rated = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     return graded_quality.grade(documents, rated, select=2).withColumn("kept", F.col("tail_probability") >= 0.5)
 
 

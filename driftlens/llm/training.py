@@ -19,7 +19,8 @@ def sample(rows: DataFrame, label: str, per_label: int, *key: str | Column) -> D
     rows = rows.where(F.col(label).isNotNull())
     counts = rows.groupBy(label).agg(F.count("*").alias("_n"))
     share = F.pmod(F.xxhash64(*key), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    picked = rows.join(counts, label).where(share * F.col("_n") < per_label).drop("_n")
+    # One row per label, and a model holds weights for each of them: small enough to send, so no text moves.
+    picked = rows.join(F.broadcast(counts), label).where(share * F.col("_n") < per_label).drop("_n")
     return picked.limit(2 * per_label * max(1, counts.count()))
 
 
