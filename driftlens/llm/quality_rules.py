@@ -1,7 +1,7 @@
 """Quality rules: text statistics and lines that a whole host repeats.
 
-A line that stands in more than half of a host's different texts is furniture of the site (menus,
-notices, footers).  Furniture is removed, and a document with too few words left is rejected.
+A line that stands in more than a few of a host's different texts, and in over 2 % of them, is
+furniture of the site (menus, notices, footers).  Furniture is removed, and a document with too few words left is rejected.
 Everything runs as built-in Spark expressions.
 """
 
@@ -20,7 +20,7 @@ MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 WINDOW = 5
 # A line is furniture above both limits: this share of the host's texts, and this many of them.
-MAX_SHARE, MAX_TEXTS = 0.5, 20
+MAX_SHARE, MAX_TEXTS = 0.02, 5
 # Tasks that may share the documents of one host.
 SALTS = 64
 
@@ -67,8 +67,9 @@ def repeated_words(tokens: Column) -> Column:
 def furniture(documents: DataFrame, max_share: float = MAX_SHARE, max_texts: int = MAX_TEXTS) -> DataFrame:
     """Per host, the keys of lines above the limits: (host string, furniture array<long>).
 
-    A host's list is short by construction: with lines that stand in more than half of its texts,
-    it cannot exceed twice the mean number of lines per text.  Copies of one text count once.
+    A host's list does not grow with the host: with lines that stand in over ``max_share`` of its
+    texts, it cannot exceed the mean number of lines per text divided by ``max_share``.  Copies of
+    one text count once.
     """
     lines = documents.select(
         F.coalesce("source", F.lit("")).alias("host"), F.xxhash64("text").alias("content"),
@@ -101,9 +102,14 @@ def apply_rules(documents: DataFrame, max_share: float = MAX_SHARE, max_texts: i
     ).join(listed.select(
         F.col("host").alias("_host"), F.col("furniture").alias("_furniture"), F.explode(F.array(*[F.lit(i).cast("long") for i in range(SALTS)])).alias("_salt")
     ), ["_host", "_salt"], "left")
-    kept_lines = F.when(F.col("_furniture").isNull(), text).otherwise(bind(line_keys(text), lambda keys: F.array_join(
-        F.filter(F.split(text, "\n"), lambda x, i: ~F.array_contains(F.col("_furniture"), F.get(keys, i))), "\n"
-    )))
+
+    def without(keys: Column) -> Column:
+        # The text's own furniture is looked up once, so that no line is held against the host's whole list.
+        return bind(F.array_intersect(keys, F.col("_furniture")), lambda own: F.when(F.size(own) == 0, text).otherwise(F.array_join(
+            F.filter(F.split(text, "\n"), lambda x, i: ~F.array_contains(own, F.get(keys, i))), "\n"
+        )))
+
+    kept_lines = F.when(F.col("_furniture").isNull(), text).otherwise(bind(line_keys(text), without))
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
     measured = bind(words(text), lambda w: F.struct(
         F.size(w).cast("long").alias("n_words"),

@@ -75,6 +75,15 @@ def test_furniture_is_removed_and_depleted_documents_go(spark):
     assert got[40].kept and got[40].clean_text == _prose(200, 30)
 
 
+def test_line_in_a_tenth_of_a_hosts_texts_is_furniture(spark):
+    notice = "This made-up notice stands below every tenth text of the site and says nothing new"
+    texts = [f"{_prose(i, 30)}\n{notice}" if i % 10 == 0 else _prose(i, 30) for i in range(300)] + [f"{notice}\nshort rest"]
+    df = spark.createDataFrame([(i, t, "news") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    got = {r.doc_id: r for r in quality_rules.apply_rules(df).collect()}
+    assert all(got[i].kept and got[i].clean_text == _prose(i, 30) for i in range(300))
+    assert not got[300].kept and not got[300].base_failed and got[300].n_left == 2
+
+
 def test_ledger_scans_only_what_is_new(spark):
     # Made-up credentials.
     df = spark.createDataFrame([(1, "é password: 'abcdef12' token=ab1"), (2, "é password: 'abcdef12' token=ab1"), (3, None)], "doc_id long, text string")
