@@ -27,12 +27,22 @@ class Rule:
     least: int
 
 
+# A private key runs to its END line.  Where that is missing, it runs over header lines and base64:
+# long pieces anywhere, short ones if they end a line.  Line breaks may be escaped, lines quoted.
+_BREAK = r"""(?:[\s>#*|"',;]|\\[nrt]?)*+"""
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY(?: BLOCK)?-----"
+    r"(?:[^-]*+(?:-(?!----)[^-]*+)*+-----END [A-Z ]*PRIVATE KEY(?: BLOCK)?-----"
+    rf"|(?:{_BREAK}(?:Proc-Type|DEK-Info|Version|Comment): [^\r\n\\]*+)*+"
+    rf"""(?:{_BREAK}(?:[A-Za-z0-9+/=]{{24,}}+|[A-Za-z0-9+/=]++(?=[\x20\t]*(?:[\r\n\\"']|\z))))*+)"""
+)
+
 RULES = (
     Rule("assign", 1, r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     # Runs are maximal, so the least length can stand in the pattern itself.
     Rule("access", 1, r"AKIA[A-Z0-9]{16,}", 0, 20),
     Rule("hex", 1, r"[0-9a-f]{24,}", 0, 24),
-    Rule("private_key", 1, r"-----BEGIN [A-Z ]*PRIVATE KEY-----", 0, 1),
+    Rule("private_key", 2, PRIVATE_KEY, 0, 1),
 )
 
 

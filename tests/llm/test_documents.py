@@ -94,8 +94,32 @@ def test_ledger_scans_only_what_is_new(spark):
     assert spans == {1: 1, 2: 1, 3: 0}
     assert secret_scan.redact(df, findings).where("doc_id = 1").first().text == "é [secret]' token=ab1"
     assert secret_scan.scan(df, ledger)[1].count() == 0
-    newer = (*secret_scan.RULES[:-1], secret_scan.Rule("private_key", 2, "PRIVATE", 0, 1))
-    assert {(r.kind, r.version) for r in secret_scan.scan(df, ledger, newer)[1].collect()} == {("private_key", 2)}
+    newer = (*secret_scan.RULES[:-1], secret_scan.Rule("private_key", 3, "PRIVATE", 0, 1))
+    assert {(r.kind, r.version) for r in secret_scan.scan(df, ledger, newer)[1].collect()} == {("private_key", 3)}
+
+
+def test_private_keys_are_masked_whole(spark):
+    # Made-up keys: random letters between the usual marks.
+    rng = np.random.default_rng(5)
+    lines = ["".join(rng.choice(list("ABCDEFxyzw0189+/"), n)) for n in (64, 64, 64, 21)]
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    head = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00FF\n"
+    key = "\n".join([begin, *lines, end])
+    texts = {
+        f"é before\n{key}\nafter it": "é before\n[secret]\nafter it",
+        f"{key}\nbetween\n{key}": "[secret]\nbetween\n[secret]",
+        key.replace(begin, f"{begin}\n{head}"): "[secret]",
+        'k = "' + key.replace("\n", "\\n") + '" # end': 'k = "[secret]" # end',
+        key.replace("\n", " ") + " after it": "[secret] after it",
+        "\n".join([begin, *lines]) + "\nafter it": "[secret]\nafter it",
+        "\r\n".join([begin, head, *lines]): "[secret]",
+        "\n".join([begin, *lines, "-----BEGIN CERTIFICATE-----"]): "[secret]\n-----BEGIN CERTIFICATE-----",
+        f"The line {begin} opens a key file.": "The line [secret] opens a key file.",
+        "\n".join([begin, *(lines[:3] * 20_000), end]): "[secret]",
+    }
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    clean = secret_scan.redact(df, secret_scan.scan(df)[0])
+    assert [r.text for r in clean.orderBy("doc_id").collect()] == list(texts.values())
 
 
 def test_languages_and_grades_of_held_out_documents(spark, data_root):
