@@ -4,7 +4,8 @@ A document is the set of its distinct word shingles.  A sketch deals the shingle
 and keeps of each bucket's least hash only the number of leading zeros and a few mantissa bits.
 Bands of registers propose groups of documents; inside a group the Jaccard similarity is estimated
 from the registers (corrected for registers that agree by chance) and, where that estimate leaves a
-link possible, computed on the full sets.
+link possible, computed on the full sets.  Sets with fewer shingles than there are buckets fill
+many registers from a few hashes, which makes the estimate too rough; they are always compared in full.
 """
 
 from __future__ import annotations
@@ -28,7 +29,9 @@ CHANCE = 1 / (3 * 2**MANTISSA_BITS)
 # Work unit of one comparison task; larger groups are compared block against block.
 BLOCK_SHINGLES, BLOCK_SETS = 2_000_000, 4_000
 
-_FILL = np.random.Generator(np.random.PCG64(7)).integers(0, BUCKETS, (64, BUCKETS))
+# Per bucket, the rank of every other one as its stand-in; its own register comes first.
+_RANK = np.random.Generator(np.random.PCG64(7)).permuted(np.tile(np.arange(1, BUCKETS + 1, dtype=np.int16), (BUCKETS, 1)), axis=1)
+np.fill_diagonal(_RANK, 0)
 _SEEDS = mix(np.arange(1, BUCKETS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -45,8 +48,8 @@ def set_id(values: np.ndarray) -> int:
 def registers(values: np.ndarray) -> np.ndarray:
     """The sketch of a non-empty shingle set: per bucket leading zeros and mantissa bits.
 
-    An empty bucket takes over the register of another one, tried in an order that is the same for
-    all documents, so that small sets compare as well as large ones.
+    An empty bucket takes over the register of the first full one in an order of its own, which is
+    the same for all documents, so that small sets compare as well as large ones.
     """
     scaled = (values >> np.uint64(32)) * np.uint64(BUCKETS)
     bucket = (scaled >> np.uint64(32)).astype(np.int64)
@@ -54,14 +57,10 @@ def registers(values: np.ndarray) -> np.ndarray:
     mantissa, exponent = np.frexp((scaled[first] & np.uint64(0xFFFFFFFF)).astype(np.float64) + 0.5)
     out = np.full(BUCKETS, -1, np.int64)
     out[bucket[first]] = ((32 - exponent) << MANTISSA_BITS) + ((mantissa - 0.5) * 2 ** (MANTISSA_BITS + 1)).astype(np.int64)
-    full = out >= 0
-    source = np.where(full, np.arange(BUCKETS), -1)
-    for order in _FILL:
-        if (source >= 0).all():
-            break
-        source = np.where((source < 0) & full[order], order, source)
-    source[source < 0] = bucket[first[0]]
-    return out[source].astype(np.uint16)
+    full = bucket[first]
+    if len(full) < BUCKETS:
+        out = out[full[_RANK[:, full].argmin(1)]]
+    return out.astype(np.uint16)
 
 
 def band_keys(sketch: np.ndarray) -> np.ndarray:
@@ -94,8 +93,12 @@ def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
     label, seen = np.arange(len(sets)), np.zeros(codes.max() + 1, bool)
     for i in range(len(sets) - 1):
         rest = np.flatnonzero(label[i + 1 :] != label[i]) + i + 1
+        # The smaller set's share of the larger one bounds the similarity.
+        smaller, larger = np.minimum(sizes[rest], sizes[i]), np.maximum(sizes[rest], sizes[i])
+        fits = 100 * smaller >= percent * larger
+        rest, smaller = rest[fits], smaller[fits]
         agree = (sketches[rest] == sketches[i]).mean(1)
-        rest = rest[(agree - CHANCE) / (1 - CHANCE) >= least]
+        rest = rest[(smaller < BUCKETS) | ((agree - CHANCE) / (1 - CHANCE) >= least)]
         if not len(rest):
             continue
         own = codes[starts[i] : starts[i + 1]]

@@ -58,6 +58,15 @@ def test_near_duplicate_groups(rows, documents, block, monkeypatch):
     assert sorted((str(r.doc_id), r.n_shingles, str(r.component_id)) for r in found) == expected
 
 
+def test_short_texts_at_the_limit_are_linked():
+    for seed in range(3000):
+        text = _prose(seed, 8)
+        pair = [near_duplicates.shingles(t, 4) for t in (text, text.rsplit(" ", 1)[0])]
+        bands = [near_duplicates.band_keys(near_duplicates.registers(x)) for x in pair]
+        assert [len(x) for x in pair] == [5, 4] and np.isin(*bands).any()
+        assert near_duplicates.linked(pair, 80).tolist() == [0, 0]
+
+
 def test_one_document_of_each_group_stays(documents):
     kept = near_duplicates.one_of_each_group(documents)
     assert kept.columns == documents.columns
