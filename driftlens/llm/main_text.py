@@ -34,6 +34,10 @@ CLUTTER_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|comment-?list|consent|cookies?|disqus|footer|menu|modal|nav|navbar|navigation|"
     r"newsletter|notice|popup|promo\w*|related|replies|respond|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|widget)(?:$|[\s_-])", re.I
 )
+# Names that tell of a page's state or layout ("has-sidebar", "comments-open") and not of what the element is.
+STATES = re.compile(r"(?:^|[_-])(?:has|have|no|not|with|without|is|hide|show|open|closed|enabled|disabled|layout)(?:$|[_-])", re.I)
+# Texts beside the article that may outweigh it and hold article elements themselves.
+OTHERS = re.compile(r"(?:^|[_-])(?:comments?|commentlist|disqus|related|replies|respond|consent|cookies?)(?:$|[_-])", re.I)
 NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 ROOTS = frozenset(("article", "main"))
 PARAGRAPHS = frozenset("p pre blockquote td dd li".split())
@@ -44,11 +48,12 @@ class _Page:
     """Elements of one page as parallel lists, and its text blocks in page order."""
 
     def __init__(self, html: str):
-        self.tag, self.parent, self.clutter = ["#page"], [0], [False]
+        self.tag, self.parent, self.clutter = ["#page"], [0], [""]
         self.blocks: list[tuple[int, str, int]] = []
         self._text: list[str] = []
         self._links = 0
         self._read(html)
+        self._drop_clutter()
 
     def _read(self, html: str) -> None:
         stack, depth, at = [0], {"#page": 1}, 0
@@ -83,7 +88,7 @@ class _Page:
                 continue
             self.tag.append(name)
             self.parent.append(stack[-1])
-            self.clutter.append(self.clutter[stack[-1]] or self._is_clutter(name, token["attrs"], depth))
+            self.clutter.append(self._clutter_kind(name, token["attrs"], depth))
             stack.append(len(self.tag) - 1)
             depth[name] = depth.get(name, 0) + 1
             if name in BLOCKS:
@@ -98,12 +103,42 @@ class _Page:
             self._flush(block.pop())
 
     @staticmethod
-    def _is_clutter(name: str, attrs: str, depth: dict) -> bool:
+    def _clutter_kind(name: str, attrs: str, depth: dict) -> str:
+        """What marks an element as clutter: its "tag", its "name", a name of "others"; empty if nothing does."""
         if name in CLUTTER or name == "header" and not any(depth.get(r, 0) for r in ROOTS):
-            return True
-        return bool(attrs) and name not in ROOTS and name not in ("html", "body") and any(
-            CLUTTER_NAMES.search(m[1] or m[2] or m[3] or "") for m in NAMES.finditer(attrs)
-        )
+            return "name" if name == "form" else "tag"
+        if not attrs or name in ROOTS or name in ("html", "body"):
+            return ""
+        names = [x for m in NAMES.finditer(attrs) for x in (m[1] or m[2] or m[3] or "").split() if CLUTTER_NAMES.search(x) and not STATES.search(x)]
+        return "others" if any(OTHERS.search(x) for x in names) else "name" if names else ""
+
+    def _drop_clutter(self) -> None:
+        """Leave out the blocks below clutter, unless the clutter is a wrapper around the article.
+
+        A wrapper holds over half of the text in article and main elements or, on a page without
+        them, over half of all text outside links.  Comments and the like do not count, and are no
+        wrappers unless they hold the page's main element or title.
+        """
+        n = len(self.tag)
+        lead = [t in ("main", "h1") for t in self.tag]
+        for i in range(n - 1, 0, -1):
+            lead[self.parent[i]] |= lead[i]
+        others, root = [False] * n, [False] * n
+        for i in range(1, n):
+            others[i] = others[self.parent[i]] or self.clutter[i] == "others" and not lead[i]
+            root[i] = not others[i] and (root[self.parent[i]] or self.tag[i] in ROOTS)
+        rooted = any(root[block] for block, _, _ in self.blocks)
+        held = [0] * n
+        for block, text, linked in self.blocks:
+            if root[block] if rooted else not others[block]:
+                held[block] += len(text) - linked
+        for i in range(n - 1, 0, -1):
+            held[self.parent[i]] += held[i]
+        out = [False] * n
+        for i in range(1, n):
+            wrapper = 2 * held[i] > held[0] and (self.clutter[i] != "tag" or rooted and not root[self.parent[i]])
+            out[i] = out[self.parent[i]] or bool(self.clutter[i]) and not wrapper
+        self.blocks = [x for x in self.blocks if not out[x[0]]]
 
     def _add(self, text: str, in_link: int) -> None:
         if text:
@@ -113,7 +148,7 @@ class _Page:
     def _flush(self, block: int) -> None:
         if self._text:
             text = " ".join(unescape("".join(self._text)).split())
-            if text and not self.clutter[block]:
+            if text:
                 self.blocks.append((block, text, min(self._links, len(text))))
             self._text, self._links = [], 0
 

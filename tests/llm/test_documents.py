@@ -161,6 +161,18 @@ def test_main_text(spark):
     assert sorted(r.text for r in extract_main_text(df).collect()) == ["", "", "", "x < y"]
 
 
+@pytest.mark.parametrize("wrapper", ['div class="site has-sidebar"', 'div class="no-sidebar"', "form id=page", 'div class="widget"', "aside"])
+def test_wrappers_around_an_article_are_no_clutter(wrapper):
+    story = "<h1>A</h1><p>First, a paragraph, as long as it gets.</p><p>Then, another one, to end it.</p>"
+    rest = '<div class="sidebar"><p>Side, side.</p></div><div id="comments"><article><p>' + "Nice, really, nice. " * 20 + "</p></article></div>"
+    text = "A First, a paragraph, as long as it gets. Then, another one, to end it."
+    tag = wrapper.split()[0]
+    assert main_text(f"<{wrapper}><article>{story}</article>{rest}</{tag}>") == text
+    assert main_text(f"<{wrapper}><article>{story}</article></{tag}>{rest}") == text
+    if tag != "aside":
+        assert main_text(f"<{wrapper}><div>{story}</div>{rest}</{tag}>") == text
+
+
 def test_benchmark_items_with_few_edits(spark):
     item = _prose(7, 60)
     close = item.replace("b", "B", 20).replace(" ", "\n", 5)
