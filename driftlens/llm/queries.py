@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftlens.llm import (
+    byte_pairs,
     decontamination,
     graded_quality,
     language_id,
@@ -16,7 +17,9 @@ from driftlens.llm import (
     repeated_bytes,
     repeated_words,
     secret_scan,
+    token_alignment,
 )
+from driftlens.llm.storage import stored
 from driftlens.llm.training import sample
 from driftlens.sources.tables import load
 
@@ -95,5 +98,25 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How two tokenizers cut every document, and how well their links agree with the whole corpus."""
+    found = token_alignment.align(load(spark, folder, "documents"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    kept = stored(found.select("doc_id", "n_a", "n_b", "links", digest), "aligned_tokens")
+    n_links = F.size("links").cast("long")
+    return token_alignment.weigh_links(kept).select(
+        "doc_id", "n_a", "n_b", n_links.alias("n_groups"), n_links.alias("n_links"), "n_best", "count_sum", "groups_sha256"
+    )
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's tokens, counted and as a digest, and the digest of the text they decode to."""
+    found = byte_pairs.decode(byte_pairs.encode(load(spark, folder, "documents")))
+    return found.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
 def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
