@@ -100,13 +100,17 @@ class Codec:
         self.merged = [model["vocab"][a + b] for a, b in pairs]
         self.lookahead = lookahead([(self.bytes[a], self.bytes[b]) for a, b in self.rank])
         self.longest = max(map(len, self.bytes))
-        but = f"--[{unknown}]" if unknown else ""
-        letter, number = rf"[\p{{L}}{but}]", rf"[\p{{N}}{but}]"
-        other = rf"[^\s{letter}{number}]"
-        self.split = regex.compile(rf"(?V1)'(?:[stmd]|re|ve|ll)| ?{letter}+| ?{number}+| ?{other}+|\s+(?!\S)|\s+")
-        self.runs = [regex.compile(f"(?V1){kind}*") for kind in (r"\s", letter, number, other)]
+        # Taking characters out of a class makes it slow, so texts without such characters are split by the plain ones.
+        self._unknown = regex.compile(f"[{unknown}]") if unknown else None
+        self._plain, _ = _patterns("")
+        self._careful, self.runs = _patterns(unknown)
         self.known: dict[str, tuple[int, ...]] = _Remembered(self)
 
+    def split(self, text: str) -> list[str]:
+        """The words of a text, without a gap."""
+        careful = self._unknown and not text.isascii() and self._unknown.search(text)
+        return (self._careful if careful else self._plain).findall(text)
+
     def merge(self, word: bytes) -> list[int]:
         """Tokens of one word: always the first merge of the list that fits, at its leftmost place."""
         rank, never = self.rank.get, len(self.merged)
@@ -126,6 +130,15 @@ class Codec:
         return tokens
 
 
+def _patterns(unknown: str) -> tuple[regex.Pattern, list[regex.Pattern]]:
+    """The pattern of words, and those of runs of white space, letters, numbers and other characters."""
+    but = f"--[{unknown}]" if unknown else ""
+    letter, number = rf"[\p{{L}}{but}]", rf"[\p{{N}}{but}]"
+    other = rf"[^\s{letter}{number}]"
+    word = regex.compile(rf"(?V1) ?{letter}+| ?{number}+|'(?:[stmd]|re|ve|ll)| ?{other}+|\s+(?!\S)|\s+")
+    return word, [regex.compile(f"(?V1){kind}*") for kind in (r"\s", letter, number, other)]
+
+
 class _Remembered(dict):
     def __init__(self, codec: Codec):
         self.codec = codec
@@ -171,7 +184,8 @@ class Encoder:
             out.append(self.codec.special[found.group()])
             at = found.end()
         self._text = text[cut:]
-        return out + self._words(text[at:cut], last)
+        rest = self._words(text[at:cut], last)
+        return out + rest if out else rest
 
     def _words(self, text: str, last: bool) -> list[int]:
         """Tokens of all complete words; the rest is kept."""
@@ -189,7 +203,7 @@ class Encoder:
                 self._rest = text
                 return out
             self._run = None
-        words = self.codec.split.findall(text)
+        words = self.codec.split(text)
         if not last:
             # A word is complete if another one follows and no ending such as 'll can still form.
             start = len(text)
