@@ -11,6 +11,7 @@ from __future__ import annotations
 import codecs
 import json
 import os
+import re
 import unicodedata
 from bisect import bisect_right
 from collections.abc import Iterable, Iterator
@@ -94,6 +95,7 @@ class Codec:
         for token, i in added.items():
             self.bytes[i] = token.encode()
         self.special = added
+        self.specials = re.compile("|".join(map(re.escape, sorted(added, key=len, reverse=True)))) if added else None
         self.single = [model["vocab"][c] for c, _ in sorted(letters.items(), key=lambda x: x[1])]
         pairs = [tuple(m) if isinstance(m, list) else tuple(m.split(" ")) for m in model["merges"]]
         self.rank = {(model["vocab"][a], model["vocab"][b]): i for i, (a, b) in enumerate(pairs)}
@@ -101,7 +103,7 @@ class Codec:
         self.lookahead = lookahead([(self.bytes[a], self.bytes[b]) for a, b in self.rank])
         self.longest = max(map(len, self.bytes))
         # Taking characters out of a class makes it slow, so texts without such characters are split by the plain ones.
-        self._unknown = regex.compile(f"[{unknown}]") if unknown else None
+        self._unknown = re.compile(f"[{unknown}]") if unknown else None
         self._plain, _ = _patterns("")
         self._careful, self.runs = _patterns(unknown)
         self.known: dict[str, tuple[int, ...]] = _Remembered(self)
@@ -158,9 +160,9 @@ class Encoder:
 
     def __init__(self, codec: Codec, special: bool = True):
         self.codec = codec
-        names = sorted(codec.special, key=len, reverse=True) if special else []
-        self._special = regex.compile("|".join(map(regex.escape, names))) if names else None
-        self._hold = max(map(len, names), default=1) - 1
+        self._special = codec.specials if special else None
+        # A special token may still form in the last characters.
+        self._hold = max(map(len, codec.special)) - 1 if self._special else 0
         self._text = self._rest = ""
         # The kind of characters of a word too long to be held, and its bytes without tokens yet.
         self._run, self._word = None, b""
