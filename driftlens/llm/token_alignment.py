@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from driftlens.llm.byte_pairs import codec, tokens_of, vocabulary
+from driftlens.llm.hashing import MULTIPLIER
 from driftlens.session import ship_package
 
 PIECES = "piece_bpe_32k.model"
@@ -82,6 +83,20 @@ class Tokenizers:
                 ids.setdefault(token, []).append(i)
             found |= {(i, j)[::order] for i, token in enumerate(one) for at in range(len(token)) for j in ids.get(token[at:], ())}
         self.pairs = np.sort(np.array([a * len(self.b) + b for a, b in found]))
+        self._slots = np.zeros(1 << 22, np.int32)
+        self._slots[self._slot(self.pairs)] = np.arange(len(self.pairs))
+
+    @staticmethod
+    def _slot(pairs: np.ndarray) -> np.ndarray:
+        return (pairs.astype(np.uint64) * np.uint64(MULTIPLIER)) >> np.uint64(42)
+
+    def places(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Where linked ids stand in ``pairs``: looked up by hash, and searched for where hashes collide."""
+        wanted = a * len(self.b) + b
+        found = self._slots[self._slot(wanted)]
+        missed = np.flatnonzero(self.pairs[found] != wanted)
+        found[missed] = np.searchsorted(self.pairs, wanted[missed])
+        return found
 
     def encode(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Ids of both sides for each text, a space before it; none if a side does not keep its bytes."""
@@ -114,7 +129,7 @@ def _aligned(known: Tokenizers, texts: list[str]) -> Iterator[tuple]:
     counts = np.array([[len(a), len(b)] for a, b in sides])
     a, b = (np.concatenate(side) for side in zip(*sides))
     last_a, last_b = common_ends(np.cumsum(known.a_size[a]), np.cumsum(known.b_size[b]))
-    links = np.searchsorted(known.pairs, a[last_a] * len(known.b) + b[last_b])
+    links = known.places(a[last_a], b[last_b])
     # Write the tokens group by group, those of A before those of B.
     written = np.zeros(len(a) + len(b), int)
     for ids, last, sign, before in ((a, last_a, 1, np.append(0, last_b + 1)), (b, last_b, 2, np.append(last_a + 1, len(a)))):
