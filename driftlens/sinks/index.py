@@ -1,4 +1,4 @@
-"""The snapshot index as CSV, and the snapshot store as Parquet partitioned by capture year.
+"""The snapshot index as CSV.
 
 CSV options keep values intact: quotes are escaped by doubling, leading and trailing spaces are
 kept, multi-line values are read back whole, and the tagline map travels as JSON text.
@@ -98,52 +98,3 @@ def _typed_schema() -> StructType:
 
     types = {"chars": LongType(), "taglines": TAGLINES, "dt_utc": TimestampType(), "dt_local": TimestampNTZType()}
     return StructType([StructField(c, types.get(c, StringType())) for c in INDEX_COLUMNS])
-
-
-STORE_KEY = ["slug", "timestamp"]
-
-
-def merge_store(current: DataFrame | None, run: DataFrame, path: str) -> DataFrame:
-    """Write a new store version at ``path``: ``current`` with ``run`` merged in by (slug, timestamp).
-
-    For every key the row with the latest ``collected_at`` wins; ties are broken on the remaining
-    values, so the result does not depend on the order runs are merged in, and merging the same run
-    twice changes nothing.  Rows equal in every column count once.  The store is partitioned by
-    capture year (``year``, the first four characters of the timestamp, null when empty), so
-    readers filtering on time prune whole folders.
-
-    Every version is written whole, so a failed merge leaves the previous one intact; but only the
-    years the run touches are shuffled by key.  The other years are copied through as they are, so
-    a run adding one quarter of captures shuffles one year of the store, not all of it.
-    """
-    cols = ["slug", "timestamp", "path", "archive_url", "text", "taglines", "collected_at"]
-    year = F.nullif(F.substring("timestamp", 1, 4), F.lit(""))
-    incoming = run.select(*cols).withColumn("year", year)
-    if current is None:
-        touched, kept = incoming, None
-    else:
-        stored = current.select(*cols, *(["year"] if "year" in current.columns else [])).withColumn(
-            "year", F.col("year") if "year" in current.columns else year
-        )
-        # The distinct capture years of one run: a handful of four-character values.
-        years = [r[0] for r in incoming.select("year").distinct().collect()]
-        in_run = F.col("year").isin([y for y in years if y is not None])
-        if None in years:
-            in_run = in_run | F.col("year").isNull()
-        in_run = F.coalesce(in_run, F.lit(False))
-        touched = stored.where(in_run).unionByName(incoming)
-        kept = stored.where(~in_run)
-    ranked = F.struct(
-        F.col("collected_at"),
-        F.coalesce(F.col("text"), F.lit("")),
-        F.coalesce(F.col("archive_url"), F.lit("")),
-        F.coalesce(F.col("path"), F.lit("")),
-        F.coalesce(F.to_json("taglines"), F.lit("")),
-    )
-    best = touched.groupBy(*STORE_KEY).agg(F.max_by(F.struct(*cols[2:]), ranked).alias("v"))
-    merged = best.select(*STORE_KEY, *[F.col("v")[c].alias(c) for c in cols[2:]]).withColumn("year", year)
-    if kept is not None:
-        merged = merged.unionByName(kept.select(*cols, "year"))
-    merged.write.partitionBy("year").parquet(path)
-    # Read back with the written types: ``year`` stays text instead of an inferred number.
-    return run.sparkSession.read.schema(merged.schema).parquet(path).select(*cols, "year")

@@ -6,9 +6,11 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
-from driftlens.sinks.index import merge_store, read_index_csv, write_index_csv
+from driftlens.sinks.index import read_index_csv, write_index_csv
+from driftlens.sinks.store import merge_run, read_store
 from driftlens.sources.files import snapshot_file_scan
 from driftlens.streaming import captures as S
 
@@ -40,49 +42,55 @@ def test_index_reload_missing_or_empty(spark, tmp_path):
     assert read_index_csv(spark, str(header_only)).count() == 0
 
 
+STORE = "slug string, timestamp string, path string, archive_url string, text string, taglines map<string,string>, collected_at string"
+
+
+def _run(spark, day, *rows):
+    """A collection run: (slug, timestamp, text) of every row, stored on one day."""
+    full = [(slug, ts, f"/{slug}", f"u{ts}", text, {"h1": text}, f"2025-06-{day:02d} 00:00:00") for slug, ts, text in rows]
+    return spark.createDataFrame(full, STORE).withColumn("collected_at", F.to_timestamp("collected_at"))
+
+
+def _texts(store):
+    return {(r.slug, r.timestamp): (r.text, r.year) for r in store.collect()}
+
+
 def test_store_merge_is_order_independent_and_idempotent(spark, tmp_path):
-    schema = "slug string, timestamp string, path string, archive_url string, text string, taglines map<string,string>, collected_at timestamp"
-    r1 = spark.createDataFrame(
-        [("a", "20210101000000", "/a", "u1", "old", {}, "2025-06-01 00:00:00"),
-         ("b", "20220101000000", "/b", "u2", "b", None, "2025-06-01 00:00:00")],
-        schema.replace("collected_at timestamp", "collected_at string"),
-    ).withColumn("collected_at", F.to_timestamp("collected_at"))
-    r2 = spark.createDataFrame(
-        [("a", "20210101000000", "/a", "u1", "new", {"h1": "x"}, "2025-07-01 00:00:00"),
-         ("a", "20210101000000", "/a", "u1", "new", {"h1": "x"}, "2025-07-01 00:00:00")],
-        schema.replace("collected_at timestamp", "collected_at string"),
-    ).withColumn("collected_at", F.to_timestamp("collected_at"))
-    one = merge_store(merge_store(None, r1, str(tmp_path / "x1")), r2, str(tmp_path / "x2"))
-    two = merge_store(merge_store(None, r2, str(tmp_path / "y1")), r1, str(tmp_path / "y2"))
-    again = merge_store(one, r2, str(tmp_path / "x3"))
-    key = ["slug", "timestamp"]
-    assert sorted(one.collect()) == sorted(two.collect()) == sorted(again.collect())
-    assert one.count() == 2 and one.where(F.col("slug") == "a").first()["text"] == "new"
-    assert os.path.isdir(tmp_path / "x2" / "year=2021") and one.select(*key).distinct().count() == 2
-
-
-def test_store_merge_copies_untouched_years(spark, tmp_path):
-    schema = "slug string, timestamp string, path string, archive_url string, text string, taglines map<string,string>, collected_at long"
-    first = spark.createDataFrame(
-        [("a", "20210101000000", "/a", "u1", "a21", {}, 1), ("a", "20220101000000", "/a", "u2", "a22", {}, 1),
-         ("b", "", "/b", "u3", "no year", None, 1), ("c", "0012", "/c", "u4", "short", {}, 1)],
-        schema,
-    )
-    second = spark.createDataFrame(
-        [("a", "20220101000000", "/a", "u2", "a22 new", {}, 2), ("b", "", "/b", "u3", "no year again", None, 2),
-         ("c", "0012", "/c", "u4", "short", {}, 1)],
-        schema,
-    )
-    v1 = merge_store(None, first, str(tmp_path / "v1"))
-    v2 = merge_store(v1, second, str(tmp_path / "v2"))
-    got = {(r.slug, r.timestamp): (r.text, r.year) for r in v2.collect()}
-    assert got == {
-        ("a", "20210101000000"): ("a21", "2021"),
-        ("a", "20220101000000"): ("a22 new", "2022"),
-        ("b", ""): ("no year again", None),
-        ("c", "0012"): ("short", "0012"),
+    old = _run(spark, 1, ("a", "20210101000000", "old"), ("b", "20220101000000", "b"))
+    new = _run(spark, 2, ("a", "20210101000000", "new"), ("a", "20210101000000", "new"))
+    one, two = str(tmp_path / "one"), str(tmp_path / "two")
+    for store, runs in ((one, (old, new, new, old)), (two, (new, old))):
+        for run in runs:
+            merge_run(run, store)
+    assert _texts(read_store(spark, one)) == {("a", "20210101000000"): ("new", "2021"), ("b", "20220101000000"): ("b", "2022")}
+    assert sorted(read_store(spark, one).collect()) == sorted(read_store(spark, two).collect())
+    assert read_store(spark, str(tmp_path / "nothing")).collect() == []
+
+
+def test_store_merge_writes_only_touched_years(spark, tmp_path):
+    store = str(tmp_path)
+    merge_run(_run(spark, 1, ("a", "20210101000000", "a21"), ("a", "20220101000000", "a22"), ("b", "", "no year"), ("c", "0012", "short")), store)
+    before = set(os.listdir(tmp_path / "data"))
+    merge_run(_run(spark, 2, ("a", "20220101000000", "a22 new"), ("b", "", "no year again")), store)
+    merge_run(_run(spark, 3), store)
+    (written,) = set(os.listdir(tmp_path / "data")) - before
+    assert {d for d in os.listdir(tmp_path / "data" / written) if d.startswith("year=")} == {"year=2022", "year=__HIVE_DEFAULT_PARTITION__"}
+    assert _texts(read_store(spark, store)) == {
+        ("a", "20210101000000"): ("a21", "2021"), ("a", "20220101000000"): ("a22 new", "2022"),
+        ("b", ""): ("no year again", None), ("c", "0012"): ("short", "0012"),
     }
-    assert sorted(v1.drop("year").collect()) != sorted(v2.drop("year").collect())
+
+
+def test_failed_store_merge_leaves_the_old_state(spark, tmp_path):
+    store = str(tmp_path)
+    good = _run(spark, 1, ("a", "20210101000000", "good"))
+    reader = merge_run(good, store)
+    bad = _run(spark, 2, ("a", "20210101000000", "bad")).withColumn("text", F.raise_error(F.lit("made up for the test")).cast("string"))
+    with pytest.raises(Exception, match="made up for the test"):
+        merge_run(bad, store)
+    assert _texts(read_store(spark, store)) == {("a", "20210101000000"): ("good", "2021")}
+    merge_run(_run(spark, 3, ("a", "20210101000000", "later")), store)
+    assert _texts(reader) == {("a", "20210101000000"): ("good", "2021")}
 
 
 def test_text_file_scan(spark, tmp_path):
