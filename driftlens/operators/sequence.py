@@ -78,6 +78,30 @@ def with_preceding(
     return out.drop(*helper)
 
 
+def with_ordinal(df: DataFrame, keys: Sequence[str], order: str, bucket: Column) -> DataFrame:
+    """Number the rows of each key from 0 in ascending ``order`` (``_ordinal``) and add the following
+    row's ``order`` (``_next``, null for the last one).
+
+    ``order`` must be unique within ``keys`` and ``bucket`` must not decrease along it.  Rows are
+    numbered per (key, bucket); a table with one row per bucket says where each bucket starts.
+    """
+    part = [*keys, "_bkt"]
+    by_time = Window.partitionBy(*part).orderBy(order)
+    inside = clustered(df.withColumn("_bkt", bucket), *part).select(
+        "*", (F.row_number().over(by_time) - 1).alias("_place"), F.lead(order).over(by_time).alias("_inside")
+    )
+    sizes = df.groupBy(*keys, bucket.alias("_bkt")).agg(F.count(F.lit(1)).alias("_rows"), F.min(order).alias("_first"))
+    by_bucket = Window.partitionBy(*keys).orderBy("_bkt")
+    starts = sizes.select(
+        *part,
+        F.coalesce(F.sum("_rows").over(by_bucket.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
+        F.lead("_first").over(by_bucket).alias("_after"),
+    )
+    return inside.join(starts, part).select(
+        *df.columns, (F.col("_before") + F.col("_place")).alias("_ordinal"), F.coalesce("_inside", "_after").alias("_next")
+    )
+
+
 def global_position(df: DataFrame, order: Sequence[Column], name: str = "seq") -> DataFrame:
     """Add the 1-based position of every row in a total order over the whole table.
 

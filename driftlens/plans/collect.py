@@ -14,10 +14,12 @@ from driftlens.functions.text import char_length, path_slug, text_hash
 from driftlens.functions.times import DEFAULT_ZONE, capture_instant, capture_local
 from driftlens.operators import fetch as FE
 from driftlens.operators import pages as P
+from driftlens.operators import runs as R
 from driftlens.operators.history import sample_snapshots
 from driftlens.operators.partitioning import shuffle_partitions
 from driftlens.session import run_dir
 from driftlens.sinks.index import INDEX_COLUMNS, artifact_paths, read_index_csv, write_index_csv
+from driftlens.sinks.tables import materialize
 from driftlens.sources import captures as CS
 from driftlens.sources import tables as T
 
@@ -95,3 +97,19 @@ def web_history_collect(spark: SparkSession, folder: str, out: str | None = None
     )
     write_index_csv(index.orderBy("slug", "timestamp"), f"{out}/index")
     return read_index_csv(spark, f"{out}/index")
+
+
+def web_history_runs(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """For every collection run, the captures that its settings ask for and the bodies fetched in it.
+
+    Stores them below ``out`` by run and outcome (``captures``), and lists those without a body with
+    their run and outcome (``rejects``).
+    """
+    out = out or run_dir(spark, "web_history_runs")
+    runs = T.collection_runs(spark, folder)
+    wanted = materialize(R.wanted_captures(runs, T.captures(spark, folder), T.tracked_pages(spark, folder)), f"{out}/wanted")
+    found = R.run_bodies(runs, wanted, T.fetches(spark, folder))
+    found.write.partitionBy("run_id", "outcome").parquet(f"{out}/captures")
+    stored = spark.read.schema(found.schema).parquet(f"{out}/captures")
+    stored.where("outcome <> 'ok'").drop("html").write.parquet(f"{out}/rejects")
+    return stored.select(*found.columns)

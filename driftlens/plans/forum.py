@@ -9,9 +9,11 @@ from driftlens.functions.forum import as_number, engagement, is_self_post, link_
 from driftlens.functions.keywords import Lexicon, bucket_counts, with_terms
 from driftlens.functions.times import epoch_month, nan_to_null
 from driftlens.operators import forum as FO
+from driftlens.operators import forum_bulk as FB
 from driftlens.operators.partitioning import spread
 from driftlens.session import run_dir
-from driftlens.sinks.forum import publish_forum
+from driftlens.sinks.forum import COMMENT_COLUMNS, POST_COLUMNS, publish_forum
+from driftlens.sinks.tables import materialize
 from driftlens.sources import tables as T
 
 
@@ -323,3 +325,34 @@ def first_response_time(spark: SparkSession, folder: str) -> DataFrame:
         F.avg(hours).alias("mean_hours_to_first_comment"),
         F.max(hours).alias("max_hours_to_first_comment"),
     )
+
+
+def forum_bulk_export(
+    spark: SparkSession,
+    folder: str,
+    post_limit: int = FO.DEFAULT_POST_LIMIT,
+    comment_limit: int = FO.DEFAULT_COMMENT_LIMIT,
+    with_comments: bool = True,
+    out: str | None = None,
+) -> DataFrame:
+    """Pull the newest posts and comments of every community and every author, and publish them.
+
+    Writes three tables below ``out``: posts with times and engagement, comments with times and
+    submission titles, and comments joined to those posts that their target took.  Returns one row per
+    target and record taken.
+    """
+    out = out or run_dir(spark, "forum_bulk_export")
+    posts, comments = _posts(spark, folder), _comments(spark, folder)
+    records = FO.union_records(*FO.add_post_ids(posts, comments if with_comments else comments.where(F.lit(False))))
+    materialize(FB.newest_of_all(records, {"post": post_limit, "comment": comment_limit}), f"{out}/taken", ["type"])
+    taken = FB.with_taken_posts(spark.read.parquet(f"{out}/taken"))
+
+    target = ["kind", "name", "pos"]
+    side = {kind: FO.add_times(taken.where(F.col("type") == kind)) for kind in ("post", "comment")}
+    made = materialize(FO.add_engagement(side["post"]).select(*target, "author", *POST_COLUMNS), f"{out}/posts")
+    wanted = side["comment"].select(FO.after_prefix(F.col("link_id"), FO.POST_PREFIX).alias("id")).distinct()
+    titled = FO.with_link_title(side["comment"], posts.join(wanted, "id", "left_semi"))
+    said = materialize(titled.select(*target, "author", "link_id", "post_taken", *COMMENT_COLUMNS), f"{out}/comments")
+    post = F.struct("title", "permalink", "subreddit", "engagement_score").alias("post")
+    said.where("post_taken").join(made.select("kind", "name", "post_id", post), ["kind", "name", "post_id"]).write.parquet(f"{out}/comments_posts")
+    return taken.select("kind", "name", "type", "pos", "id", "post_id", "post_taken")

@@ -13,6 +13,7 @@ from driftlens.functions.text import text_hash
 from driftlens.functions.times import DEFAULT_ZONE, capture_local
 from driftlens.operators.history import index_rows
 from driftlens.operators.partitioning import spread
+from driftlens.operators import passages as P
 from driftlens.sources import tables as T
 
 
@@ -96,3 +97,14 @@ def keyword_trends_by_year(spark: SparkSession, folder: str) -> DataFrame:
     return rows.groupBy("slug", "year", "bucket_pos", "bucket").agg(
         F.count(F.lit(1)).alias("snapshots"), F.sum("count").cast("long").alias("total")
     ).select("slug", "year", "bucket_pos", "bucket", "snapshots", "total")
+
+
+def passage_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Per page and passage of text: first and last version showing it, when it was dropped, and returns."""
+    return P.passage_history(T.snapshot_texts(spark, folder))
+
+
+def lexicon_candidates(spark: SparkSession, folder: str, top: int = 20, min_passages: int = 5) -> DataFrame:
+    """Per lexicon bucket, the words most tied to passages that mention it but missing from the lexicon."""
+    terms = T.lexicon(spark, folder)
+    return P.lexicon_candidates(T.snapshot_texts(spark, folder), Lexicon.from_dataframe(terms), terms, top, min_passages)

@@ -18,6 +18,8 @@ TABLES = (
     "forum_comments",
     "videos",
     "watchlist",
+    "collection_runs",
+    "video_scrapes",
 )
 
 CAPTURE_COLUMNS = ("url", "timestamp", "statuscode", "archive_url", "mimetype", "digest", "length")
@@ -66,3 +68,11 @@ def videos(spark: SparkSession, folder: str) -> DataFrame:
 
 def watchlist(spark: SparkSession, folder: str) -> DataFrame:
     return load(spark, folder, "watchlist")
+
+
+def collection_runs(spark: SparkSession, folder: str) -> DataFrame:
+    return load(spark, folder, "collection_runs")
+
+
+def video_scrapes(spark: SparkSession, folder: str) -> DataFrame:
+    return load(spark, folder, "video_scrapes")
