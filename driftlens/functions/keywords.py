@@ -29,7 +29,8 @@ class Lexicon:
     """Buckets in ``bucket_pos`` order, and the terms as a table.
 
     ``terms`` has word (the term's first word, which every match contains whole; empty if it has
-    none), idx (place of the bucket), pattern and times (how often the bucket lists the term).
+    none), idx (place of the bucket), pattern (null if the term is just that word) and times (how often
+    the bucket lists the term).
     """
 
     buckets: tuple[tuple[int, str], ...]
@@ -43,19 +44,27 @@ class Lexicon:
         term = F.lower("term")
         before = F.when(term.rlike(f"^{WORD_CHAR}"), F.lit(f"(?<!{WORD_CHAR})")).otherwise(F.lit(""))
         after = F.when(term.rlike(WORD_CHAR + r"\z"), F.lit(f"(?!{WORD_CHAR})")).otherwise(F.lit(""))
+        word = F.regexp_extract(term, WORD_CHAR + "+", 0)
         terms = df.where("bucket_pos is not null and term <> ''").select(
-            F.regexp_extract(term, WORD_CHAR + "+", 0).alias("word"),
+            word.alias("word"),
             (F.array_position(places, F.col("bucket_pos").cast("long")) - 1).cast("int").alias("idx"),
             # A lower-cased term cannot hold the \E that would end the quotation.
-            F.concat(before, F.lit(r"\Q"), term, F.lit(r"\E"), after).alias("pattern"),
+            F.when(term != word, F.concat(before, F.lit(r"\Q"), term, F.lit(r"\E"), after)).alias("pattern"),
         )
-        return Lexicon(buckets, terms.groupBy("word", "idx", "pattern").agg(F.count("*").alias("times")))
+        terms = terms.groupBy("word", "idx", "pattern").agg(F.count("*").alias("times"))
+        # Stored, so that Spark knows its size and moves no words of the texts while it is small.
+        return Lexicon(buckets, materialize(terms, run_dir(df.sparkSession, "lexicon") + "/terms"))
 
     @property
     def size(self) -> int:
         return len(self.buckets)
 
 
+def words_of(lowered: Column) -> Column:
+    """Runs of word characters of a lower-cased text."""
+    return F.regexp_extract_all(lowered, F.lit(WORD_CHAR + "+"), F.lit(0))
+
+
 def with_terms(rows: DataFrame, text: str, lexicon: Lexicon, keys: list[str] | None = None) -> DataFrame:
     """``rows`` with ``_terms``: the lexicon terms whose first word occurs in column ``text``.
 
@@ -65,9 +74,9 @@ def with_terms(rows: DataFrame, text: str, lexicon: Lexicon, keys: list[str] | N
     """
     own = keys or ["_text_key"]
     keyed = rows if keys else rows.withColumn("_text_key", F.xxhash64(text))
-    words = F.array_distinct(F.array_append(F.regexp_extract_all(F.lower(text), F.lit(WORD_CHAR + "+"), F.lit(0)), F.lit("")))
+    words = F.array_distinct(F.array_append(words_of(F.lower(text)), F.lit("")))
     found = keyed.select(*own, F.explode(words).alias("word")).join(lexicon.terms, "word").groupBy(*own).agg(
-        F.collect_set(F.struct("idx", "pattern", "times")).alias("_terms")
+        F.collect_set(F.struct("idx", "word", "pattern", "times")).alias("_terms")
     )
     out = keyed.join(materialize(found, run_dir(rows.sparkSession, "keyword_terms") + "/terms"), own, "left")
     return out if keys else out.drop("_text_key")
@@ -79,11 +88,20 @@ def bucket_counts(text: Column, lexicon: Lexicon, terms: Column | None = None) -
     ``terms`` are those that ``with_terms`` found for the row.
     """
     terms = F.col("_terms") if terms is None else terms
+
+    def found(t: Column, seen: Column) -> Column:
+        """Single words are counted by how much shorter the list of words gets without them."""
+        word = F.concat(F.lit("\0"), t["word"], F.lit("\0"))
+        less = F.octet_length(seen["words"]) - F.octet_length(F.replace(seen["words"], word, F.lit("")))
+        return F.when(t["pattern"].isNull(), F.floor(less / F.octet_length(word))).otherwise(F.regexp_count(seen["lowered"], t["pattern"]))
+
+    def count(seen: Column) -> Column:
+        return F.transform(terms, lambda t: F.struct(t["idx"].alias("idx"), (found(t, seen) * t["times"]).cast("long").alias("n")))
+
+    # The text is lower-cased and split once for all terms; the sums then fold over the short list of hits.
     lowered = F.lower(text)
-    # Each term is scanned once; the sums then fold over the short list of hits.
-    hits = F.transform(terms, lambda t: F.struct(
-        t["idx"].alias("idx"), (F.regexp_count(lowered, t["pattern"]) * t["times"]).cast("long").alias("n")
-    ))
+    words = F.concat(F.lit("\0"), F.array_join(words_of(lowered), "\0\0"), F.lit("\0"))
+    hits = F.element_at(F.transform(F.array(F.struct(lowered.alias("lowered"), words.alias("words"))), count), 1)
     zeros = F.array_repeat(F.lit(0).cast("long"), lexicon.size)
     sums = F.aggregate(
         hits, zeros, lambda acc, h: F.transform(acc, lambda x, j: x + F.when(j == h["idx"], h["n"]).otherwise(F.lit(0).cast("long")))

@@ -31,10 +31,11 @@ from driftlens.functions.times import (
     is_ts14,
     period_key,
 )
-from driftlens.operators.partitioning import clustered
+from driftlens.operators.partitioning import clustered, spread
 from driftlens.operators.diff import changed_line_count, diff_snippet, line_diff, signed_line_count
-from driftlens.operators.sequence import with_preceding
-from driftlens.session import ship_package
+from driftlens.operators.sequence import with_ordinal
+from driftlens.session import run_dir, ship_package
+from driftlens.sinks.tables import materialize
 
 SIGNIFICANT_DISTANCE = 0.05
 
@@ -80,54 +81,44 @@ def snapshot_versions(snapshots: DataFrame) -> DataFrame:
     return best.select("slug", "timestamp", *[F.col("v")[c].alias(c) for c in cols])
 
 
-def versions_for_pairs(snapshots: DataFrame, lexicon: Lexicon | None = None, zone: str = DEFAULT_ZONE) -> DataFrame:
-    """Versions with their features, partitioned by slug and capture day for the pairing window.
+def versions_for_pairs(snapshots: DataFrame, keep: list[str], lexicon: Lexicon | None = None, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """The chosen versions with slug, timestamp and the columns ``keep``, stored once.
 
-    The features (cleaned text, keyword counts) are computed after this shuffle, in as many tasks
-    as the session has shuffle partitions.  One (slug, day) holds at most one version per second,
-    so no window task grows with the data.
+    ``keep`` names columns of ``snapshots`` and features: the cleaned text (``clean``), its length and
+    line count (``chars``, ``lines``), the local capture time (``dt_local``) and, with a lexicon, its
+    bucket counts (``kw``).  Pairing, terms and counts then all start from the stored rows, so versions
+    are chosen once, whatever is derived from them.
     """
-    v = snapshot_versions(snapshots)
+    # Dealt by day into a fixed number of tasks, which the features need when versions are few.
+    v = clustered(snapshot_versions(snapshots).withColumn("_day", F.substring("timestamp", 1, DAY_BUCKET)), "slug", "_day")
+    features = {
+        "clean": strip_source_lines(F.col("text")), "chars": char_length(F.col("clean")),
+        "lines": F.size(split_lines(F.col("clean"))), "dt_local": capture_local(F.col("timestamp"), zone),
+    }
+    for name, value in features.items():
+        v = v.withColumn(name, value)
+    wanted = [c for c in keep if c != "kw"] + (["clean"] if lexicon is not None and "clean" not in keep else [])
+    v = materialize(v.select("slug", "timestamp", *wanted), run_dir(v.sparkSession, "versions"))
     if lexicon is not None:
-        v = with_terms(v, "text", lexicon, ["slug", "timestamp"])
-    return version_features(clustered(v.withColumn("_bkt", F.substring("timestamp", 1, DAY_BUCKET)), "slug", "_bkt"), lexicon, zone)
-
-
-def version_features(versions: DataFrame, lexicon: Lexicon | None, zone: str = DEFAULT_ZONE) -> DataFrame:
-    """Cleaned text, its length and line count, bucket counts and capture times per version."""
-    clean = strip_source_lines(F.col("text"))
-    out = (
-        versions.withColumn("clean", clean)
-        .withColumn("chars", char_length(F.col("clean")))
-        .withColumn("lines", F.size(split_lines(F.col("clean"))))
-        .withColumn("dt_local", capture_local(F.col("timestamp"), zone))
-    )
-    if lexicon is not None:
-        out = out.withColumn("kw", bucket_counts(F.col("clean"), lexicon))
-    return out
+        key = ["slug", "timestamp"]
+        counted = with_terms(spread(v.select(*key, "clean")), "clean", lexicon, key).select(*key, bucket_counts(F.col("clean"), lexicon).alias("kw"))
+        # Stored beside the texts, so that no later join or shuffle makes Spark count again.
+        v = v.join(materialize(counted, run_dir(v.sparkSession, "keyword_counts")), key)
+    return v.select("slug", "timestamp", *keep)
 
 
-def consecutive_pairs(versions: DataFrame, carry: list[str]) -> DataFrame:
+def consecutive_pairs(versions: DataFrame) -> DataFrame:
     """Each version with its predecessor in the same slug (ordered by timestamp) as struct ``a``.
 
-    The first version of a slug has no pair, so n versions give n - 1 rows.  The look-back runs over
-    slugs and timestamps alone.  Each version then learns which pairs it belongs to (one as the
-    later side, one as the earlier) and meets its partner there, so texts move once per side and
-    their features are computed once.  ``versions`` comes from ``versions_for_pairs``.
+    The first version of a slug has no pair, so n versions give n - 1 rows.  The order is found over
+    slugs and timestamps alone, per capture day, so that a hot page spreads over tasks.  Each version
+    then learns which pairs it belongs to (one as the later side, one as the earlier) and meets its
+    partner there, so texts move once per side.  ``versions`` comes from ``versions_for_pairs``.
     """
-    values = ["timestamp"] + [c for c in carry if c not in ("timestamp", "slug")]
-    keys = versions.select("slug", "timestamp", "_bkt")
-    links = with_preceding(keys, ["slug"], ["timestamp"], None, ["timestamp"], 1, "_a").where("_a1 is not null").select(
-        "slug", F.col("timestamp").alias("to"), F.explode(F.array("timestamp", "_a1.timestamp")).alias("member")
-    )
-    # One row per slug and day, the partitioning that the versions have already.
-    days = links.groupBy("slug", F.substring("member", 1, DAY_BUCKET).alias("_bkt")).agg(
-        F.collect_list(F.struct("member", "to")).alias("_links")
-    )
-    own = F.filter("_links", lambda x: x["member"] == F.col("timestamp"))
-    sides = versions.select("slug", "_bkt", "timestamp", F.struct(*values).alias("_side")).join(days, ["slug", "_bkt"]).select(
-        "slug", "timestamp", "_side", F.explode(F.transform(own, lambda x: x["to"])).alias("_to")
-    )
+    keys = with_ordinal(versions.select("slug", "timestamp"), ["slug"], "timestamp", F.substring("timestamp", 1, DAY_BUCKET))
+    links = keys.where("_next is not null").select("slug", F.col("_next").alias("_to"), F.explode(F.array("timestamp", "_next")).alias("timestamp"))
+    values = [c for c in versions.columns if c != "slug"]
+    sides = versions.select("slug", "timestamp", F.struct(*values).alias("_side")).join(links, ["slug", "timestamp"])
     later = F.col("timestamp") == F.col("_to")
     return clustered(sides, "slug", "_to").groupBy("slug", "_to").agg(
         F.first(F.when(later, F.col("_side")), ignorenulls=True).alias("_later"),
@@ -149,7 +140,7 @@ def pair_keys(pairs: DataFrame) -> DataFrame:
 
 def version_pairs(snapshots: DataFrame) -> DataFrame:
     """Pairs of consecutive versions carrying both cleaned texts (no keyword counts)."""
-    return consecutive_pairs(versions_for_pairs(snapshots), ["path", "archive_url", "clean"])
+    return consecutive_pairs(versions_for_pairs(snapshots, ["path", "archive_url", "clean"]))
 
 
 def shingle_distances(pairs: DataFrame) -> DataFrame:
@@ -168,8 +159,8 @@ def block_changes(snapshots: DataFrame) -> DataFrame:
     reuse that partitioning, so one shuffle suffices and a page with many versions spreads over
     its pairs.  Kinds absent from both versions give no row.
     """
-    feats = versions_for_pairs(snapshots).withColumn("blocks", labelled_blocks(F.col("clean")))
-    pairs = consecutive_pairs(feats, ["blocks"])
+    versions = versions_for_pairs(snapshots, ["clean"])
+    pairs = consecutive_pairs(versions.select("slug", "timestamp", labelled_blocks(F.col("clean")).alias("blocks")))
 
     def side(blocks: Column, before: int) -> Column:
         return F.transform(
@@ -212,9 +203,8 @@ def pair_report(
     into one ``delta_<bucket>`` column per bucket.
     """
     ship_package(snapshots.sparkSession)
-    feats = versions_for_pairs(snapshots, lexicon, zone)
-    carry = ["path", "archive_url", "clean", "chars", "lines", "kw", "taglines", "dt_local"]
-    pairs = shingle_distances(consecutive_pairs(feats, carry))
+    keep = ["path", "archive_url", "clean", "chars", "lines", "kw", "taglines", "dt_local"]
+    pairs = shingle_distances(consecutive_pairs(versions_for_pairs(snapshots, keep, lexicon, zone)))
     a = F.col("a")
     diff = line_diff(
         a["clean"],

@@ -28,8 +28,7 @@ def _lexicon(spark: SparkSession, folder: str) -> Lexicon:
 
 def consecutive_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Each stored version paired with its predecessor in the same slug."""
-    feats = H.versions_for_pairs(_snapshots(spark, folder))
-    return H.pair_keys(H.consecutive_pairs(feats, ["path", "archive_url"]))
+    return H.pair_keys(H.consecutive_pairs(H.versions_for_pairs(_snapshots(spark, folder), ["path", "archive_url"])))
 
 
 def _distances(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,8 +75,7 @@ def top_changes_by_distance(spark: SparkSession, folder: str, k: int = TOP_K) ->
 
 def tagline_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Added, removed and changed taglines between consecutive versions."""
-    feats = H.versions_for_pairs(_snapshots(spark, folder))
-    pairs = H.consecutive_pairs(feats, ["taglines"])
+    pairs = H.consecutive_pairs(H.versions_for_pairs(_snapshots(spark, folder), ["taglines"]))
     tl = tagline_diff(F.col("a.taglines"), F.col("taglines"))
     return pairs.select(
         "slug",
@@ -90,8 +88,7 @@ def tagline_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def _keyword_pairs(spark: SparkSession, folder: str) -> tuple[DataFrame, Lexicon]:
     lex = _lexicon(spark, folder)
-    feats = H.versions_for_pairs(_snapshots(spark, folder), lex)
-    pairs = H.consecutive_pairs(feats, ["kw"]).withColumn(
+    pairs = H.consecutive_pairs(H.versions_for_pairs(_snapshots(spark, folder), ["kw"], lex)).withColumn(
         "deltas", F.zip_with(F.col("kw"), F.col("a.kw"), lambda x, y: x - y)
     )
     return pairs, lex
@@ -315,12 +312,10 @@ def topic_first_mentions(spark: SparkSession, folder: str) -> DataFrame:
     over them and the most in one version; when a site took up a topic and whether it kept it.
 
     Counts use the same cleaned text and word-bounded matching as the keyword deltas.  Each version
-    is counted once (the same dedupe as the version pairs).  The counts are exploded where they are
-    computed, and times are aggregated as integers, so the grouped step is a hash aggregate that
-    combines map-side; a slug holding most versions does not gather its rows in one task.
+    is counted once (the same dedupe as the version pairs).  Times are aggregated as integers, so the
+    grouped step is a hash aggregate that combines map-side; a slug holding most versions does not
+    gather its rows in one task.
     """
-    from driftlens.functions.keywords import bucket_counts
-
     lex = _lexicon(spark, folder)
     if lex.size == 0:
         return spark.createDataFrame(
@@ -328,12 +323,8 @@ def topic_first_mentions(spark: SparkSession, folder: str) -> DataFrame:
             "slug string, bucket_pos int, bucket string, versions long, first_seen string, "
             "last_seen string, mentions long, peak long",
         )
-    # Only the columns the dedupe and the counting need reach the scan.  The versions come
-    # partitioned by slug and capture day into the session's shuffle-partition count, so the
-    # counting is spread over that many tasks (adaptive coalescing cannot squeeze it into few).
-    v = H.versions_for_pairs(_snapshots(spark, folder).select("path", "timestamp", "text", "collected_at"), lex)
-    counts = bucket_counts(F.col("clean"), lex)
-    per = v.select("slug", F.col("timestamp").cast("long").alias("ts"), F.posexplode(counts).alias("idx", "n"))
+    v = H.versions_for_pairs(_snapshots(spark, folder), ["kw"], lex)
+    per = v.select("slug", F.col("timestamp").cast("long").alias("ts"), F.posexplode("kw").alias("idx", "n"))
     agg = per.where(F.col("n") > 0).groupBy("slug", "idx").agg(
         F.count(F.lit(1)).alias("versions"),
         F.min("ts").alias("first"),
