@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -24,7 +22,6 @@ PER_LANGUAGE = 1_000
 FEATURES = 4_096
 UNKNOWN = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
 _IDENTITY = np.arange(256, dtype=np.uint64) + np.uint64(1)
 
 
@@ -95,7 +92,7 @@ def _predict(model: dict):
         for batch in batches:
             texts = [t or "" for t in batch.column("text").to_pylist()]
             langs, scores = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
-            known = [i for i, t in enumerate(texts) if model and _LETTER.search(t)]
+            known = [i for i, t in enumerate(texts) if model and any(map(str.isalpha, t))]
             for at in range(0, len(known), 256):
                 rows = np.array(known[at : at + 256])
                 x = features([texts[i] for i in rows])

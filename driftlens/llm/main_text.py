@@ -84,7 +84,8 @@ class _Page:
                 if name == "li" and self.tag[stack[-1]] == "li":
                     close("li")
             if name in VOID:
-                self._text.append(" ")
+                # Images and break opportunities stand inside words and lines without parting them.
+                self._text.append(" " if name in ("br", "hr") else "")
                 continue
             self.tag.append(name)
             self.parent.append(stack[-1])

@@ -7,21 +7,24 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def sample(rows: DataFrame, label: str, per_label: int, *key: str | Column) -> DataFrame:
     """About ``per_label`` rows of each value of ``label``, or all of a rarer one; never over twice that.
 
-    The choice follows a hash of ``key``, so it is the same in every run.
+    Rows with equal ``key`` count once, so copies cannot crowd out anything else.  The choice follows
+    a hash of ``key``, so it is the same in every run.  Only labels and hashes are moved to choose.
     """
-    rows = rows.where(F.col(label).isNotNull())
-    counts = rows.groupBy(label).agg(F.count("*").alias("_n"))
-    share = F.pmod(F.xxhash64(*key), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    # One row per label, and a model holds weights for each of them: small enough to send, so no text moves.
-    picked = rows.join(F.broadcast(counts), label).where(share * F.col("_n") < per_label).drop("_n")
-    return picked.limit(2 * per_label * max(1, counts.count()))
+    rows = rows.where(F.col(label).isNotNull()).withColumn("_key", F.xxhash64(*key))
+    keys = rows.select(label, "_key").distinct()
+    counts = keys.groupBy(label).agg(F.count("*").alias("_n"))
+    share = F.pmod("_key", F.lit(1 << 30)) / F.lit(float(1 << 30))
+    # One row per label, and a model holds weights for each of them: small enough to send.
+    picked = keys.join(F.broadcast(counts), label).where(share * F.col("_n") < per_label).drop("_n")
+    picked = picked.withColumn("_place", F.row_number().over(Window.partitionBy(label).orderBy("_key"))).where(F.col("_place") <= 2 * per_label)
+    return rows.join(F.broadcast(picked.drop("_place")), [label, "_key"]).dropDuplicates([label, "_key"]).select(*[c for c in rows.columns if c != "_key"])
 
 
 def fit(rows: DataFrame, train: Callable[[pa.Table], dict[str, np.ndarray]]) -> dict[str, np.ndarray]:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from driftlens.llm import decontamination, graded_quality, language_id, near_duplicates, packing, quality_rules, secret_scan
 from driftlens.llm.main_text import extract_main_text, main_text
+from driftlens.llm.training import sample
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars int, host string"
 
@@ -134,7 +135,7 @@ def test_private_keys_are_masked_whole(spark):
 def test_languages_and_grades_of_held_out_documents(spark, data_root):
     documents = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     train, test = documents.where("doc_id % 3 > 0"), documents.where("doc_id % 3 = 0")
-    odd = spark.createDataFrame([(-1, None), (-2, ""), (-3, "12 !?")], "doc_id long, text string")
+    odd = spark.createDataFrame([(-1, None), (-2, ""), (-3, "12 !?"), (-4, "½ ²")], "doc_id long, text string")
     got = language_id.identify(test.select("doc_id", "text").unionByName(odd), train)
     assert {(r.lang_pred, r.score) for r in got.where("doc_id < 0").collect()} == {("und", 0.0)}
     assert got.join(test, "doc_id").where("lang_pred = lang").count() >= 0.97 * test.count()
@@ -143,7 +144,15 @@ def test_languages_and_grades_of_held_out_documents(spark, data_root):
     rated = documents.join(labels, "doc_id").withColumn("grade", F.expr("if(toxic = 1, 0, 1 + quality)"))
     graded = graded_quality.grade(rated.where("doc_id % 3 = 0"), rated.where("doc_id % 3 > 0"), 2).join(rated, "doc_id")
     assert graded.where("(tail_probability >= 0.5) = (grade = 2)").count() >= 0.9 * graded.count()
-    assert graded_quality.grade(odd, rated.limit(0), 2).where("expected_grade is null").count() == 3
+    assert graded_quality.grade(odd, rated.limit(0), 2).where("expected_grade is null").count() == 4
+
+
+def test_copies_do_not_crowd_out_other_labels(spark):
+    rows = spark.range(20_000).selectExpr("'one text many times' as text", "'en' as lang").unionByName(
+        spark.createDataFrame([(_prose(i, 9), "fr") for i in range(50)] + [(_prose(i, 9), "de") for i in range(2000)] + [("x", None)], "text string, lang string")
+    )
+    counts = {r["lang"]: r["count"] for r in sample(rows, "lang", 300, "text").groupBy("lang").count().collect()}
+    assert counts["en"] == 1 and counts["fr"] == 50 and 200 < counts["de"] <= 600 and len(counts) == 3
 
 
 PAGE = """<html><head><title>T</title><style>p{}</style></head><body class="page"><header>Site</header><nav><a href=x>Menu</a></nav>
@@ -156,6 +165,7 @@ PAGE = """<html><head><title>T</title><style>p{}</style></head><body class="page
 def test_main_text(spark):
     assert main_text(PAGE) == "A & B First, with bold text, and more. Second one, longer than the first, as it goes on."
     assert main_text("<article><h1>x</h1><section><p>a</p></section><section><p>b, c, d</p></section></article>") == "x a b, c, d"
+    assert main_text("<p>extra<wbr>ordinary<img src=x>, a<br>b<input>c") == "extraordinary, a bc"
     assert main_text("<div>" * 50_000 + "deep") == "deep"
     df = spark.createDataFrame([(1, "u", None), (2, None, ""), (2, None, "<p>x < y"), (None, "v", "<nav>menu</nav>")], "page_id long, url string, html string")
     assert sorted(r.text for r in extract_main_text(df).collect()) == ["", "", "", "x < y"]
