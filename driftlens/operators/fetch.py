@@ -62,9 +62,11 @@ def capture_bodies(captures: DataFrame, fetches: DataFrame) -> DataFrame:
 
     ``ok`` is true when some fetch gave status 200 and a non-empty body; the latest such body is
     attached.  Otherwise the latest fetch names the reason, or ``not fetched`` when there was none.
+    Fetches of other URLs are left out before any body is grouped.
     """
     distinct = captures.groupBy("archive_url").agg(F.min(F.struct("path", "timestamp")).alias("c"))
-    s = fetch_summary(fetches.select("archive_url", "status", "html", "fetched_at"))
+    asked = fetches.join(distinct.select("archive_url"), "archive_url", "left_semi")
+    s = fetch_summary(asked.select("archive_url", "status", "html", "fetched_at"))
     joined = distinct.join(s, "archive_url", "left")
     ok = F.col("ok_attempts").isNotNull() & (F.col("ok_attempts") > 0)
     reason = (

@@ -41,20 +41,22 @@ TAGLINE_MAX = 500
 MAIN_SELECTORS = ["main", "[role='main']", ".main-content", ".content"]
 
 
-def parse_pages(pages: DataFrame, key: str = "archive_url", html: str = "html") -> DataFrame:
-    """``(key, page)`` with the parsed page struct; the only Python step of extraction."""
+def parse_pages(pages: DataFrame, keep: tuple[str, ...] = ("archive_url",), html: str = "html") -> DataFrame:
+    """The columns ``keep`` and ``page``, the parsed page struct; the only Python step of extraction.
+
+    What is needed beside the page travels through, so that results need no join back to their input.
+    """
     ship_package(pages.sparkSession)
-    out_schema = StructType([StructField(key, StringType()), StructField("page", PAGE)])
-    arrow_schema = to_arrow_schema(out_schema)
+    rows = pages.select(*dict.fromkeys([*keep, html]))
+    out_schema = StructType([*rows.select(*keep).schema, StructField("page", PAGE)])
+    page_type = to_arrow_schema(StructType([StructField("page", PAGE)])).field("page").type
 
     def run(batches):
         for b in batches:
-            d = b.to_pydict()
-            yield pa.RecordBatch.from_pydict(
-                {key: d[key], "page": [page_elements(h) for h in d[html]]}, schema=arrow_schema
-            )
+            parsed = pa.array([page_elements(h) for h in b.column(html).to_pylist()], page_type)
+            yield pa.RecordBatch.from_arrays([*[b.column(c) for c in keep], parsed], [*keep, "page"])
 
-    return pages.select(key, html).mapInArrow(run, out_schema)
+    return rows.mapInArrow(run, out_schema)
 
 
 def _kind(pred: Callable[[Column], Column]) -> Column:

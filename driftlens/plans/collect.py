@@ -25,17 +25,24 @@ from driftlens.sources import tables as T
 
 
 def collected_snapshots(
-    spark: SparkSession, folder: str, mode: str = "monthly", zone: str = DEFAULT_ZONE
+    spark: SparkSession,
+    folder: str,
+    mode: str = "monthly",
+    zone: str = DEFAULT_ZONE,
+    start: str = CS.DEFAULT_START,
+    end: str = CS.DEFAULT_END,
 ) -> tuple[DataFrame, DataFrame]:
-    """Index rows with text and html of sampled captures, and the sampled captures without a body."""
-    scan = CS.capture_scan(T.captures(spark, folder), T.tracked_pages(spark, folder))
+    """Index rows with text and html of sampled captures, and the sampled captures without a body.
+
+    Captures from ``start`` to ``end`` (``yyyyMMdd``) are sampled ``yearly``, ``quarterly`` or
+    ``monthly``; any other mode takes them all.
+    """
+    scan = CS.capture_scan(T.captures(spark, folder), T.tracked_pages(spark, folder), start, end)
     sampled = sample_snapshots(scan, mode)
     bodies = FE.capture_bodies(sampled.select("path", "timestamp", "archive_url"), T.fetches(spark, folder))
     good = bodies.where(F.col("ok"))
     rejects = bodies.where(~F.col("ok")).select("archive_url", "path", "timestamp", "reason")
-    parsed = P.parse_pages(good.select("archive_url", "html").repartition(shuffle_partitions(good))).join(
-        good.select("archive_url", "path", "timestamp", "html"), "archive_url"
-    )
+    parsed = P.parse_pages(good.repartition(shuffle_partitions(good)), ("archive_url", "path", "timestamp", "html"))
     slug = path_slug(F.col("path"))
     html_path, text_path = artifact_paths(slug, F.col("timestamp"))
     rows = parsed.select(
@@ -64,14 +71,21 @@ def snapshot_index(spark: SparkSession, folder: str) -> DataFrame:
     return rows.select(*INDEX_COLUMNS)
 
 
-def web_history_collect(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Run the collection: store bodies and texts, write the index CSV and the rejects; return the index.
+def web_history_collect(
+    spark: SparkSession,
+    folder: str,
+    out: str | None = None,
+    mode: str = "monthly",
+    start: str = CS.DEFAULT_START,
+    end: str = CS.DEFAULT_END,
+) -> DataFrame:
+    """Run the collection over a date range with a sampling mode: store bodies and texts, write the index CSV and the rejects; return the index.
 
     The store is Parquet partitioned by capture year (``store``); the index is CSV (``index``);
     sampled captures without a usable body are listed with their reason (``rejects``).
     """
     out = out or run_dir(spark, "web_history_collect")
-    rows, rejects = collected_snapshots(spark, folder)
+    rows, rejects = collected_snapshots(spark, folder, mode, start=start, end=end)
     rows.select(
         "slug", "timestamp", "path", "archive_url", "html", "text", "taglines",
         F.substring("timestamp", 1, 4).alias("year"),

@@ -145,24 +145,38 @@ def forum_export(spark: SparkSession, folder: str, out: str | None = None) -> Da
     return publish_forum(_pull(posts, comments), out or run_dir(spark, "forum_export"))
 
 
-def forum_user_export(spark: SparkSession, folder: str, author: str | None = None, out: str | None = None) -> DataFrame:
+def forum_user_export(
+    spark: SparkSession,
+    folder: str,
+    author: str | None = None,
+    out: str | None = None,
+    post_limit: int = FO.DEFAULT_POST_LIMIT,
+    comment_limit: int = FO.DEFAULT_COMMENT_LIMIT,
+    with_comments: bool = True,
+) -> DataFrame:
     """Publish the three tables for one author's newest posts and comments."""
     if author is None:
         both = _posts(spark, folder).select("author").unionByName(_comments(spark, folder).select("author"))
         author = busiest(both, "author")
-    posts = user_posts(spark, folder, author)
-    comments = user_comments(spark, folder, author)
+    posts = user_posts(spark, folder, author, post_limit)
+    comments = user_comments(spark, folder, author, comment_limit if with_comments else 0)
     return publish_forum(_pull(posts, comments), out or run_dir(spark, "forum_user_export"))
 
 
 def forum_community_export(
-    spark: SparkSession, folder: str, community: str | None = None, out: str | None = None
+    spark: SparkSession,
+    folder: str,
+    community: str | None = None,
+    out: str | None = None,
+    post_limit: int = FO.DEFAULT_POST_LIMIT,
+    comment_limit: int = FO.DEFAULT_COMMENT_LIMIT,
+    with_comments: bool = True,
 ) -> DataFrame:
     """Publish the three tables for one community's newest posts and comments."""
     if community is None:
         community = busiest(_posts(spark, folder).select("subreddit"), "subreddit")
-    posts = community_posts(spark, folder, community)
-    comments = community_comments(spark, folder, community)
+    posts = community_posts(spark, folder, community, post_limit)
+    comments = community_comments(spark, folder, community, comment_limit if with_comments else 0)
     return publish_forum(_pull(posts, comments), out or run_dir(spark, "forum_community_export"))
 
 

@@ -55,13 +55,14 @@ def _stored_report(spark: SparkSession, folder: str, out: str) -> tuple[DataFram
     return spark.read.parquet(f"{out}/_pairs"), lex
 
 
-def report_tables(spark: SparkSession, folder: str, out: str, fmt: str = "parquet") -> DataFrame:
+def report_tables(spark: SparkSession, folder: str, out: str, fmt: str = "parquet", threshold: float = H.SIGNIFICANT_DISTANCE) -> DataFrame:
     """Write the five report tables below ``out``; the magnitude tables only when changes exist.
 
+    A change counts if its rounded distance reaches ``threshold``, here and in the other reports.
     Returns a manifest: table, path and row count of every table written.
     """
     report, lex = _stored_report(spark, folder, out)
-    sig = H.significant(report)
+    sig = H.significant(report, threshold)
     from driftlens.plans.texts import keyword_trend_rows
 
     tables = {
@@ -79,28 +80,32 @@ def report_tables(spark: SparkSession, folder: str, out: str, fmt: str = "parque
     return manifest
 
 
-def report_export(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def report_export(spark: SparkSession, folder: str, out: str | None = None, threshold: float = H.SIGNIFICANT_DISTANCE) -> DataFrame:
     """Write the five web-history report tables as CSV; returns the manifest."""
-    return report_tables(spark, folder, out or run_dir(spark, "report_export"), "csv")
+    return report_tables(spark, folder, out or run_dir(spark, "report_export"), "csv", threshold)
 
 
-def change_log(spark: SparkSession, folder: str, out: str | None = None, generated: datetime | None = None) -> DataFrame:
+def change_log(
+    spark: SparkSession, folder: str, out: str | None = None, generated: datetime | None = None, threshold: float = H.SIGNIFICANT_DISTANCE
+) -> DataFrame:
     """Write the Markdown change log and return its pieces in document order."""
     out = out or run_dir(spark, "change_log")
     report, lex = _stored_report(spark, folder, out)
-    sig = H.significant(report)
-    lines = change_log_lines(sig, H.top_delta_text(F.col("deltas"), lex), generated)
+    sig = H.significant(report, threshold)
+    lines = change_log_lines(sig, H.top_delta_text(F.col("deltas"), lex), generated, threshold)
     return write_change_log(lines, f"{out}/change_log.md").select("section", "slug", "from_ts", "text")
 
 
-def web_history_report(spark: SparkSession, folder: str, out: str | None = None, generated: datetime | None = None) -> DataFrame:
+def web_history_report(
+    spark: SparkSession, folder: str, out: str | None = None, generated: datetime | None = None, threshold: float = H.SIGNIFICANT_DISTANCE
+) -> DataFrame:
     """The report stage: pair report, significant changes, keyword trends, magnitude tables and
     change log, all written below one run folder; returns the manifest of tables."""
     out = out or run_dir(spark, "web_history_report")
-    manifest = report_tables(spark, folder, out)
+    manifest = report_tables(spark, folder, out, threshold=threshold)
     report = spark.read.parquet(f"{out}/_pairs")
     lex = Lexicon.from_dataframe(T.lexicon(spark, folder))
-    lines = change_log_lines(H.significant(report), H.top_delta_text(F.col("deltas"), lex), generated)
+    lines = change_log_lines(H.significant(report, threshold), H.top_delta_text(F.col("deltas"), lex), generated, threshold)
     write_change_log(lines, f"{out}/change_log.md")
     log = spark.read.text(f"{out}/change_log.md").agg(F.count(F.lit(1)).alias("rows")).select(
         F.lit("change_log").alias("table"), F.lit(f"{out}/change_log.md").alias("path"), "rows"

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from driftlens.functions.times import DEFAULT_ZONE
 from driftlens.operators import forum as FO
+from driftlens.sinks.tables import materialize
 
 POST_COLUMNS = [
     "post_id", "id", "created_utc", "created_dt_utc", "created_dt_ch", "subreddit", "title",
@@ -37,10 +38,12 @@ def forum_tables(records: DataFrame, zone: str = DEFAULT_ZONE) -> dict[str, Data
 def publish_forum(records: DataFrame, out: str, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Write the three tables as Parquet below ``out``, oldest first (missing times last).
 
+    The pull itself is stored first (``records``), so that it runs once for all three.
     Returns one row per table with its name, row count and location, read from the written files.
     """
     spark = records.sparkSession
     sizes = None
+    records = materialize(records, f"{out}/records")
     for name, df in forum_tables(records, zone).items():
         path = f"{out}/{name}"
         df.orderBy(F.col("created_utc").asc_nulls_last(), F.col("id")).write.parquet(path)

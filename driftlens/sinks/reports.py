@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from driftlens.operators.history import SIGNIFICANT_DISTANCE
 from driftlens.operators.reports import category_share, magnitude_overall
+from driftlens.sinks.tables import materialize
 
 CSV_OPTIONS = {
     "header": "true",
@@ -108,6 +109,7 @@ def change_log_lines(changes: DataFrame, top_deltas: Column, generated: datetime
 
 def write_change_log(lines: DataFrame, path: str) -> DataFrame:
     """Write the change log as text, pieces in order across part files; returns the pieces read back."""
-    ordered = lines.orderBy("section", "slug", "from_ts")
-    ordered.select("text").write.text(path)
-    return ordered
+    order = ["section", "slug", "from_ts"]
+    pieces = materialize(lines, f"{path}.pieces").orderBy(*order)
+    pieces.select("text").write.text(path)
+    return pieces
