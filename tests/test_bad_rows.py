@@ -46,6 +46,7 @@ def test_line_diff_counts_alike_at_any_length(spark):
 
 
 def test_comment_export_can_be_written(spark, sf0001, tmp_path):
-    video_comments_export(spark, sf0001).write.parquet(str(tmp_path / "out"))
-    assert spark.read.parquet(str(tmp_path / "out")).count() > 0
+    found = video_comments_export(spark, sf0001)
+    found.write.parquet(str(tmp_path / "out"))
+    assert found.sparkSession.read.parquet(str(tmp_path / "out")).count() > 0
     assert spark.conf.get("spark.sql.caseSensitive") == "false"
