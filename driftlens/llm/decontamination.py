@@ -2,11 +2,13 @@
 
 By the q-gram lemma an item of m characters that occurs with at most e edits shares at least
 m + 1 - q - q*e of its q-grams with the place, all on neighbouring diagonals.  Overlapping bands of
-diagonals are counted, and only bands that reach the bound are aligned.
+diagonals are counted, and only bands that reach the bound are aligned.  Shorter items take a smaller
+q, so that the bound holds for every item that may have edits at all.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import reduce
 
@@ -16,71 +18,105 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftlens.llm.hashing import as_bytes, ascii_lower, grams
+from driftlens.llm.storage import free_name
 from driftlens.session import ship_package
 
-Q = 12
-EDIT_PERCENT = 5
+Q = 10
+EDIT_PERCENT = 8
+# Longer runs of one character, such as rules drawn with dashes, count as this long.
+LONGEST_RUN = 10
 # Benchmark text that is indexed, sent to the executors and searched at a time.
 BLOCK_BYTES = 1 << 20
+# Shared q-grams that are counted at a time; periodic texts have very many.
+HITS = 1 << 21
 
 _IDENTITY = np.arange(256, dtype=np.uint64) + np.uint64(1)
 _PLACE = 1 << 32
+# Letters and digits beside a match: ASCII, or two bytes long (Latin, Greek, Cyrillic, Hebrew, Arabic).
+_NO_WORD_BEFORE = rb"(?<![0-9a-z])(?<![\xc3-\xdf][\x80-\xbf])"
+_NO_WORD_AFTER = rb"(?![0-9a-z\xc3-\xdf])"
 
 
 def normalised(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """Lower-cased bytes with white space narrowed to single blanks, and where each byte came from."""
+    """Lower-cased bytes with white space narrowed to single blanks and long runs of a character
+    shortened, and where each byte came from."""
     data = ascii_lower(as_bytes(text))
     data = np.where((data >= 9) & (data <= 13), np.uint8(32), data)
-    at = np.flatnonzero((data != 32) | np.concatenate([[False], data[:-1] != 32]))
+    place = np.arange(len(data))
+    run = place - np.maximum.accumulate(np.where(np.diff(data, prepend=0) != 0, place, 0))
+    at = np.flatnonzero(run < np.where(data == 32, 1, LONGEST_RUN))
     return data[at], at
 
 
-class Index:
-    """q-grams of a block of items."""
+def whole_words(text: bytes) -> re.Pattern:
+    """``text`` where it does not continue a word; a side that is no letter or digit may touch anything."""
+    before = _NO_WORD_BEFORE if re.match(rb"[0-9a-z\xc3-\xdf]", text) else b""
+    after = _NO_WORD_AFTER if re.search(rb"(?:[0-9a-z]|[\xc3-\xdf][\x80-\xbf])\Z", text) else b""
+    return re.compile(before + re.escape(text) + after)
 
-    def __init__(self, items: list[tuple[int, str]]):
-        found = [(i, normalised(t.strip())[0]) for i, t in items if t and t.strip()]
-        self.ids = [i for i, _ in found]
-        self.texts = [t for _, t in found]
-        sizes = np.array([len(t) for t in self.texts], np.int64)
-        self.edits = sizes * EDIT_PERCENT // 100
-        # Items too short for the lemma to bind must occur unchanged.
-        self.edits = np.where(sizes + 1 - Q - Q * self.edits < 1, 0, self.edits)
-        self.least = np.maximum(1, sizes + 1 - Q - Q * self.edits)
-        hashes = [grams(_IDENTITY[t], min(Q, len(t))) for t in self.texts]
+
+class Grams:
+    """Where the q-grams of some items stand."""
+
+    def __init__(self, q: int, items: list[int], texts: list[np.ndarray], edits: np.ndarray):
+        self.q, self.edits = q, edits
+        self.least = np.array([len(t) for t in texts]) + 1 - q - q * edits
+        hashes = [grams(_IDENTITY[texts[i]], q) for i in items]
         counts = [len(h) for h in hashes]
-        every = np.concatenate(hashes) if hashes else np.zeros(0, np.uint64)
+        every = np.concatenate(hashes)
         order = np.argsort(every, kind="stable")
-        self.item = np.repeat(np.arange(len(counts)), counts)[order]
-        self.place = np.concatenate([np.arange(c) for c in counts])[order] if counts else order
+        self.item = np.repeat(items, counts)[order]
+        self.place = np.concatenate([np.arange(c) for c in counts])[order]
         self.grams, self.first, self.count = np.unique(every[order], return_index=True, return_counts=True)
-        self.short = [i for i, t in enumerate(self.texts) if len(t) < Q]
         self.maybe = np.zeros(1 << 20, bool)
         self.maybe[(self.grams >> np.uint64(44)).astype(np.int64)] = True
 
-    def bands(self, data: np.ndarray) -> list[tuple[int, int, int]]:
-        """(item, lowest diagonal, highest diagonal) of every band that reaches its item's bound."""
-        hashes = grams(_IDENTITY[data], Q)
+    def bands(self, data: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """(item, lowest diagonal, highest diagonal) of every stretch of bands that reach the item's bound."""
+        hashes = grams(_IDENTITY[data], self.q)
         at = np.flatnonzero(self.maybe[(hashes >> np.uint64(44)).astype(np.int64)])
-        if not len(at) or not len(self.grams):
-            return []
         slot = np.minimum(np.searchsorted(self.grams, hashes[at]), len(self.grams) - 1)
         real = self.grams[slot] == hashes[at]
         at, slot = at[real], slot[real]
+        if not len(at):
+            return
+        total = np.cumsum(self.count[slot])
+        cuts = np.searchsorted(total, np.arange(HITS, total[-1], HITS))
+        parts = [self._hits(a, s) for a, s in zip(np.split(at, cuts), np.split(slot, cuts)) if len(a)]
+        keys, hits = parts[0]
+        if len(parts) > 1:
+            keys, where = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
+            hits = np.bincount(where, np.concatenate([h for _, h in parts]))
+        keys = keys[hits >= self.least[keys // _PLACE]]
+        # Neighbouring bands are aligned together.
+        for group in np.split(keys, np.flatnonzero(np.diff(keys) > 2) + 1) if len(keys) else ():
+            item, step = int(group[0] // _PLACE), 2 * int(self.edits[group[0] // _PLACE]) + 1
+            low, high = int(group[0] % _PLACE), int(group[-1] % _PLACE)
+            yield item, low * step - (1 << 20), (high + 2) * step - 1 - (1 << 20)
+
+    def _hits(self, at: np.ndarray, slot: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Shared q-grams per item and band, both in one number."""
         times = self.count[slot]
         each = np.repeat(self.first[slot] - (np.cumsum(times) - times), times) + np.arange(times.sum())
-        item, place = self.item[each], self.place[each]
-        diagonal = np.repeat(at, times) - place + (1 << 20)
+        item = self.item[each]
+        diagonal = np.repeat(at, times) - self.place[each] + (1 << 20)
         # A match spans 2e + 1 diagonals; bands twice as wide that half overlap hold every such span.
-        step = 2 * self.edits[item] + 1
-        band = diagonal // step
-        key = np.concatenate([item * _PLACE + band, item * _PLACE + np.maximum(band - 1, 0)])
-        keys, hits = np.unique(key, return_counts=True)
-        item, band = keys // _PLACE, keys % _PLACE
-        good = hits >= self.least[item]
-        return [(i, b * (2 * e + 1) - (1 << 20), (b + 2) * (2 * e + 1) - 1 - (1 << 20)) for i, b, e in zip(
-            item[good].tolist(), band[good].tolist(), self.edits[item[good]].tolist()
-        )]
+        band = diagonal // (2 * self.edits[item] + 1)
+        return np.unique(np.concatenate([item * _PLACE + band, item * _PLACE + np.maximum(band - 1, 0)]), return_counts=True)
+
+
+class Index:
+    """A block of items: short ones as patterns, the others by their q-grams."""
+
+    def __init__(self, items: list[tuple[int, str]]):
+        found = [(i, normalised(t.strip())[0]) for i, t in items if t and any(c.isalnum() for c in t)]
+        self.ids = [i for i, _ in found]
+        self.texts = [t for _, t in found]
+        sizes = np.array([len(t) for t in self.texts], np.int64)
+        self.edits = sizes * EDIT_PERCENT // 100
+        self.short = {i: whole_words(self.texts[i].tobytes()) for i in np.flatnonzero(self.edits == 0).tolist()}
+        q = np.where(self.edits > 0, np.minimum(Q, sizes // (1 + self.edits)), 0)
+        self.tables = [Grams(n, np.flatnonzero(q == n).tolist(), self.texts, self.edits) for n in np.unique(q).tolist() if n]
 
 
 def align(item: np.ndarray, data: np.ndarray, low: int, high: int) -> tuple[int, int, int]:
@@ -110,10 +146,10 @@ def _matches(index: Index, text: str | None) -> Iterator[tuple[int, int, int, in
     """(item id, start, end, edits) in code points, the best place of each item that occurs."""
     data, source = normalised(text)
     whole, best = data.tobytes(), {}
-    for i in index.short:
-        if (at := whole.find(index.texts[i].tobytes())) >= 0:
-            best[i] = (0, at, at + len(index.texts[i]))
-    for i, low, high in index.bands(data) if len(data) >= Q else ():
+    for i, pattern in index.short.items():
+        if found := pattern.search(whole):
+            best[i] = (0, *found.span())
+    for i, low, high in (band for table in index.tables for band in table.bands(data)):
         if i in best and best[i][0] == 0:
             continue
         item = index.texts[i]
@@ -155,10 +191,12 @@ def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
 def contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Each benchmark item found in a document: (doc_id, item_id, start, end, edits), clean ones absent.
 
-    An item occurs if some stretch of the text equals it up to 5 % of its length in edits, ignoring
-    ASCII case and the kind of white space; the best place is given in code points, end exclusive.
-    ``benchmark`` (item_id, text) is searched in blocks of bounded size.  Null or blank items and
-    null texts match nothing; a repeated row repeats its matches; other columns are ignored.
+    An item occurs if some stretch of the text equals it up to 8 % of its bytes in edits, ignoring
+    ASCII case, the kind of white space and how far runs of a character go beyond ten; the best place
+    is given in code points, end exclusive.  Items under 13 bytes, which 8 % leave no edit, must occur
+    as whole words.
+    ``benchmark`` (item_id, text) is searched in blocks of bounded size.  Items without a letter or
+    digit and null texts match nothing; a repeated row repeats its matches; other columns are ignored.
     """
     ship_package(documents.sparkSession)
     id_type = documents.schema["doc_id"].dataType.simpleString()
@@ -169,6 +207,7 @@ def contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def clean_documents(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``documents`` without the rows whose text holds a benchmark item; all columns are kept."""
-    keyed = documents.select("*", F.xxhash64("doc_id", F.coalesce("text", F.lit(""))).alias("_row"))
-    hits = contaminated(keyed.select(F.col("_row").alias("doc_id"), "text"), benchmark).select(F.col("doc_id").alias("_row")).distinct()
-    return keyed.join(hits, "_row", "left_anti").drop("_row")
+    row = free_name(documents, "row")
+    keyed = documents.select("*", F.xxhash64("doc_id", F.coalesce("text", F.lit(""))).alias(row))
+    hits = contaminated(keyed.select(F.col(row).alias("doc_id"), "text"), benchmark).select(F.col("doc_id").alias(row)).distinct()
+    return keyed.join(hits, row, "left_anti").drop(row)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from driftlens.llm.components import connected_components
 from driftlens.llm.hashing import as_bytes, ascii_lower, grams, mix, word_hashes
-from driftlens.llm.storage import partitions, stored
+from driftlens.llm.storage import free_name, partitions, stored
 from driftlens.session import ship_package
 
 BANDS, ROWS = 32, 5
@@ -202,6 +202,7 @@ def one_of_each_group(documents: DataFrame, words: int = 5, percent: int = 80) -
     found = near_duplicates(documents, words, percent)
     first = found.where("kept and root is not null").groupBy("root").agg(F.min(F.struct("doc_id", "text_hash")).alias("row")).select("row.*")
     chosen = stored(first.unionByName(found.where("root is null").select("doc_id", "text_hash").distinct()), "near-duplicates")
-    keyed = documents.withColumn("_hash", F.xxhash64(F.coalesce("text", F.lit(""))))
-    same = F.col("_hash").eqNullSafe(chosen["text_hash"]) & documents["doc_id"].cast("long").eqNullSafe(chosen["doc_id"])
-    return keyed.join(chosen, same, "left_semi").dropDuplicates(["doc_id", "_hash"]).drop("_hash")
+    key = free_name(documents, "hash")
+    keyed = documents.withColumn(key, F.xxhash64(F.coalesce("text", F.lit(""))))
+    same = F.col(key).eqNullSafe(chosen["text_hash"]) & documents["doc_id"].cast("long").eqNullSafe(chosen["doc_id"])
+    return keyed.join(chosen, same, "left_semi").dropDuplicates(["doc_id", key]).drop(key)

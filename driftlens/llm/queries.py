@@ -21,6 +21,7 @@ from driftlens.llm import (
 )
 from driftlens.llm.storage import stored
 from driftlens.llm.training import sample
+from driftlens.session import run_dir
 from driftlens.sources.tables import load
 
 
@@ -85,7 +86,7 @@ def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Where every document holds passwords, access keys, long hex strings or private keys."""
     documents = load(spark, folder, "documents")
-    findings, _ = secret_scan.scan(documents)
+    findings = secret_scan.scan_new(documents, run_dir(spark, "secret-ledger"))
     found = secret_scan.spans_by_document(documents, findings)
     base = F.filter("spans", lambda x: x["kind"].isin("assign", "access", "hex"))
 

@@ -2,7 +2,8 @@
 
 Every version of every document is addressed by the SHA-256 of its text (a blob).  The ledger lists
 which blob was scanned with which version of which rule; a run scans only pairs that are new to it,
-each blob once however many documents carry it, and joins the findings back to all of them.
+each blob once however many documents carry it, and joins the findings back to all of them.  Findings
+are kept beside the ledger, so those of earlier runs count for blobs that are not scanned again.
 Everything runs as built-in Spark expressions.
 """
 
@@ -13,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from driftlens.llm.storage import stored
+from driftlens.llm.storage import free_name, stored
 
 
 @dataclass(frozen=True)
@@ -46,6 +47,10 @@ RULES = (
 )
 
 
+LEDGER = "blob string, kind string, version int"
+FINDINGS = "blob string, kind string, version int, start long, end long"
+
+
 def blob_id(text: Column) -> Column:
     return F.sha2(F.coalesce(text, F.lit("")), 256)
 
@@ -53,7 +58,7 @@ def blob_id(text: Column) -> Column:
 def scan(documents: DataFrame, ledger: DataFrame | None = None, rules: tuple[Rule, ...] = RULES) -> tuple[DataFrame, DataFrame]:
     """Findings and ledger rows of every blob and rule version that ``ledger`` does not list yet.
 
-    ``ledger`` has (blob, kind, version).  Findings are (blob, kind, rank, start, end) with code
+    ``ledger`` has (blob, kind, version).  Findings are (blob, kind, version, rank, start, end) with code
     points, end exclusive, leftmost and non-overlapping per rule; ``rank`` is the rule's place in
     ``rules``.  A null text is the empty blob.
     """
@@ -68,20 +73,39 @@ def scan(documents: DataFrame, ledger: DataFrame | None = None, rules: tuple[Rul
 
     scans = F.array(*[
         F.when(F.array_contains(F.col("todo.kind"), r.kind), F.struct(
-            F.lit(r.kind).alias("kind"), F.lit(rank).alias("rank"), _parts(F.col("text"), r).alias("parts")
+            F.lit(r.kind).alias("kind"), F.lit(r.version).cast("int").alias("version"), F.lit(rank).alias("rank"), _parts(F.col("text"), r).alias("parts")
         )) for rank, r in enumerate(rules)
     ])
     found = blobs.select("blob", F.explode(F.filter(scans, lambda x: F.size(x["parts"]) > 0)).alias("scan")).select(
-        "blob", "scan.kind", "scan.rank", F.posexplode("scan.parts").alias("at", "part")
+        "blob", "scan.kind", "scan.version", "scan.rank", F.posexplode("scan.parts").alias("at", "part")
     )
     # A match starts after all text between matches and all matches before it.
     before = Window.partitionBy("blob", "rank").orderBy("at")
     findings = found.withColumn("end", F.sum(F.col("part.gap") + F.col("part.size")).over(before)).where("part.counts").select(
-        "blob", "kind", "rank", (F.col("end") - F.col("part.size")).alias("start"), "end"
+        "blob", "kind", "version", "rank", (F.col("end") - F.col("part.size")).alias("start"), "end"
     )
     return findings, blobs.select("blob", F.explode("todo").alias("rule")).select("blob", "rule.*")
 
 
+def scan_new(documents: DataFrame, folder: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """Findings of all runs that used ``folder``, after scanning what is new in ``documents``.
+
+    ``folder`` keeps the ledger and the findings, and is made by the first run.  Findings are written
+    before the ledger lists their blobs: a run that fails in between scans them again, and its
+    repeated findings count once.  Findings of outdated rule versions are left out.
+    """
+    spark = documents.sparkSession
+    for name, schema in (("ledger", LEDGER), ("findings", FINDINGS)):
+        spark.createDataFrame([], schema).write.mode("append").parquet(f"{folder}/{name}")
+    found, scanned = scan(documents, spark.read.schema(LEDGER).parquet(f"{folder}/ledger"), rules)
+    found.drop("rank").write.mode("append").parquet(f"{folder}/findings")
+    scanned.write.mode("append").parquet(f"{folder}/ledger")
+    current = F.array(*[F.struct(F.lit(r.kind).alias("kind"), F.lit(r.version).cast("int").alias("version")) for r in rules])
+    rank = F.array_position(current, F.struct("kind", "version")).cast("int") - 1
+    known = spark.read.schema(FINDINGS).parquet(f"{folder}/findings").distinct()
+    return known.withColumn("rank", rank).where("rank >= 0").select("blob", "kind", "version", "rank", "start", "end")
+
+
 def _parts(text: Column, rule: Rule) -> Column:
     """Per match: length of the text since the last match, length of the match, whether it counts."""
     matches = F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0))
@@ -109,7 +133,8 @@ def spans_by_document(documents: DataFrame, findings: DataFrame) -> DataFrame:
 
 def redact(documents: DataFrame, findings: DataFrame, mask: str = "[secret]") -> DataFrame:
     """``documents`` with every found span of ``text`` replaced by ``mask``; all columns are kept."""
-    spans = stored(findings, "secret-scan").groupBy("blob").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("_spans"))
+    blob, found = free_name(documents, "blob"), free_name(documents, "spans")
+    spans = stored(findings, "secret-scan").groupBy(F.col("blob").alias(blob)).agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias(found))
     text, start = F.col("text"), F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("out"))
 
     def upto(done: Column, span: Column) -> Column:
@@ -117,6 +142,6 @@ def redact(documents: DataFrame, findings: DataFrame, mask: str = "[secret]") ->
         gap = F.concat(done["out"], F.substring(text, done["at"].cast("int") + 1, (span["start"] - done["at"]).cast("int")), F.lit(mask))
         return F.struct(F.greatest(done["at"], span["end"]).alias("at"), F.when(span["start"] >= done["at"], gap).otherwise(done["out"]).alias("out"))
 
-    clean = F.aggregate("_spans", start, upto, lambda done: F.concat(done["out"], F.substring(text, done["at"].cast("int") + 1, F.length(text))))
-    joined = documents.withColumn("_blob", blob_id(text)).join(spans.withColumnRenamed("blob", "_blob"), "_blob", "left")
-    return joined.withColumn("text", F.when(F.col("_spans").isNull(), text).otherwise(clean)).select(*[F.col(f"`{c}`") for c in documents.columns])
+    clean = F.aggregate(found, start, upto, lambda done: F.concat(done["out"], F.substring(text, done["at"].cast("int") + 1, F.length(text))))
+    joined = documents.withColumn(blob, blob_id(text)).join(spans, blob, "left")
+    return joined.withColumn("text", F.when(F.col(found).isNull(), text).otherwise(clean)).select(*[F.col(f"`{c}`") for c in documents.columns])

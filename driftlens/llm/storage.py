@@ -20,3 +20,11 @@ def stored(df: DataFrame, job: str) -> DataFrame:
 def partitions(df: DataFrame) -> int:
     """Number of tasks to deal an explicitly keyed shuffle to."""
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores before it while ``df`` has a column of that name in any case."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name

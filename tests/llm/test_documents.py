@@ -104,10 +104,41 @@ def test_ledger_scans_only_what_is_new(spark):
     assert spans == {1: 1, 2: 1, 3: 0}
     assert secret_scan.redact(df, findings).where("doc_id = 1").first().text == "é [secret]' token=ab1"
     assert secret_scan.scan(df, ledger)[1].count() == 0
+    assert secret_scan.scan(df, ledger)[0].count() == 0
     newer = (*secret_scan.RULES[:-1], secret_scan.Rule("private_key", 3, "PRIVATE", 0, 1))
     assert {(r.kind, r.version) for r in secret_scan.scan(df, ledger, newer)[1].collect()} == {("private_key", 3)}
 
 
+def test_findings_of_earlier_runs_are_kept(spark, tmp_path):
+    # Made-up credentials; the columns blob and Spans belong to the documents.
+    schema, folder = "doc_id long, text string, blob string, Spans int", str(tmp_path / "ledger")
+    first = spark.createDataFrame([(1, "my token=abcdef1", "b", 1), (2, "nothing", "b", 2)], schema)
+    both = first.unionByName(spark.createDataFrame([(3, "passwd: qwertz99, or", "c", 3), (4, None, None, None)], schema))
+    assert secret_scan.scan_new(first, folder).count() == 1
+    for _ in range(2):
+        found = secret_scan.scan_new(both, folder)
+        masked = secret_scan.redact(both, found)
+        assert masked.columns == both.columns
+        assert sorted(masked.collect()) == sorted([(1, "my [secret]", "b", 1), (2, "nothing", "b", 2), (3, "[secret], or", "c", 3), (4, None, None, None)], key=lambda r: r[0])
+        assert {r.doc_id: len(r.spans) for r in secret_scan.spans_by_document(both, found).collect()} == {1: 1, 2: 0, 3: 1, 4: 0}
+    assert spark.read.parquet(f"{folder}/ledger").count() == 4 * len(secret_scan.RULES)
+    newer = (secret_scan.Rule("assign", 9, "qwertz", 0, 1),)
+    assert [(r.version, r.start) for r in secret_scan.scan_new(both, folder, newer).collect()] == [(9, 8)]
+
+
+def test_base_secrets_of_whole_texts(spark, data_root):
+    """Every span of a plain scan with Python's patterns, in code points."""
+    kinds = {
+        "assign": (r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+        "access": (r"AKIA[A-Z0-9]+", 0, 20), "hex": (r"[0-9a-f]+", 0, 24),
+    }
+    df = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet", f"{data_root}/odd/documents.parquet").select("doc_id", "text").distinct()
+    got = secret_scan.spans_by_document(df, secret_scan.scan(df)[0]).join(df, "doc_id").select("text", F.sha2(F.coalesce("text", F.lit("")), 256).alias("own"), "blob", "spans")
+    for r in got.where("own = blob").collect():
+        want = sorted((m.start(), k, m.end()) for k, (p, g, least) in kinds.items() for m in re.finditer(p, r.text or "", re.A) if len(m[g]) >= least)
+        assert sorted((s.start, s.kind, s.end) for s in r.spans if s.kind in kinds) == want
+
+
 def test_private_keys_are_masked_whole(spark):
     # Made-up keys: random letters between the usual marks.
     rng = np.random.default_rng(5)
@@ -198,6 +229,41 @@ def test_benchmark_items_with_few_edits(spark):
     assert decontamination.contaminated(df, items.limit(0)).count() == 0
 
 
+def _fewest_edits(item, text):
+    """Edit distance between ``item`` and the nearest stretch of ``text``."""
+    row = [0] * (len(text) + 1)
+    for i, letter in enumerate(item, 1):
+        new = [i]
+        for j, other in enumerate(text, 1):
+            new.append(min(row[j - 1] + (letter != other), row[j] + 1, new[j - 1] + 1))
+        row = new
+    return min(row)
+
+
+def test_edits_of_benchmark_items_are_the_fewest():
+    rng, found = np.random.default_rng(4), 0
+    for _ in range(200):
+        letters = ["".join(rng.choice(list("abcde fg"), n)) for n in (40, rng.integers(14, 70), 40)]
+        item = " ".join(letters[1].split())
+        copy = list(item)
+        for at in rng.integers(0, len(item), rng.integers(0, len(item) // 12 + 3)):
+            copy[at] = rng.choice(["", "z", f"z{copy[at]}"])
+        text = " ".join("".join([letters[0], *copy, letters[2]]).split())
+        edits = _fewest_edits(item, text)
+        got = [m[3] for m in decontamination._matches(decontamination.Index([(1, item)]), text)]
+        assert got == ([edits] if edits <= len(item) * 8 // 100 and len(item) > 12 or edits == 0 and got else [])
+        found += len(got)
+    assert found > 50
+
+
+def test_short_items_are_whole_words_and_long_runs_are_short(spark):
+    items = spark.createDataFrame([(1, "yes"), (2, "été"), (3, "-" * 200), (4, "a made-up title " + "-" * 200), (5, "东京")], "item_id long, text string")
+    texts = ["Yesterday, eyes", "Oh, YES.", "étés", "un été", "-" * 300_000, "= " * 50_000, "A made-up title\n----------", "在东京的"]
+    df = spark.createDataFrame([(i, t, i) for i, t in enumerate(texts)], "doc_id long, text string, row int")
+    assert sorted((r.doc_id, r.item_id) for r in decontamination.contaminated(df, items).collect()) == [(1, 1), (3, 2), (6, 4), (7, 5)]
+    assert sorted(decontamination.clean_documents(df, items).select("doc_id", "row").collect()) == [(i, i) for i in (0, 2, 4, 5)]
+
+
 def test_bucket_limits_are_optimal():
     rng = np.random.default_rng(3)
     lengths, counts = np.unique(rng.integers(1, 40, 12)), rng.integers(1, 30, 12)
