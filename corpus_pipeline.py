@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from driftlens.llm import decontamination, near_duplicates, packing, quality_rules, secret_scan
 from driftlens.llm.storage import stored
+from driftlens.session import run_dir
 from driftlens.sources.tables import load
 
 
@@ -37,7 +38,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with passwords, keys and tokens masked."""
-    findings, _ = secret_scan.scan(docs)
+    findings = secret_scan.scan_new(docs, run_dir(spark, "secret-ledger"))
     return _with_text(secret_scan.redact(docs, findings), "text", docs.columns)
 
 
