@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from driftlens.functions.times import capture_instant, report_month
+
 
 def good_body(status: Column, html: Column) -> Column:
     """A fetch that gave a usable page: status 200 and a non-empty body."""
@@ -85,3 +87,26 @@ def capture_bodies(captures: DataFrame, fetches: DataFrame) -> DataFrame:
         .alias("reason"),
         F.when(ok, F.col("ok_html")).alias("html"),
     )
+
+
+def refetch_plan(candidates: DataFrame, fetches: DataFrame, max_attempts: int = 3) -> DataFrame:
+    """Per page and month without a usable body, the capture to download next.
+
+    ``candidates`` (url, timestamp, archive_url) are the captures that would do.  A month is settled as
+    soon as any of them has a good body.  Otherwise ``next_url`` is the earliest one tried fewer than
+    ``max_attempts`` times, null if none is left.
+
+    Attempts are counted per archive URL on the scan side, so no body is moved, and the plan is one
+    grouped aggregate over captures.
+    """
+    ts = F.col("timestamp")
+    listed = candidates.where(capture_instant(ts).isNotNull()).groupBy("url", report_month(ts).alias("month"), "archive_url").agg(F.min("timestamp").alias("timestamp"))
+    tried = fetches.select("archive_url", good_body(F.col("status"), F.col("html")).alias("good")).groupBy("archive_url").agg(
+        F.count("*").alias("attempts"), F.max("good").alias("good")
+    )
+    attempts = F.coalesce("attempts", F.lit(0).cast("long"))
+    months = listed.join(tried, "archive_url", "left").groupBy("url", "month").agg(
+        F.count("*").alias("captures"), F.sum(attempts).alias("attempts"), F.max(F.coalesce("good", F.lit(False))).alias("_settled"),
+        F.min(F.when(attempts < max_attempts, F.struct("timestamp", "archive_url"))).alias("_next"),
+    )
+    return months.where(~F.col("_settled")).select("url", "month", "captures", "attempts", F.col("_next.archive_url").alias("next_url"))

@@ -344,3 +344,16 @@ def topic_first_mentions(spark: SparkSession, folder: str) -> DataFrame:
         "mentions",
         "peak",
     )
+
+
+def threshold_calibration(spark: SparkSession, folder: str, thresholds: tuple[float, ...] = (0.01, 0.02, 0.05, 0.1, 0.2, 0.5)) -> DataFrame:
+    """Per page slug and candidate threshold: pairs compared, and how many would count as significant.
+
+    Distances are found once and all thresholds counted in one aggregate.
+    """
+    distance = round4(F.col("distance"))
+    counted = F.array(*[
+        F.struct(F.lit(float(t)).alias("threshold"), F.count_if(distance >= t).alias("significant")) for t in sorted(set(thresholds))
+    ])
+    found = _distances(spark, folder).groupBy("slug").agg(F.count("*").alias("pairs"), counted.alias("counted"))
+    return found.select("slug", "pairs", F.inline("counted")).select("slug", "threshold", "pairs", "significant")

@@ -10,6 +10,7 @@ from driftlens.functions.keywords import Lexicon, bucket_counts, with_terms
 from driftlens.functions.times import epoch_month, nan_to_null
 from driftlens.operators import forum as FO
 from driftlens.operators import forum_bulk as FB
+from driftlens.operators.influence import author_influence as author_ranks
 from driftlens.operators.partitioning import spread
 from driftlens.session import run_dir
 from driftlens.sinks.forum import COMMENT_COLUMNS, POST_COLUMNS, publish_forum
@@ -370,3 +371,8 @@ def forum_bulk_export(
     post = F.struct("title", "permalink", "subreddit", "engagement_score").alias("post")
     said.where("post_taken").join(made.select("kind", "name", "post_id", post), ["kind", "name", "post_id"]).write.parquet(f"{out}/comments_posts")
     return taken.select("kind", "name", "type", "pos", "id", "post_id", "post_taken")
+
+
+def author_influence(spark: SparkSession, folder: str) -> DataFrame:
+    """Forum authors by who answers them, an answer from a much-answered author weighing more."""
+    return author_ranks(_posts(spark, folder), _comments(spark, folder))

@@ -185,3 +185,11 @@ def digest_change_rate(
         F.max("timestamp").alias("last_capture"),
         F.when(changes > 0, span / changes).alias("mean_days_between_changes"),
     )
+
+
+def refetch_plan(
+    spark: SparkSession, folder: str, start: str = CS.DEFAULT_START, end: str = CS.DEFAULT_END, max_attempts: int = 3
+) -> DataFrame:
+    """Per tracked page and month still without a usable body, the capture to download next."""
+    scan = CS.capture_scan(T.captures(spark, folder), T.tracked_pages(spark, folder), start, end)
+    return FE.refetch_plan(scan, T.fetches(spark, folder), max_attempts)

@@ -12,6 +12,7 @@ from driftlens.functions.text import strip_source_lines as strip_sources
 from driftlens.functions.text import text_hash
 from driftlens.functions.times import DEFAULT_ZONE, capture_local
 from driftlens.operators.history import index_rows
+from driftlens.operators.panel import FIRST_MONTH, LAST_MONTH, monthly_panel
 from driftlens.operators.partitioning import spread
 from driftlens.operators import passages as P
 from driftlens.sources import tables as T
@@ -108,3 +109,8 @@ def lexicon_candidates(spark: SparkSession, folder: str, top: int = 20, min_pass
     """Per lexicon bucket, the words most tied to passages that mention it but missing from the lexicon."""
     terms = T.lexicon(spark, folder)
     return P.lexicon_candidates(T.snapshot_texts(spark, folder), Lexicon.from_dataframe(terms), terms, top, min_passages)
+
+
+def page_panel_monthly(spark: SparkSession, folder: str, first: str = FIRST_MONTH, last: str = LAST_MONTH) -> DataFrame:
+    """The text in force on every page at each month's end, to compare pages month by month."""
+    return monthly_panel(T.snapshot_texts(spark, folder), first, last)
