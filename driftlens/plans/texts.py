@@ -11,10 +11,13 @@ from driftlens.functions.text import normalize_whitespace as tidy
 from driftlens.functions.text import strip_source_lines as strip_sources
 from driftlens.functions.text import text_hash
 from driftlens.functions.times import DEFAULT_ZONE, capture_local
+from driftlens.operators import attention as A
 from driftlens.operators.history import index_rows
 from driftlens.operators.panel import FIRST_MONTH, LAST_MONTH, monthly_panel
 from driftlens.operators.partitioning import spread
 from driftlens.operators import passages as P
+from driftlens.session import run_dir
+from driftlens.sinks.tables import materialize
 from driftlens.sources import tables as T
 
 
@@ -114,3 +117,23 @@ def lexicon_candidates(spark: SparkSession, folder: str, top: int = 20, min_pass
 def page_panel_monthly(spark: SparkSession, folder: str, first: str = FIRST_MONTH, last: str = LAST_MONTH) -> DataFrame:
     """The text in force on every page at each month's end, to compare pages month by month."""
     return monthly_panel(T.snapshot_texts(spark, folder), first, last)
+
+
+def topic_attention_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month, source and lexicon bucket: texts, those that mention the topic, and mentions.
+
+    Sets what pages, videos and posts present beside what comments discuss.
+    """
+    lex = Lexicon.from_dataframe(T.lexicon(spark, folder))
+    dated = A.dated_texts(T.snapshot_texts(spark, folder), T.forum_posts(spark, folder), T.forum_comments(spark, folder), T.videos(spark, folder))
+    texts = spread(materialize(dated, run_dir(spark, "topic_attention") + "/texts"))
+    counted = with_terms(texts, "text", lex).select("month", "source", bucket_counts(F.col("text"), lex).alias("kw"))
+    return _explode_buckets(counted, lex, ["month", "source"]).groupBy("month", "source", "bucket_pos", "bucket").agg(
+        F.count("*").alias("texts"), F.count_if(F.col("count") > 0).alias("mentioning"), F.sum("count").alias("mentions")
+    )
+
+
+def wording_contrast(spark: SparkSession, folder: str, min_count: int = 10) -> DataFrame:
+    """Per word, how much more often pages use it than posts and comments do."""
+    public = A.public_texts(T.forum_posts(spark, folder), T.forum_comments(spark, folder), T.videos(spark, folder))
+    return A.wording_contrast(T.snapshot_texts(spark, folder), public, min_count)
