@@ -11,9 +11,10 @@ paragraphs, lists, tables, quotes, image alt texts, links, footers and div texts
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -40,11 +41,26 @@ PAGE = StructType([StructField("title", S), StructField("metas", ArrayType(META)
 TAGLINE_MAX = 500
 MAIN_SELECTORS = ["main", "[role='main']", ".main-content", ".content"]
 
+# Markup parsed at a time, in bytes: element records take many times the memory of their page.
+PARSED_BYTES = 1 << 20
+
+
+def page_runs(batch: pa.RecordBatch, html: str, most: int = PARSED_BYTES) -> Iterator[pa.RecordBatch]:
+    """``batch`` in runs of rows with at most ``most`` bytes of markup; a longer page stands alone."""
+    start = held = 0
+    for i, size in enumerate(pc.fill_null(pc.binary_length(batch.column(html)), 0).to_pylist()):
+        if i > start and held + size > most:
+            yield batch.slice(start, i - start)
+            start, held = i, 0
+        held += size
+    yield batch.slice(start)
+
 
 def parse_pages(pages: DataFrame, keep: tuple[str, ...] = ("archive_url",), html: str = "html") -> DataFrame:
     """The columns ``keep`` and ``page``, the parsed page struct; the only Python step of extraction.
 
     What is needed beside the page travels through, so that results need no join back to their input.
+    Pages are parsed in short runs, so a task's memory depends on their size, not on their number.
     """
     ship_package(pages.sparkSession)
     rows = pages.select(*dict.fromkeys([*keep, html]))
@@ -52,7 +68,7 @@ def parse_pages(pages: DataFrame, keep: tuple[str, ...] = ("archive_url",), html
     page_type = to_arrow_schema(StructType([StructField("page", PAGE)])).field("page").type
 
     def run(batches):
-        for b in batches:
+        for b in (run for batch in batches for run in page_runs(batch, html)):
             parsed = pa.array([page_elements(h) for h in b.column(html).to_pylist()], page_type)
             yield pa.RecordBatch.from_arrays([*[b.column(c) for c in keep], parsed], [*keep, "page"])
 

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import gc
+
+import pyarrow as pa
 from pyspark.sql import functions as F
 
+from driftlens.operators import html_parse
 from driftlens.operators import pages as P
 
 
@@ -98,3 +102,21 @@ def test_empty_and_missing_bodies(spark):
     rows = P.parse_pages(df).select(P.page_text(F.col("archive_url")), P.taglines()).orderBy(F.lit(1)).collect()
     assert sorted(r[0] for r in rows) == ["[SOURCE] a", "[SOURCE] b"]
     assert all(r[1] == {} for r in rows)
+
+
+def test_pages_are_parsed_in_runs_of_bounded_size():
+    pages = ["a" * 40, None, "b" * 60, "c" * 500, "", "d" * 90, "e" * 20]
+    batch = pa.RecordBatch.from_pydict({"html": pages})
+    runs = [r.column("html").to_pylist() for r in P.page_runs(batch, "html", most=100)]
+    assert runs == [pages[:3], pages[3:4], pages[4:6], pages[6:]]
+    assert [r.num_rows for r in P.page_runs(batch.slice(0, 0), "html")] == [0]
+
+
+def test_a_parsed_page_leaves_no_cycles():
+    gc.collect()
+    gc.disable()
+    try:
+        html_parse.page_elements("<div><ul><li>one<li>two</ul><p>text</div>" * 50)
+        assert not any(isinstance(x, html_parse.Node) for x in gc.get_objects())
+    finally:
+        gc.enable()
