@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
+import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -200,3 +203,24 @@ def test_rolling_magnitude_across_slugs_and_days(spark):
     )
     got = magnitude_timeseries(df).orderBy("from_ts", "slug").select("magnitude_rolling_3").collect()
     assert [round(r[0], 10) for r in got] == [0.2, 0.3, 0.4, 0.6]
+
+
+def test_white_space_is_tidied_as_in_single_steps(spark):
+    # made up for the test: random runs of white space between letters
+    draw = random.Random(7)
+    texts = ["".join(draw.choices(" \t\n\r\xa0\x1cab", [6, 2, 5, 1, 1, 1, 2, 2], k=draw.randint(0, 16))) for _ in range(3000)]
+
+    def steps(t: str) -> str:
+        for pattern, new in ((r"[ \t]+", " "), (r"\n{3,}", "\n\n"), (r" *\n *", "\n")):
+            t = re.sub(pattern, new, t)
+        return t.strip()
+
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert {r["t"]: r["n"] for r in df.select("t", TX.normalize_whitespace(F.col("t")).alias("n")).collect()} == {t: steps(t) for t in texts}
+
+
+def test_long_gaps_are_stripped_in_linear_time(spark):
+    gap = "\xa0" * 300_000
+    began = time.monotonic()
+    assert _one(spark, TX.normalize_whitespace, f" a{gap}b ") == f"a{gap}b"
+    assert time.monotonic() - began < 20
