@@ -224,3 +224,11 @@ def test_long_gaps_are_stripped_in_linear_time(spark):
     began = time.monotonic()
     assert _one(spark, TX.normalize_whitespace, f" a{gap}b ") == f"a{gap}b"
     assert time.monotonic() - began < 20
+
+
+
+def test_phrases_count_between_other_characters_only(spark):
+    lex = Lexicon.from_dataframe(spark.createDataFrame([(0, "x", "new car"), (0, "x", "c++"), (0, "x", "\U00010428 a")], "bucket_pos int, bucket string, term string"))
+    text = "New car, new cars; renew car (new car) new carnew car c++ c+++ abc++ \U00010428 a b\U00010428 a"
+    rows = with_terms(spark.createDataFrame([(text,)], "t string"), "t", lex)
+    assert rows.select(bucket_counts(F.col("t"), lex).alias("n")).collect()[0]["n"] == [2 + 2 + 1]
