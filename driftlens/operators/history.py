@@ -16,11 +16,9 @@ from driftlens.functions.scoring import MagnitudeWeights, score_columns
 from driftlens.functions.taglines import tagline_changes
 from driftlens.functions.text import (
     char_length,
-    jaccard_distance,
     labelled_blocks,
     path_slug,
     round4,
-    shingle_set,
     split_lines,
     strip_source_lines,
 )
@@ -32,7 +30,7 @@ from driftlens.functions.times import (
     period_key,
 )
 from driftlens.operators.partitioning import clustered, spread
-from driftlens.operators.diff import changed_line_count, diff_snippet, line_diff, signed_line_count
+from driftlens.operators.diff import changed_line_count, diff_snippet, line_diff, signed_line_count, text_distance
 from driftlens.operators.sequence import with_ordinal
 from driftlens.session import run_dir, ship_package
 from driftlens.sinks.tables import materialize
@@ -145,9 +143,7 @@ def version_pairs(snapshots: DataFrame) -> DataFrame:
 
 def shingle_distances(pairs: DataFrame) -> DataFrame:
     """Adds the unrounded Jaccard distance of the two cleaned texts' 3-gram sets."""
-    return pairs.withColumn(
-        "distance", jaccard_distance(shingle_set(F.col("a.clean")), shingle_set(F.col("clean")))
-    )
+    return pairs.withColumn("distance", text_distance(F.col("a.clean"), F.col("clean")))
 
 
 def block_changes(snapshots: DataFrame) -> DataFrame:

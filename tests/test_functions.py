@@ -16,7 +16,7 @@ from driftlens.functions import times as TM
 from driftlens.functions.keywords import Lexicon, bucket_counts, with_terms
 from driftlens.functions.scoring import score_columns
 from driftlens.functions.taglines import tagline_changes
-from driftlens.operators.diff import changed_line_count, line_diff, signed_line_count
+from driftlens.operators.diff import changed_line_count, line_diff, signed_line_count, text_distance
 from driftlens.operators.history import sample_snapshots
 from driftlens.operators.reports import magnitude_timeseries
 
@@ -226,6 +226,16 @@ def test_long_gaps_are_stripped_in_linear_time(spark):
     assert time.monotonic() - began < 20
 
 
+def test_text_distance_equals_that_of_shingle_sets(spark):
+    # made up for the test: short texts with letters outside the basic plane
+    draw = random.Random(3)
+    texts = ["".join(draw.choices("abB \n\u0130\U0001F600", k=draw.randint(0, 9))) for _ in range(400)]
+    pairs = [*zip(texts, reversed(texts)), ("abc", None), ("same", "same")]
+    df = spark.createDataFrame(pairs, "a string, b string")
+    a, b = F.col("a"), F.col("b")
+    got = df.select(text_distance(a, b).alias("new"), TX.jaccard_distance(TX.shingle_set(a), TX.shingle_set(b)).alias("old")).collect()
+    assert [r["new"] for r in got] == [r["old"] for r in got]
+
 
 def test_phrases_count_between_other_characters_only(spark):
     lex = Lexicon.from_dataframe(spark.createDataFrame([(0, "x", "new car"), (0, "x", "c++"), (0, "x", "\U00010428 a")], "bucket_pos int, bucket string, term string"))
