op13_hard_negatives: score the last few vectors instead of reading every list to its end

Symptom: The search for hard negatives spends most of its CPU time in Python, in reading its sorted lists.
Evidence: Of 842 CPU seconds a GB, 676 are Python's. In 64 dimensions nearly all vectors of a block have been met after a tenth of each list, yet the lists were read on to their end.
Fix: Once no more vectors are left than the next step reads of each list, they are scored at once and reading ends. Results stay the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 201 -> 185 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 4646 -> 1750 s, shuffle 0.84 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.98 GB, longest task 227 -> 119 s, peak JVM execution memory of a task 121 -> 121 MB; with hot keys, at 0.6 GB of input CPU 213 -> 170 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -4,7 +4,7 @@ A hard negative of an anchor and one of its positives has another label, yet is
 the anchor as the positive, and not closer.  The vectors are dealt to blocks, and every block meets
 every group of anchors.  A block keeps one sorted list per dimension.  For an anchor the lists are
 read from the end that its sign prefers, new rows are scored exactly, and reading stops once no
-unread row can reach any of the anchor's windows.
+unread row can reach any of the anchor's windows, or once so few are left that they are scored at once.
 """
 
 from __future__ import annotations
@@ -52,15 +52,19 @@ class SortedLists:
         side = (anchor >= 0).astype(int)
         dims = np.arange(len(anchor))
         threshold = anchor @ self.last[side, dims]
-        seen = np.zeros(len(self.ids), bool)
+        unread = np.ones(len(self.ids), bool)
         best = [(np.zeros(0, int), np.zeros(0, anchor.dtype)) for _ in windows]
-        start = 0
+        start, left = 0, len(unread)
         for depth, bound in zip(self.depths, threshold):
-            # The last look takes in all rows that are left.
-            new = np.full(len(seen), depth == len(seen))
-            new[self.order[side, dims, start:depth]] = True
-            new &= ~seen
-            seen |= new
+            if depth == len(unread) or left <= depth - start:
+                # To score the rows that are left costs less than to read on in every list.
+                new, left = unread, 0
+            else:
+                new = np.zeros(len(unread), bool)
+                new[self.order[side, dims, start:depth]] = True
+                new &= unread
+                unread ^= new
+                left -= np.count_nonzero(new)
             rows = np.flatnonzero(new & allowed)
             scores = self.vectors[rows] @ anchor
             for i, (low, high) in enumerate(windows):
@@ -70,7 +74,7 @@ class SortedLists:
                     first = np.lexsort((at, -score))[:k]
                     best[i] = at[first], score[first]
             # Strictly below: a row that ties with the last one might have the smaller id.
-            if all(bound < (found[1][-1] if len(found[1]) == k else low) for found, (low, _) in zip(best, windows)):
+            if not left or all(bound < (found[1][-1] if len(found[1]) == k else low) for found, (low, _) in zip(best, windows)):
                 break
             start = depth
         return best

@@ -64,12 +64,30 @@ def test_reading_stops_early_without_changing_the_result():
     assert sum(looked_at) < 2500
 
 
+def test_lists_are_not_read_on_for_a_few_rows():
+    vectors = np.floor(np.random.default_rng(2).normal(0, 20, (5000, 40)))
+    lists = hard_negatives.SortedLists(np.arange(5000), np.zeros(5000), vectors)
+    read = []
+    lists.order = _Counting(lists.order, read)
+    ((at, scores),) = lists.search(vectors[7], np.ones(5000, bool), np.array([[-np.inf, np.inf]]), 5)
+    exact = vectors @ vectors[7]
+    assert at.tolist() == sorted(range(5000), key=lambda i: (-exact[i], i))[:5] and scores.tolist() == exact[at].tolist()
+    assert sum(read) < vectors.size / 4
+
+
+def test_vectors_without_components_all_tie():
+    lists = hard_negatives.SortedLists(np.arange(200), np.zeros(200), np.zeros((200, 0)))
+    ((at, scores),) = lists.search(np.zeros(0), np.arange(200) >= 150, np.array([[-np.inf, np.inf]]), 3)
+    assert at.tolist() == [150, 151, 152] and scores.tolist() == [0, 0, 0]
+
+
 class _Counting:
-    """Vectors that note how many of them are scored."""
+    """An array that notes how many rows or entries are taken from it."""
 
-    def __init__(self, vectors, counts):
-        self.vectors, self.counts = vectors, counts
+    def __init__(self, values, counts):
+        self.values, self.counts = values, counts
 
-    def __getitem__(self, rows):
-        self.counts.append(len(rows))
-        return self.vectors[rows]
+    def __getitem__(self, wanted):
+        taken = self.values[wanted]
+        self.counts.append(len(wanted) if isinstance(wanted, np.ndarray) else taken.size)
+        return taken
