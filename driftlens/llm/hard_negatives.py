op13_hard_negatives: look for positives only among vectors of their label

Symptom: To find an anchor's positives, the search read lists of all vectors and then set aside those of other labels.
Evidence: With ten labels, nine of ten vectors met in this step were dropped; Python took 334 of 502 CPU seconds a GB.
Fix: In this step every label gets sorted lists of its own, so only vectors that may be positives are read. Results stay the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 201 -> 185 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 4646 -> 1750 s, shuffle 0.84 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.98 GB, longest task 227 -> 119 s, peak JVM execution memory of a task 121 -> 121 MB; with hot keys, at 0.6 GB of input CPU 213 -> 170 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -2,7 +2,8 @@
 
 A hard negative of an anchor and one of its positives has another label, yet is almost as close to
 the anchor as the positive, and not closer.  The vectors are dealt to blocks, and every block meets
-every group of anchors.  A block keeps one sorted list per dimension.  For an anchor the lists are
+every group of anchors.  A block keeps one sorted list per dimension; where positives are looked for,
+each label has lists of its own, so that no row of another label is read.  For an anchor the lists are
 read from the end that its sign prefers, new rows are scored exactly, and reading stops once no
 unread row can reach any of the anchor's windows, or once so few are left that they are scored at once.
 """
@@ -49,11 +50,13 @@ class SortedLists:
 
         Higher scores come first, equal ones by id.
         """
+        best = [(np.zeros(0, int), np.zeros(0, anchor.dtype)) for _ in windows]
+        if not len(self.ids):
+            return best
         side = (anchor >= 0).astype(int)
         dims = np.arange(len(anchor))
         threshold = anchor @ self.last[side, dims]
         unread = np.ones(len(self.ids), bool)
-        best = [(np.zeros(0, int), np.zeros(0, anchor.dtype)) for _ in windows]
         start, left = 0, len(unread)
         for depth, bound in zip(self.depths, threshold):
             if depth == len(unread) or left <= depth - start:
@@ -99,12 +102,18 @@ def _search(k: int, same_label: bool):
         found = []
         if len(block) and len(anchors):
             vectors = _matrix(pa.chunked_array([*block["embedding"].chunks, *anchors["embedding"].chunks]), len(block) + len(anchors))
-            lists = SortedLists(block["vec_id"].to_numpy(), block["label"].to_numpy(), vectors[: len(block)])
+            rows = block["vec_id"].to_numpy(), block["label"].to_numpy(), vectors[: len(block)]
+            anchor_labels = anchors["label"].to_pylist()
+            if same_label:
+                of_label = {label: SortedLists(*(column[rows[1] == label] for column in rows)) for label in set(anchor_labels)}
+            else:
+                of_label = dict.fromkeys(anchor_labels, SortedLists(*rows))
             for anchor, vector, label, positives in zip(
-                anchors["vec_id"].to_pylist(), vectors[len(block) :], anchors["label"].to_pylist(), anchors["positives"].to_pylist()
+                anchors["vec_id"].to_pylist(), vectors[len(block) :], anchor_labels, anchors["positives"].to_pylist()
             ):
+                lists = of_label[label]
                 if same_label:
-                    allowed, windows = (lists.labels == label) & (lists.ids != anchor), np.array([[-np.inf, np.inf]])
+                    allowed, windows = lists.ids != anchor, np.array([[-np.inf, np.inf]])
                 else:
                     allowed, windows = lists.labels != label, np.array([[-(-CLOSE * p // 100), p] for p in positives])
                 for window, (at, scores) in enumerate(lists.search(vector, allowed, windows, k)):

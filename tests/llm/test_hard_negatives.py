@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -75,6 +76,17 @@ def test_lists_are_not_read_on_for_a_few_rows():
     assert sum(read) < vectors.size / 4
 
 
+def test_positives_are_looked_for_in_their_label_alone(monkeypatch):
+    lengths = []
+    search = hard_negatives.SortedLists.search
+    monkeypatch.setattr(hard_negatives.SortedLists, "search", lambda self, *a: lengths.append(len(self.ids)) or search(self, *a))
+    rows = [{"vec_id": i, "label": i % 4, "embedding": [i / 64, 1.0]} for i in range(40)]
+    anchors = [{**rows[4], "positives": []}, {"vec_id": 50, "label": 9, "embedding": [1.0, 1.0], "positives": []}]
+    got = hard_negatives._search(2, True)(None, pa.Table.from_pylist(rows), pa.Table.from_pylist(anchors))
+    assert [(r["anchor_id"], r["found_id"]) for r in got.to_pylist()] == [(4, 36), (4, 32)]
+    assert lengths == [10, 0]
+
+
 def test_vectors_without_components_all_tie():
     lists = hard_negatives.SortedLists(np.arange(200), np.zeros(200), np.zeros((200, 0)))
     ((at, scores),) = lists.search(np.zeros(0), np.arange(200) >= 150, np.array([[-np.inf, np.inf]]), 3)
