@@ -5,12 +5,14 @@ from __future__ import annotations
 import os
 import re
 from collections import Counter
+from datetime import datetime
 
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from driftlens.functions.taglines import tagline_changes
+from driftlens.operators import history as H
 from driftlens.plans import changes as C
 from driftlens.plans import texts as X
 from tests import bruteforce as B
@@ -35,6 +37,39 @@ def _distance(a, b):
     return len(x ^ y) / max(1, len(x | y))
 
 
+SNAPSHOTS = "path string, timestamp string, archive_url string, text string, taglines map<string,string>, collected_at timestamp"
+
+
+def _made_up_snapshots(spark, rows):
+    """Snapshots made up for a test, given as path, timestamp, URL, text and day of collection."""
+    dated = [(p, ts, url, text, {"h1": url}, day and datetime(2024, 1, day)) for p, ts, url, text, day in rows]
+    return spark.createDataFrame(dated, SNAPSHOTS)
+
+
+def test_chosen_versions(spark):
+    ts = "20240101000000"
+    rows = [
+        ("/late/", ts, "u1", "b", 2), ("/late/", ts, "u2", "z", 1), ("/late/", ts, "u3", "z", None),
+        ("/text/", ts, "u4", "a", 1), ("/text/", ts, "u5", "b", 1), ("/text/", ts, "u6", None, 1),
+        ("/tie/", ts, "u7", "a", 1), ("/tie", ts, "u8", "a", 1),
+        ("/undated/", ts, "u9", "a", None), ("/undated/", ts, "u10", "", None),
+        (None, ts, "u11", "a", 1), (None, ts, "u12", "a", 2), ("/short/", "2024", "u13", "a", 1),
+    ]
+    got = {r.slug: (r.archive_url, r.taglines["h1"]) for r in H.snapshot_versions(_made_up_snapshots(spark, rows)).collect()}
+    assert got == {slug: (url, url) for slug, url in (("late", "u1"), ("text", "u5"), ("tie", "u8"), ("undated", "u9"), (None, "u12"))}
+
+
+def test_texts_move_once_to_choose_versions(spark, monkeypatch):
+    plans = []
+    materialize = H.materialize
+    monkeypatch.setattr(H, "materialize", lambda df, path: plans.append(df._jdf.queryExecution().executedPlan().toString()) or materialize(df, path))
+    rows = [("/a/", f"2024010{i}000000", f"u{i}", "text", 1) for i in range(1, 5)]
+    assert H.versions_for_pairs(_made_up_snapshots(spark, rows), ["clean"]).count() == 4
+    (plan,) = plans
+    moved = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(moved) == 1
+
+
 def test_consecutive_pairs(spark, folder):
     got = C.consecutive_pairs(spark, folder).toPandas()
     exp = {(b.slug, b.timestamp): (a.path, a.timestamp, a.archive_url, b.archive_url) for a, b in B.pairs(_snap(folder))}
