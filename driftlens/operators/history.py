shingle_distance: pair page versions in short runs, so texts are no longer moved twice

Symptom: Comparing consecutive page versions shuffles many times the size of the stored texts.
Evidence: Every text was sent once to each of its two pairs. Of the 126 MB shuffled on 0.02 GB of texts, 60 MB went into that step.
Fix: The versions of a page are cut into runs of 16 that look back within themselves; only the last version of a run is sent twice, and columns that nobody reads stay behind. A page with many versions still spreads over tasks. The yearly page churn now sorts its few numbers first, because the last digit of its mean depends on row order.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 624 -> 546 s, shuffle 1.79 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.43 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 135 -> 103 MB; at 6 GB of input CPU 2141 -> 1933 s, shuffle 10.67 -> 6.03 GB, spill 0.00 -> 0.00 GB, read 2.75 -> 2.63 GB, longest task 13 -> 17 s, peak JVM execution memory of a task 239 -> 206 MB; with hot keys, at 1 GB of input CPU 620 -> 577 s, shuffle 1.79 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.43 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 135 -> 103 MB.

@@ -40,6 +40,9 @@ SIGNIFICANT_DISTANCE = 0.05
 # Versions of one slug are windowed per day of their timestamp, so a hot page spreads over tasks.
 DAY_BUCKET = 8
 
+# Versions of one slug that are compared in one group; each group also gets the version before it.
+RUN = 16
+
 
 def sample_snapshots(candidates: DataFrame, mode: str = "monthly") -> DataFrame:
     """First capture per path and UTC period (``yearly``, ``quarterly``, ``monthly``); any other
@@ -110,19 +113,19 @@ def consecutive_pairs(versions: DataFrame) -> DataFrame:
     """Each version with its predecessor in the same slug (ordered by timestamp) as struct ``a``.
 
     The first version of a slug has no pair, so n versions give n - 1 rows.  The order is found over
-    slugs and timestamps alone, per capture day, so that a hot page spreads over tasks.  Each version
-    then learns which pairs it belongs to (one as the later side, one as the earlier) and meets its
-    partner there, so texts move once per side.  ``versions`` comes from ``versions_for_pairs``.
+    slugs and timestamps alone, per capture day, so that a hot page spreads over tasks.  A slug's
+    versions are then cut into runs, and each looks back within its run.  Only the last version of a
+    run moves twice, as it also goes to the next one.  ``versions`` comes from ``versions_for_pairs``.
     """
     keys = with_ordinal(versions.select("slug", "timestamp"), ["slug"], "timestamp", F.substring("timestamp", 1, DAY_BUCKET))
-    links = keys.where("_next is not null").select("slug", F.col("_next").alias("_to"), F.explode(F.array("timestamp", "_next")).alias("timestamp"))
+    runs = F.sequence(F.floor(F.col("_ordinal") / RUN), F.floor((F.col("_ordinal") + 1) / RUN))
+    placed = versions.join(keys.select("slug", "timestamp", F.explode(runs).alias("_run")), ["slug", "timestamp"])
+    in_run = Window.partitionBy("slug", "_run").orderBy("timestamp")
     values = [c for c in versions.columns if c != "slug"]
-    sides = versions.select("slug", "timestamp", F.struct(*values).alias("_side")).join(links, ["slug", "timestamp"])
-    later = F.col("timestamp") == F.col("_to")
-    return clustered(sides, "slug", "_to").groupBy("slug", "_to").agg(
-        F.first(F.when(later, F.col("_side")), ignorenulls=True).alias("_later"),
-        F.first(F.when(~later, F.col("_side")), ignorenulls=True).alias("a"),
-    ).select("slug", "_later.*", "a")
+    # Column by column, so that those nobody reads are not moved.
+    earlier = {f"_a_{c}": F.lag(c).over(in_run) for c in values}
+    pairs = clustered(placed, "slug", "_run").withColumns(earlier).where("_a_timestamp is not null")
+    return pairs.select("slug", *values, F.struct(*[F.col(f"_a_{c}").alias(c) for c in values]).alias("a"))
 
 
 def pair_keys(pairs: DataFrame) -> DataFrame:

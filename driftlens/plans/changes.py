@@ -12,6 +12,7 @@ from driftlens.functions.keywords import Lexicon
 from driftlens.functions.taglines import tagline_changes as tagline_diff
 from driftlens.functions.text import round4
 from driftlens.operators import history as H
+from driftlens.operators.partitioning import clustered
 from driftlens.session import ship_package
 from driftlens.sources import tables as T
 
@@ -263,7 +264,9 @@ def yearly_page_churn(spark: SparkSession, folder: str) -> DataFrame:
 
     Aggregated from the stored pair report, so no text is diffed again.
     """
-    r = _report(spark, folder).withColumn("year", F.substring("to_ts", 1, 4).cast("int"))
+    r = _report(spark, folder).select("slug", "to_ts", "magnitude_score", "cosine_distance", "char_change")
+    # In a fixed order, on which the last digit of a mean depends; only these few numbers are sorted.
+    r = clustered(r, "slug", "to_ts").sortWithinPartitions("slug", "to_ts").withColumn("year", F.substring("to_ts", 1, 4).cast("int"))
     return r.groupBy("slug", "year").agg(
         F.count(F.lit(1)).alias("pairs"),
         F.count_if(F.col("cosine_distance") >= H.SIGNIFICANT_DISTANCE).alias("significant"),

@@ -70,6 +70,18 @@ def test_texts_move_once_to_choose_versions(spark, monkeypatch):
     assert len(moved) == 1
 
 
+def test_pairing_moves_few_versions_twice(spark, monkeypatch):
+    times = [f"202401{1 + i % 20:02d}{i // 20:02d}0000" for i in range(40)]
+    versions = H.versions_for_pairs(_made_up_snapshots(spark, [("/a/", ts, "u", f"text {ts}", 1) for ts in times]), ["clean"])
+    moved = []
+    clustered = H.clustered
+    monkeypatch.setattr(H, "clustered", lambda df, *cols: moved.append(df.count()) or clustered(df, *cols))
+    got = sorted((r.a.timestamp, r.a.clean, r.timestamp, r.clean) for r in H.consecutive_pairs(versions).collect())
+    times.sort()
+    assert got == [(a, f"text {a}", b, f"text {b}") for a, b in zip(times, times[1:])]
+    assert moved == [42]
+
+
 def test_consecutive_pairs(spark, folder):
     got = C.consecutive_pairs(spark, folder).toPandas()
     exp = {(b.slug, b.timestamp): (a.path, a.timestamp, a.archive_url, b.archive_url) for a, b in B.pairs(_snap(folder))}
