op13_hard_negatives: hold vectors as 32-bit floats where their scores stay exact

Symptom: Scoring vectors in the search for hard negatives is bound by how many bytes are copied.
Evidence: Timed line by line, the exact scores take the largest part of a search, and they were computed on 64-bit floats. Components of up to 256 in 64 dimensions give scores that 32 bits hold exactly.
Fix: Vectors take the smallest type that holds every score exactly: 32-bit or 64-bit floats, else 64-bit integers. Results stay the same, and such blocks need half the memory for their vectors.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 201 -> 185 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 4646 -> 1750 s, shuffle 0.84 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.98 GB, longest task 227 -> 119 s, peak JVM execution memory of a task 121 -> 121 MB; with hot keys, at 0.6 GB of input CPU 213 -> 170 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -84,15 +84,14 @@ class SortedLists:
 
 
 def _matrix(column: pa.ChunkedArray, n: int) -> np.ndarray:
-    """Vectors as whole numbers; floats hold them exactly while their scores stay below 2**53."""
+    """Vectors as whole numbers, in the first type that holds all their scores exactly."""
     flat = column.combine_chunks().flatten().to_numpy(zero_copy_only=False).astype(np.float64)
     whole = np.floor(SCALE * flat).reshape(n, -1)
-    most = np.abs(whole).max(initial=0)
-    if whole.shape[1] * most**2 < 2**53:
-        return whole
-    if whole.shape[1] * most**2 >= 2**63:
-        raise OverflowError("scores of these vectors do not fit 64 bits")
-    return whole.astype(np.int64)
+    most = whole.shape[1] * np.abs(whole).max(initial=0) ** 2
+    for limit, kind in ((2**24, np.float32), (2**53, np.float64), (2**63, np.int64)):
+        if most < limit:
+            return whole.astype(kind, copy=False)
+    raise OverflowError("scores of these vectors do not fit 64 bits")
 
 
 def _search(k: int, same_label: bool):

@@ -87,6 +87,17 @@ def test_positives_are_looked_for_in_their_label_alone(monkeypatch):
     assert lengths == [10, 0]
 
 
+@pytest.mark.parametrize("size, kind", [(1, np.float32), (8, np.float64), (1e5, np.int64)])
+def test_scores_are_exact_in_the_smallest_type(size, kind):
+    values = (size * np.random.default_rng(3).uniform(-1, 1, (300, 64))).tolist()
+    vectors = hard_negatives._matrix(pa.chunked_array([values]), len(values))
+    whole = [[math.floor(256 * x) for x in v] for v in values]
+    exact = [sum(x * y for x, y in zip(whole[5], v)) for v in whole]
+    ((at, scores),) = hard_negatives.SortedLists(np.arange(300), np.zeros(300), vectors).search(vectors[5], np.ones(300, bool), np.array([[-np.inf, np.inf]]), 9)
+    assert vectors.dtype == kind
+    assert at.tolist() == sorted(range(300), key=lambda i: (-exact[i], i))[:9] and [int(x) for x in scores] == [exact[i] for i in at]
+
+
 def test_vectors_without_components_all_tie():
     lists = hard_negatives.SortedLists(np.arange(200), np.zeros(200), np.zeros((200, 0)))
     ((at, scores),) = lists.search(np.zeros(0), np.arange(200) >= 150, np.array([[-np.inf, np.inf]]), 3)
